@@ -22,9 +22,14 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index abo
 
 
 def require_checkpoint_dir(df: DataFrame) -> None:
-    """Fail early, with a clear message, when no reliable checkpoint folder is configured."""
-    sc = df.sparkSession.sparkContext
+    """Use the session's ``spark.checkpoint.dir``; fail with a clear message when none is set."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+            return
         raise RuntimeError(
             "dropmart needs a shared checkpoint folder: set spark.checkpoint.dir "
             "or call SparkContext.setCheckpointDir before loading dimensions"
@@ -44,10 +49,11 @@ def assign_keys(
     column, such as a scalar subquery holding a dimension's high-water mark.
     """
     require_checkpoint_dir(df)
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution may merge neighbouring ranges of a small
+    # input; merged ranges stay in order, so numbering is unaffected.
+    ranged = df.repartitionByRange(num_partitions, *order_by) if num_partitions else df.repartitionByRange(*order_by)
     tagged = (
-        df.repartitionByRange(n, *order_by)
+        ranged
         .sortWithinPartitions(*order_by)
         .withColumn("_row_tag", F.monotonically_increasing_id())
         .checkpoint(eager=True)

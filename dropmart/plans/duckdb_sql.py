@@ -337,11 +337,12 @@ WHERE {_nk('TRADE_CHNL_DESC')} IS NOT NULL
   AND {_nk('TRADE_CHNL_DESC')} NOT IN (SELECT {_nk('TRADE_CHNL_DESC')} FROM channel_lookup_drop WHERE {_nk('TRADE_CHNL_DESC')} IS NOT NULL)
 GROUP BY 1"""
 
+_SALES_COLUMNS = ["DATE", "Btlr_Org_LVL_C_Desc", "CE_BRAND_FLVR", "BRAND_NM", "CHNL_GROUP", "TRADE_CHNL_DESC",
+                  "PKG_CAT", "Pkg_Cat_Desc", "TSR_PCKG_NM", "Volume"]
+
 FEED_PROFILE_SQL = f"""
 WITH {_LATEST_SALES},
-p AS (UNPIVOT (SELECT "DATE", Btlr_Org_LVL_C_Desc, CE_BRAND_FLVR, BRAND_NM, CHNL_GROUP, TRADE_CHNL_DESC, PKG_CAT,
-                      Pkg_Cat_Desc, TSR_PCKG_NM, Volume FROM latest_sales)
-      ON COLUMNS(*) INTO NAME column_name VALUE value INCLUDE NULLS)
+p AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, \"{c}\" AS value FROM latest_sales" for c in _SALES_COLUMNS)})
 SELECT column_name, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS nulls,
        count(*) FILTER (WHERE value IS NOT NULL AND trim(value, ' ') = '') AS blanks,
        count(*) FILTER (WHERE starts_with(value, ' ') OR ends_with(value, ' ')) AS padded,
