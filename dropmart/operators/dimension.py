@@ -73,6 +73,7 @@ def merge_dimension(
     key_name: str,
     id_col: str,
     on_insert: dict[str, Column] | None = None,
+    single_task_limit: int = 0,
 ) -> DataFrame:
     """Merge fresh members into a dimension (type 1).
 
@@ -94,7 +95,9 @@ def merge_dimension(
         ]
     )
     fresh = source.join(target.select(key_name), key_name, "left_anti")
-    numbered = assign_keys(fresh, [key_name], id_col, start=high_water_mark(target, id_col))
+    numbered = assign_keys(
+        fresh, [key_name], id_col, start=high_water_mark(target, id_col), single_task_limit=single_task_limit
+    )
     for c, value in (on_insert or {}).items():
         numbered = numbered.withColumn(c, value)
     return kept.unionByName(numbered.select(*target.columns))

@@ -42,12 +42,20 @@ def assign_keys(
     key_col: str,
     start: int | Column = 0,
     num_partitions: int | None = None,
+    single_task_limit: int = 0,
 ) -> DataFrame:
     """Add ``key_col`` = start + rank of the row in ``order_by`` order (first row start + 1).
 
     The order tuples must be unique (callers pass distinct members). ``start`` may be a
-    column, such as a scalar subquery holding a dimension's high-water mark.
+    column, such as a scalar subquery holding a dimension's high-water mark. With
+    ``single_task_limit`` > 0 the rows are counted first, and when there are no more than
+    that many a plain ordered window numbers them in one task (a checked, bounded size);
+    otherwise, and by default, the distributed numbering runs.
     """
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if single_task_limit > 0 and df.count() <= single_task_limit:
+        w = Window.orderBy(*order_by)
+        return df.withColumn(key_col, (start_col + F.row_number().over(w)).cast("bigint"))
     require_checkpoint_dir(df)
     # Without an explicit count, adaptive execution may merge neighbouring ranges of a small
     # input; merged ranges stay in order, so numbering is unaffected.
@@ -65,7 +73,6 @@ def assign_keys(
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    start_col = start if isinstance(start, Column) else F.lit(start)
     keyed = tagged.join(F.broadcast(offsets), "_part").withColumn(
         key_col, (start_col + F.col("_offset") + F.col("_pos") + 1).cast("bigint")
     )

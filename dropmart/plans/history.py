@@ -29,6 +29,7 @@ from dropmart.plans import sales
 from dropmart.sources.tables import Warehouse
 
 LOADED_THROUGH = "loaded_through"
+NEW_MEMBERS_SINGLE_TASK = 100_000
 
 
 # ---------------------------------------------------------------- set-based states
@@ -102,8 +103,12 @@ def _replay(
     for i, d in enumerate(dates):
         if stop_after is not None and i >= stop_after:
             break
-        state = wh.write(step(state, d), layer, name, comment=comment, properties={LOADED_THROUGH: d.isoformat()})
-    return wh.read(layer, name) if wh.exists(layer, name) else state
+        props = {LOADED_THROUGH: d.isoformat()}
+        state = wh.write(step(state, d), layer, name, comment=comment, properties=props, register=False)
+    if wh.exists(layer, name):
+        wh.register(layer, name)
+        return wh.read(layer, name)
+    return state
 
 
 def replay_fact(
@@ -165,7 +170,11 @@ def replay_dimension(
 
     def step(state: DataFrame, d: _dt.date) -> DataFrame:
         fresh = members(pending.filter(drop_date() == F.lit(d)), key_src, key, attrs)
-        return merge_dimension(state, fresh, key, id_col, on_insert={"first_drop_date": F.lit(d)})
+        # A drop brings few new members: they are counted, and numbered in one task when
+        # there are at most NEW_MEMBERS_SINGLE_TASK of them.
+        return merge_dimension(
+            state, fresh, key, id_col, on_insert={"first_drop_date": F.lit(d)}, single_task_limit=NEW_MEMBERS_SINGLE_TASK
+        )
 
     return _replay(wh, "silver", name, dates, initial, step, f"Dimension {name} over the whole history", stop_after)
 

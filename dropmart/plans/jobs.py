@@ -46,7 +46,15 @@ def mart_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     """
     base = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
-    return Warehouse(spark, f"{base.rstrip('/')}/dropmart_{tag}", catalog_prefix=f"m{tag}_")
+    root = f"{base.rstrip('/')}/dropmart_{tag}"
+    key = (id(spark), root)
+    if key not in _WAREHOUSES:
+        _WAREHOUSES[key] = Warehouse(spark, root, catalog_prefix=f"m{tag}_")
+    return _WAREHOUSES[key]
+
+
+# One Warehouse per session and root, so that every job sees the others' commits.
+_WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
 
 
 # ---------------------------------------------------------------- drops

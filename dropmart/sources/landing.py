@@ -275,3 +275,32 @@ def folder_consistency(profiled: DataFrame) -> DataFrame:
     one_format = F.size("formats") == 1
     csv_ok = (F.element_at("formats", 1) != "csv") | ((F.size("encodings") == 1) & (F.size("delimiters") == 1))
     return g.withColumn("consistent", one_format & csv_ok)
+
+
+def clean_name_list(originals: list[str]) -> list[str]:
+    """The column-name rule of ``clean_names`` applied to a DataFrame's own column names
+    (schema metadata on the driver, not data)."""
+    import re
+
+    out: list[str] = []
+    for i, o in enumerate(originals):
+        name = re.sub(r"[^\w]", "", o or "") or f"col_{i + 1}"
+        used = {u.lower() for u in out}
+        if name.lower() in used:
+            k = 2
+            while f"{name}_{k}".lower() in used:
+                k += 1
+            name = f"{name}_{k}"
+        out.append(name)
+    return out
+
+
+def with_clean_names(df: DataFrame) -> DataFrame:
+    """Rename columns by position to cleaned names, keeping each original name as the
+    column comment ``original_name: <name>``."""
+    from dropmart.sources.tables import with_comments
+
+    originals = df.columns
+    cleaned = clean_name_list(originals)
+    renamed = df.toDF(*cleaned)
+    return with_comments(renamed, {c: f"original_name: {o}" for c, o in zip(cleaned, originals)})

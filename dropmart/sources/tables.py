@@ -118,8 +118,13 @@ class Warehouse:
         properties: dict[str, str] | None = None,
         max_records_per_file: int | None = None,
         partition_by: list[str] | None = None,
+        register: bool = True,
     ) -> DataFrame:
-        """Replace a table with ``df``; returns the table as stored."""
+        """Replace a table with ``df``; returns the table as stored.
+
+        ``register=False`` skips the catalog entry (for the many intermediate versions of a
+        replay); the ledger is always written.
+        """
         rec = self._record(layer, name)
         version = (rec["version"] if rec else 0) + 1
         location = f"{self.table_dir(layer, name)}/data/v{version:06d}-{uuid.uuid4().hex[:8]}"
@@ -129,10 +134,16 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
-        self._commit(layer, name, version, location, comment, properties)
+        self._commit(layer, name, version, location, comment, properties, register)
         return self.read(layer, name)
 
-    def _commit(self, layer, name, version, location, comment, properties) -> None:
+    def register(self, layer: str, name: str) -> None:
+        """Point the catalog entry of a table at its current version."""
+        rec = self._record(layer, name)
+        if rec is not None:
+            self._register(rec)
+
+    def _commit(self, layer, name, version, location, comment, properties, register: bool = True) -> None:
         rec = {
             "layer": layer,
             "name": name,
@@ -142,11 +153,13 @@ class Warehouse:
             "properties": json.dumps(properties or {}, sort_keys=True),
             "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
         }
-        self.spark.createDataFrame([rec], LEDGER_SCHEMA).coalesce(1).write.mode("append").json(
-            f"{self.table_dir(layer, name)}/ledger"
+        row = self.spark.range(1).select(
+            *[F.lit(rec[f.name]).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields]
         )
+        row.write.mode("append").json(f"{self.table_dir(layer, name)}/ledger")
         self._current[(layer, name)] = rec
-        self._register(rec)
+        if register:
+            self._register(rec)
 
     def _register(self, rec: dict) -> None:
         schema = f"`{self.prefix}{rec['layer']}`"
@@ -162,6 +175,43 @@ class Warehouse:
             clauses.append(f"TBLPROPERTIES ({inner})")
         self.spark.sql(" ".join(clauses))
 
+    def stored_bytes(self, layer: str, name: str) -> int:
+        """Bytes of the current version's data files (file listing only, no data read)."""
+        listing = (
+            self.spark.read.format("binaryFile")
+            .option("pathGlobFilter", "*.parquet")
+            .option("recursiveFileLookup", "true")
+            .load(self.location(layer, name))
+        )
+        total = listing.agg(F.sum("length")).first()[0]
+        return int(total or 0)
+
+    def stored_files(self, layer: str, name: str) -> int:
+        listing = (
+            self.spark.read.format("binaryFile")
+            .option("pathGlobFilter", "*.parquet")
+            .option("recursiveFileLookup", "true")
+            .load(self.location(layer, name))
+        )
+        return listing.select("path").count()
+
+    def compact(self, layer: str, name: str, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+        """Rewrite a table into files of about ``target_bytes``; same rows, fewer files.
+
+        The number of files is the stored size over the target. Merging uses ``coalesce``
+        (no shuffle: each output file concatenates neighbouring input splits) when reducing
+        the split count, else a round-robin ``repartition``. The new version becomes current
+        only once all its files are written.
+        """
+        import math
+
+        n = max(1, math.ceil(self.stored_bytes(layer, name) / max(1, target_bytes)))
+        df = self.read(layer, name)
+        packed = df.coalesce(n) if n <= df.rdd.getNumPartitions() else df.repartition(n)
+        props = self.properties(layer, name)
+        props["compacted_target_bytes"] = str(target_bytes)
+        return self.write(packed, layer, name, comment=self.table_comment(layer, name), properties=props)
+
     def table_comment(self, layer: str, name: str) -> str | None:
         rec = self._record(layer, name)
         return rec["comment"] if rec else None
