@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dropmart.functions import drop_date
 from dropmart.operators.dimension import snapshot_changes
-from dropmart.operators.keys import assign_keys, key_stats
+from dropmart.operators.keys import assign_keys, key_stats, require_checkpoint_dir
 from dropmart.plans import calendars, monitoring, reports, sales
 from dropmart.sources import drops
 from dropmart.sources.tables import Warehouse
@@ -192,20 +192,33 @@ def change_feed_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- facts
 
 
-def newest_dims(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The five keyed dimensions as loaded from the newest drops (computed, not stored)."""
+def staged_latest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest sales drop, read once and checkpointed to the shared checkpoint folder.
+
+    The dimensions and the fact all start from the newest drop; staging it means the feed is
+    scanned once, not once per dimension (the bronze copy of the drop plays the same role in
+    the stored pipeline).
+    """
     latest = _latest_sales(spark, tables_dir)
+    require_checkpoint_dir(latest)
+    return latest.checkpoint(eager=True)
+
+
+def newest_dims(spark: SparkSession, tables_dir: str, latest: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five keyed dimensions as loaded from the newest drops (computed, not stored)."""
+    latest = latest if latest is not None else staged_latest_sales(spark, tables_dir)
     return {
         "bottler_origin": sales.dim_bottler_origin(latest),
-        "brand": merged_brand_dim(spark, tables_dir),
+        "brand": sales.dim_brand_merged(read_table(spark, tables_dir, "brand_members"), latest),
         "package": sales.dim_package(latest),
         "trade_channel": sales.dim_trade_channel(_latest_lookup(spark, tables_dir)),
         "channel_group": sales.dim_channel_group(latest),
     }
 
 
-def resolve_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.resolve_keys(_latest_sales(spark, tables_dir), newest_dims(spark, tables_dir))
+def resolve_fact_keys(spark: SparkSession, tables_dir: str, latest: DataFrame | None = None) -> DataFrame:
+    latest = latest if latest is not None else staged_latest_sales(spark, tables_dir)
+    return sales.resolve_keys(latest, newest_dims(spark, tables_dir, latest))
 
 
 def daily_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,8 +246,9 @@ def reconcile_daily_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_fact_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    daily = daily_fact(spark, tables_dir)
-    dims = newest_dims(spark, tables_dir)
+    latest = staged_latest_sales(spark, tables_dir)
+    dims = newest_dims(spark, tables_dir, latest)
+    daily = sales.daily_fact(sales.resolve_keys(latest, dims))
     checks = {
         "calendar": (calendars.day_calendar(spark), "calendar_id", "calendar_id"),
         "monthly_calendar": (calendars.month_calendar(spark), "montly_calendar_id", "montly_calendar_id"),

@@ -48,8 +48,13 @@ def feed_profile(drop: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def approx_feed_profile(rows: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
-    """Exact rows and NULLs, approximate distinct values (HyperLogLog++), in one pass."""
+def approx_feed_profile(rows: DataFrame, columns: list[str], rsd: float = 0.02) -> DataFrame:
+    """Exact rows and NULLs, approximate distinct values (HyperLogLog++), in one pass.
+
+    ``rsd`` 0.02 gives 4,096 registers per column (about 1.6% standard error, so a 5% bound
+    is about three standard errors); 0.01 doubles the registers and, measured, costs about
+    four times the time.
+    """
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(columns):
         aggs.append(F.count(F.when(F.col(f"`{c}`").isNull(), 1)).alias(f"n{i}"))
@@ -84,7 +89,7 @@ def approx_volume_quantiles(rows: DataFrame, accuracy: int = 10000) -> DataFrame
     )
 
 
-def approx_brand_reach(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_brand_reach(rows: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct brand codes per origin and sale month."""
     sale = parse_sale_date("DATE")
     typed = rows.select(

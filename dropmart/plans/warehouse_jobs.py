@@ -224,8 +224,8 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest_latest_drop(wh, registry, drops.SALES_FEED, sales_drops(spark, tables_dir), drops.SALES_COLUMNS)
     ingest_latest_drop(wh, registry, drops.LOOKUP_FEED, lookup_drops(spark, tables_dir), drops.LOOKUP_COLUMNS)
 
-    latest = drops.latest_drop(sales_drops(spark, tables_dir))
-    lookup = drops.latest_drop(lookup_drops(spark, tables_dir))
+    latest = wh.read("bronze", drops.SALES_FEED).toDF(*drops.SALES_COLUMNS)
+    lookup = wh.read("bronze", drops.LOOKUP_FEED).toDF(*drops.LOOKUP_COLUMNS)
     refresh_dimensions(wh, spark, tables_dir, latest, lookup)
     if not wh.exists("silver", "dim_calendar"):
         wh.write(calendars.day_calendar(spark), "silver", "dim_calendar", comment="Day calendar 2006-2100")
