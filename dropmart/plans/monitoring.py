@@ -226,15 +226,15 @@ def fact_integrity(daily: DataFrame, dims: dict[str, tuple[DataFrame, str, str]]
 
 def reconcile(daily: DataFrame, monthly: DataFrame) -> DataFrame:
     """Per month, rows and exact volume in the daily and monthly facts, and whether they agree."""
-    d = daily.groupBy("montly_calendar_id").agg(
+    d = daily.groupBy(F.col("montly_calendar_id").alias("_dm")).agg(
         F.count(F.lit(1)).alias("daily_rows"), F.sum("volume").cast(TOTAL_TYPE).alias("daily_volume")
     )
-    m = monthly.groupBy("montly_calendar_id").agg(
+    m = monthly.groupBy(F.col("montly_calendar_id").alias("_mm")).agg(
         F.count(F.lit(1)).alias("monthly_rows"), F.sum("volume").cast(TOTAL_TYPE).alias("monthly_volume")
     )
-    j = d.join(m, d["montly_calendar_id"].eqNullSafe(m["montly_calendar_id"]), "full_outer")
+    j = d.join(m, F.col("_dm").eqNullSafe(F.col("_mm")), "full_outer")
     return j.select(
-        F.coalesce(d["montly_calendar_id"], m["montly_calendar_id"]).alias("montly_calendar_id"),
+        F.coalesce("_dm", "_mm").alias("montly_calendar_id"),
         F.coalesce("daily_rows", F.lit(0)).alias("daily_rows"),
         F.coalesce("monthly_rows", F.lit(0)).alias("monthly_rows"),
         "daily_volume",

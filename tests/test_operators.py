@@ -116,3 +116,18 @@ def test_quarantine_reasons_in_order(spark):
     ]
     got = [x["reason"] for x in sales.quarantine(_sales_rows(spark, r)).orderBy(F.monotonically_increasing_id()).collect()]
     assert got == ["bad_date", "bad_date", "bad_volume", "missing_key"]
+
+
+def test_reconcile_daily_and_monthly(spark):
+    from dropmart.plans import monitoring
+
+    daily = spark.createDataFrame(
+        [("20060101", "200601", 1, Decimal("1.5")), ("20060102", "200601", 2, None), (None, None, 3, Decimal("2"))],
+        "calendar_id string, montly_calendar_id string, k int, volume decimal(18,4)",
+    )
+    monthly = sales.monthly_fact(daily.withColumn("bottler_origin_id", F.lit(1)).withColumn("brand_id", F.lit(1))
+                                 .withColumn("package_id", F.lit(1)).withColumn("trade_channel_id", F.lit(1))
+                                 .withColumn("channel_group_id", F.lit(1)))
+    got = sorted((tuple(r) for r in monitoring.reconcile(daily, monthly).collect()), key=repr)
+    assert got == sorted([("200601", 2, 1, Decimal("1.5000"), Decimal("1.5000"), True),
+                          (None, 1, 1, Decimal("2.0000"), Decimal("2.0000"), True)], key=repr)
