@@ -67,7 +67,10 @@ def test_upsert_is_null_safe_and_idempotent(spark):
     once = upsert(target, source, ["k1", "k2"])
     twice = upsert(once, source, ["k1", "k2"])
     want = [(None, "a", 10), ("x", "b", 2), ("y", "c", 3)]
-    key = lambda t: tuple("" if v is None else str(v) for v in t)
+
+    def key(t):
+        return tuple("" if v is None else str(v) for v in t)
+
     assert sorted(map(tuple, once.collect()), key=key) == sorted(want, key=key)
     assert sorted(map(tuple, twice.collect()), key=key) == sorted(want, key=key)
 
