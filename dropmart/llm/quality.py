@@ -155,7 +155,7 @@ def judge(counted: DataFrame, labels: DataFrame, key: str = "doc_id", stratum: s
     """
     checked = counted.withColumn("base_failed", base_failed())
     known = labels.groupBy(F.col(key).alias("_key")).agg(F.min("quality").alias("quality"))
-    holdout = checked.filter("not base_failed").select(F.col(key).alias("_id"), stratum, *COUNTS).join(known, F.col("_id") == F.col("_key"))
+    holdout = checked.filter("not base_failed").select(F.col(key).alias("_doc"), stratum, *COUNTS).join(known, F.col("_doc") == F.col("_key"))
     cutoffs = select_cutoffs(holdout, stratum, max_rejected, error).groupBy("stratum").agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("_cutoffs"))
     cutoffs = stage(cutoffs.withColumnRenamed("stratum", "_stratum"), "rule-cutoffs")
@@ -166,6 +166,13 @@ def judge(counted: DataFrame, labels: DataFrame, key: str = "doc_id", stratum: s
             .drop("_stratum", "_cutoffs"))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", stratum: str = "lang") -> DataFrame:
+    """The documents that the rules keep, unchanged."""
+    counted = stage(text_counts(docs.select(F.struct("*").alias("_row"), F.col(key).alias("_id"), F.col(text).alias("_text"), F.col(stratum).alias("_lang")), "_text").drop("_text"), "counted")
+    labels = labels.withColumnRenamed(key, "_id")
+    return judge(counted, labels, "_id", "_lang").filter("kept").select("_row.*")
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "lang", "text")
