@@ -38,13 +38,13 @@ def _score(token: Token, weights: dict[str, float]) -> float:
 
 
 def best_run(page: list[Token], weights: dict[str, float]) -> tuple[int, int]:
-    """First and end token of the run with the highest sum; of equal ones the first."""
+    """First and end token of the run with the highest sum; of equal ones the longest."""
     best, run, total, first = 0.0, (0, 0), 0.0, 0
     for i, token in enumerate(page):
-        if total <= 0:
+        if total < 0 or run == (0, 0) and total <= 0:
             total, first = 0.0, i
         total += _score(token, weights)
-        if total > best:
+        if total >= best and total > 0:
             best, run = total, (first, i + 1)
     return run
 
@@ -66,7 +66,7 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
     for _ in range(PASSES):
         for page, (a, b) in labelled:
             first, end = best_run(page, weights)
-            change = Counter(_tag(t) for t in page[a:b] if t[0] == "open")
+            change = Counter(_tag(t) for t in page[a:b] if t[0] == "open" and t[1] not in LABELS)
             change.subtract(_tag(t) for t in page[first:end] if t[0] == "open")
             for tag, n in change.items():
                 weights[tag] = min(0.0, weights.get(tag, UNSEEN) + n)
