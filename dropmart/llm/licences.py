@@ -36,6 +36,7 @@ NOTICES = {
 }
 FAMILIES = sorted(NOTICES)
 UNKNOWN = len(FAMILIES)
+SLOTS = 1 << 13
 #: Ordinary paragraphs that the classifier is trained on and its bar is set on, at most.
 SAMPLE_PARAGRAPHS = 8000
 #: Share of held-out ordinary paragraphs that may pass the bar.
@@ -50,9 +51,14 @@ def _words(paragraph: Column) -> Column:
 
 def _with_features(paragraphs: DataFrame) -> DataFrame:
     """Add the paragraph's words, and counts of words and word pairs in hashed slots."""
-    split = paragraphs.withColumn("words", _words(F.col("paragraph")))
-    pairs = F.zip_with(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
-    return HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 14, binary=True).transform(split.withColumn("grams", F.concat("words", pairs)))
+
+    def grams(words: Column) -> Column:
+        pairs = F.transform(words, lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1)))
+        return F.struct(words.alias("words"), F.concat(words, pairs).alias("grams"))
+
+    split = paragraphs.withColumn("_split", F.transform(F.array(_words(F.col("paragraph"))), grams)[0])  # the words are split once
+    split = split.withColumns({"words": F.col("_split.words"), "grams": F.col("_split.grams")}).drop("_split")
+    return HashingTF(inputCol="grams", outputCol="features", numFeatures=SLOTS, binary=True).transform(split)
 
 
 def paragraphs_of(docs: DataFrame, text: str) -> DataFrame:
@@ -73,8 +79,8 @@ def train(docs: DataFrame, text: str = "text") -> tuple[LogisticRegressionModel,
     ordinary = paragraphs_of(docs.select(text), text).select("paragraph").filter(~F.col("paragraph").rlike(legal))
     ordinary = stage(ordinary.select(F.substring("paragraph", 1, 2000).alias("paragraph"), F.xxhash64("paragraph").alias("h")).orderBy("h").limit(SAMPLE_PARAGRAPHS), "ordinary-paragraphs")
     trained_on = ordinary.filter("h % 2 = 0").select(F.lit(float(UNKNOWN)).alias("label"), "paragraph")
-    examples = stage(_with_features(known.union(trained_on)).select("label", "features", F.when(F.col("label") < UNKNOWN, 20.0).otherwise(1.0).alias("weight")), "licence-examples")
-    model = LogisticRegression(maxIter=40, regParam=1e-3, weightCol="weight", family="multinomial").fit(examples)
+    examples = stage(_with_features(known.union(trained_on)).select("label", "features", F.when(F.col("label") < UNKNOWN, 20.0).otherwise(1.0).alias("weight")), "licence-examples").coalesce(2)  # a few thousand rows
+    model = LogisticRegression(maxIter=25, regParam=1e-3, weightCol="weight", family="multinomial").fit(examples)
     held_out = model.transform(_with_features(ordinary.filter("h % 2 != 0")))
     best = F.array_max(F.slice(vector_to_array("probability"), 1, UNKNOWN))
     bar = held_out.agg(F.percentile(best, F.lit(1 - FALSE_SHARE))).first()[0]
