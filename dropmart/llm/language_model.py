@@ -28,6 +28,16 @@ PART_GRAMS = 4_000_000
 _HALF = np.uint64(32)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second bytes and so on, which compress far better."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+
+
 def _store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each slice: its documents' keys and lengths and their words as 32-bit hashes."""
     number = TaskContext.get().partitionId() << 32
@@ -68,7 +78,7 @@ def _send(parts: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, lengths, words in zip(*(batch.column(c).to_pylist() for c in ("slice", "lengths", "words"))):
-                rows = [(part, number, grams.tobytes(), n.astype(np.uint32).tobytes()) for part, grams, n in _distinct(lengths, words, parts)]
+                rows = [(part, number, _pack(grams), _pack(n.astype(np.uint32))) for part, grams, n in _distinct(lengths, words, parts)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], ["part", "slice", "grams", "n"])
 
@@ -77,18 +87,18 @@ def _send(parts: int):
 
 def _total(part: pa.Table) -> pa.Table:
     """Totals of a part's n-grams, in the order in which each slice sent them."""
-    sent = [np.frombuffer(g, dtype=np.uint64) for g in part.column("grams").to_pylist()]
-    n = np.concatenate([np.frombuffer(x, dtype=np.uint32) for x in part.column("n").to_pylist()])
+    sent = [_unpack(g, np.uint64) for g in part.column("grams").to_pylist()]
+    n = np.concatenate([_unpack(x, np.uint32) for x in part.column("n").to_pylist()])
     _, place = np.unique(np.concatenate(sent), return_inverse=True)
     totals = np.bincount(place, weights=n)[place].astype(np.int64)
-    answers = [x.tobytes() for x in np.split(totals, np.cumsum([len(x) for x in sent])[:-1])]
+    answers = [_pack(x) for x in np.split(totals, np.cumsum([len(x) for x in sent])[:-1])]
     return pa.table({"slice": part.column("slice"), "part": part.column("part"), "totals": pa.array(answers, type=pa.binary())})
 
 
 def _score(parts: int, corpus_words: int):
     def log_scores(totals: dict[int, bytes], lengths: bytes, words: bytes) -> tuple[np.ndarray, np.ndarray]:
         doc, unigrams, bigrams = _grams(lengths, words)
-        known = [(part % 2, grams, np.frombuffer(totals[part], dtype=np.int64)) for part, grams, _ in _distinct(lengths, words, parts)]
+        known = [(part % 2, grams, _unpack(totals[part], np.int64)) for part, grams, _ in _distinct(lengths, words, parts)]
 
         def elsewhere(kind: int, grams: np.ndarray) -> np.ndarray:
             """How often each n-gram occurs outside its document."""
