@@ -12,6 +12,8 @@ that share 90 % have one of those in common. The lists are not joined with thems
    compared with the same third set differ by no less than the difference of their distances to it
    and by no more than the sum. Only pairs that this leaves open are compared.
 
+Before whole sets are compared, short parity maps rule out pairs that differ too much.
+
 So a group of near copies costs a comparison for each member and not for each pair, and no link
 between components is missed.
 """
@@ -35,6 +37,9 @@ SLOT_BITS = 18
 #: Size of the bit table that picks the documents whose sets are compared.
 FILTER_BITS = 22
 
+#: Bits of a set's parity map: each shingle flips one.
+PARITY_BITS = 512
+
 _SLOT_SHIFT = np.uint64(64 - SLOT_BITS)
 _REST = np.uint64((1 << (64 - SLOT_BITS)) - 1)
 
@@ -74,6 +79,16 @@ def _shingle_sets(texts: pa.Array, ranks: np.ndarray) -> Iterator[tuple[int, lis
         yield first, sets
 
 
+def _identity(shingles: np.ndarray) -> np.uint64:
+    return mix(shingles).sum(dtype=np.uint64)
+
+
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Parity map: two sets differ in at least as many shingles as their maps differ in bits."""
+    flips = np.bincount((shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((flips & 1).astype(bool)).view(np.int64)
+
+
 def _index_sets(ranks: np.ndarray):
     """Size, identity and first tenth of each document's set."""
 
@@ -82,11 +97,13 @@ def _index_sets(ranks: np.ndarray):
             for first, sets in _shingle_sets(batch.column("text"), ranks):
                 same_rows = [batch.column(name).slice(first, len(sets)) for name in ("doc_key", "id")]
                 sizes = np.array([len(x) for x in sets], dtype=np.int64)
-                keys = np.array([mix(x).sum() for x in sets], dtype=np.uint64).view(np.int64)
+                keys = np.array([_identity(x) for x in sets], dtype=np.uint64).view(np.int64)
                 heads = [x[:len(x) - (9 * len(x) + 9) // 10 + 1] for x in sets]
                 splits = np.concatenate([[0], np.cumsum([len(x) for x in heads])]).astype(np.int32)
                 heads = pa.ListArray.from_arrays(pa.array(splits), pa.array(np.concatenate(heads).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([*same_rows, pa.array(sizes), pa.array(keys), heads], ["doc_key", "id", "n", "set_key", "head"])
+                words = PARITY_BITS // 64
+                parity = pa.ListArray.from_arrays(pa.array(np.arange(0, words * len(sets) + 1, words, dtype=np.int32)), pa.array(np.concatenate([_parity(x) for x in sets])))
+                yield pa.RecordBatch.from_arrays([*same_rows, pa.array(sizes), pa.array(keys), heads, parity], ["doc_key", "id", "n", "set_key", "head", "parity"])
 
     return scan
 
@@ -99,7 +116,8 @@ def _whole_sets(ranks: np.ndarray, wanted: np.ndarray):
             slots = batch.column("doc_key").to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
             batch = batch.filter(pa.array(wanted[slots.astype(np.int64)]))
             for first, sets in _shingle_sets(batch.column("text"), ranks):
-                yield pa.RecordBatch.from_arrays([batch.column("doc_key").slice(first, len(sets)), pa.array([x.tobytes() for x in sets], type=pa.binary())], ["doc_key", "shingles"])
+                keys = np.array([_identity(x) for x in sets], dtype=np.uint64).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array([x.tobytes() for x in sets], type=pa.binary())], ["set_key", "shingles"])
 
     return scan
 
@@ -113,21 +131,22 @@ def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             both = np.concatenate([x, y])
             both.sort()
             found.append(len(both) - 2 * int(np.count_nonzero(both[1:] == both[:-1])))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found, type=pa.int64())], ["a", "b", "difference"])
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), batch.column("both"), pa.array(found, type=pa.int64())], ["a", "b", "both", "difference"])
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, docs: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """Pairs (a, b) of set keys with their exact difference."""
-    ends = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    needed = stage(sets.select("set_key", "doc_key").join(ends, "set_key"), "compared-sets")
+    """Those pairs (a, b) of set keys whose parity maps allow a link: exact difference and ``both`` sizes."""
+    side = lambda key, x: sets.select(F.col("set_key").alias(key), F.col("n").alias("n_" + x), F.col("parity").alias("parity_" + x), F.col("doc_key").alias("doc_" + x))
+    flipped = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    pairs = pairs.join(side("a", "a"), "a").join(side("b", "b"), "b").withColumn("both", F.col("n_a") + F.col("n_b")).filter(19 * flipped <= F.col("both"))
+    pairs = stage(pairs.select("a", "b", "both", "doc_a", "doc_b"), "possible-pairs")
     wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
-    slots = needed.select(F.shiftrightunsigned("doc_key", 64 - FILTER_BITS).cast("int").alias("slot")).distinct()  # no more than the table has entries
+    slots = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc")).select(F.shiftrightunsigned("doc", 64 - FILTER_BITS).cast("int").alias("slot")).distinct()  # no more than the table has entries
     wanted[slots.toPandas()["slot"].to_numpy(dtype=np.int64)] = True
-    whole = docs.select("doc_key", "text").mapInArrow(_whole_sets(ranks, wanted), "doc_key bigint, shingles binary")
-    whole = stage(whole.join(needed, "doc_key").select("set_key", "shingles").dropDuplicates(["set_key"]), "whole-sets")
-    side = lambda key, name: whole.select(F.col("set_key").alias(key), F.col("shingles").alias(name))
-    return stage(pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(
-        _differences, "a bigint, b bigint, difference bigint"), "compared-pairs")
+    whole = stage(docs.select("doc_key", "text").mapInArrow(_whole_sets(ranks, wanted), "set_key bigint, shingles binary").dropDuplicates(["set_key"]), "whole-sets")
+    shingles = lambda key, name: whole.select(F.col("set_key").alias(key), F.col("shingles").alias(name))
+    found = pairs.select("a", "b", "both").join(shingles("a", "x"), "a").join(shingles("b", "y"), "b").select("a", "b", "both", "x", "y")
+    return stage(found.mapInArrow(_differences, "a bigint, b bigint, both bigint, difference bigint"), "compared-pairs")
 
 
 def _may_link(left: str, n: str, other_left: str, other_n: str) -> Column:
@@ -145,28 +164,28 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     docs = docs.select(F.xxhash64(key, text).alias("doc_key"), F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     ranks = _slot_ranks(docs)
-    rows = stage(docs.mapInArrow(_index_sets(ranks), f"doc_key bigint, id {docs.schema['id'].dataType.simpleString()}, n bigint, set_key bigint, head array<bigint>"), "shingle-heads")
-    sets = stage(rows.filter("n > 0").groupBy("set_key").agg(F.min("doc_key").alias("doc_key"), F.first("n").alias("n"), F.first("head").alias("head")), "distinct-sets")
+    rows = stage(docs.mapInArrow(_index_sets(ranks), f"doc_key bigint, id {docs.schema['id'].dataType.simpleString()}, n bigint, set_key bigint, head array<bigint>, parity array<bigint>"), "shingle-heads")
+    sets = stage(rows.filter("n > 0").groupBy("set_key").agg(F.min("doc_key").alias("doc_key"), F.first("n").alias("n"), F.first("head").alias("head"), F.first("parity").alias("parity")), "distinct-sets")
 
-    # left: shingles from this one on.
-    listed = lambda s, *more: s.select("set_key", "n", *more, F.posexplode("head").alias("at", "shingle")).withColumn("left", F.col("n") - F.col("at"))
+    # Most shingles are in one set only. left: shingles from this one on.
+    heads = sets.select("set_key", "n", F.posexplode("head").alias("at", "shingle"))
+    shared = heads.groupBy("shingle").agg(F.count("*").alias("members")).filter("members > 1").select("shingle")
+    lists = stage(heads.join(shared, "shingle").withColumn("left", F.col("n") - F.col("at")), "shingle-lists")
     size_class = F.floor(F.log("n") / F.log(F.lit(10 / 9)))
-    lists = listed(sets).withColumn("size_class", size_class)
-    centres = (lists.groupBy("shingle", "size_class").agg(F.min(F.struct("at", "set_key", "n", "left")).alias("c"), F.count("*").alias("members"))
+    by_size = lists.withColumn("size_class", size_class)
+    centres = (by_size.groupBy("shingle", "size_class").agg(F.min(F.struct("at", "set_key", "n", "left")).alias("c"), F.count("*").alias("members"))
                .filter("members > 1").select("shingle", "size_class", "c.*"))
     centres = centres.toDF("shingle", "size_class", "c_at", "b", "c_n", "c_left")
-    pairs = (lists.join(centres, ["shingle", "size_class"]).filter(F.col("set_key") != F.col("b")).filter(_may_link("left", "n", "c_left", "c_n"))
+    pairs = (by_size.join(centres, ["shingle", "size_class"]).filter(F.col("set_key") != F.col("b")).filter(_may_link("left", "n", "c_left", "c_n"))
              .select(F.col("set_key").alias("a"), "b").distinct())
     compared = _compare(stage(pairs, "centre-pairs"), sets, docs, ranks)
-    sizes = lambda name, n: sets.select(F.col("set_key").alias(name), F.col("n").alias(n))
-    sized = lambda p: p.join(sizes("a", "n_a"), "a").join(sizes("b", "n_b"), "b")
-    links = stage(sized(compared).filter("19 * difference <= n_a + n_b").select("a", "b"), "centre-links")
+    linked = "19 * difference <= both"  # as many shingles in common as 90 % takes
+    links = stage(compared.filter(linked).select("a", "b"), "centre-links")
 
     found = connected_components(links)
-    placed = stage(sets.join(found, F.col("set_key") == F.col("node"), "left").select("set_key", "n", "head", F.coalesce("component", "set_key").alias("component")), "placed-sets")
-    lists = listed(placed, "component")
-    mixed = lists.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi").select("shingle")
-    lists = stage(lists.join(mixed, "shingle"), "mixed-lists")
+    placed = stage(lists.join(found, F.col("set_key") == F.col("node"), "left").select("shingle", "set_key", "n", "left", F.coalesce("component", "set_key").alias("component")), "placed-lists")
+    mixed = placed.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi").select("shingle")
+    lists = stage(placed.join(mixed, "shingle"), "mixed-lists")
     blocks = lists.groupBy("shingle", "component").agg(F.max("left").alias("left"), F.min("n").alias("least"), F.max("n").alias("most"))
     other = blocks.toDF("shingle", "component_b", "left_b", "least_b", "most_b")
     near = (F.col("component") < F.col("component_b")) & F.expr("10 * most >= 9 * least_b AND 10 * most_b >= 9 * least")
@@ -176,13 +195,13 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
              .filter(_may_link("left", "n", "left_b", "n_b")).select("a", "b", (F.col("n") + F.col("n_b")).alias("both")).distinct())
     pairs = stage(pairs, "open-pairs")
 
-    known = compared.union(compared.select("b", "b", F.lit(0).cast("long")).distinct())
+    known = compared.select("a", "b", "difference").union(compared.select("b", "b", F.lit(0).cast("long")).distinct())
     known_a, known_b = known.toDF("a", "centre", "to_a"), known.toDF("b", "centre", "to_b")
     bounds = (pairs.join(known_a, "a").join(known_b, ["b", "centre"]).groupBy("a", "b")
               .agg(F.max(F.abs(F.col("to_a") - F.col("to_b"))).alias("least"), F.min(F.col("to_a") + F.col("to_b")).alias("most")))
     bounded = stage(pairs.join(bounds, ["a", "b"], "left"), "bounded-pairs")
     unsure = bounded.filter("least IS NULL OR (19 * least <= both AND 19 * most > both)").select("a", "b")
-    more = sized(_compare(unsure, sets, docs, ranks)).filter("19 * difference <= n_a + n_b").select("a", "b")
+    more = _compare(unsure, sets, docs, ranks).filter(linked).select("a", "b")
     links = links.union(bounded.filter("19 * most <= both").select("a", "b")).union(more)
 
     found = stage(connected_components(links), "components")
