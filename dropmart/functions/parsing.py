@@ -17,9 +17,9 @@ DATE_FIRST = _dt.date(2006, 1, 1)
 DATE_LAST = _dt.date(2100, 12, 31)
 
 # Sale dates are written month/day/year with one or two digit month and day.
-_MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # Volumes: optional minus, digits, optionally a point and one to four decimals.
-_VOLUME_PATTERN = r"^-?[0-9]+(\.[0-9]{1,4})?$"
+_VOLUME_PATTERN = r"^-?[0-9]+(\.[0-9]{1,4})?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -28,7 +28,7 @@ from dropmart.operators.keys import assign_keys
 from dropmart.plans import sales
 from dropmart.sources.tables import Warehouse
 
-LOADED_THROUGH = "loaded_through"
+LOADED_DROPS = "loaded_drops"
 NEW_MEMBERS_SINGLE_TASK = 100_000
 
 
@@ -76,17 +76,21 @@ def trade_channel_dimension_state(rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- resumable replays
 
 
-def drop_dates(rows: DataFrame, after: _dt.date | None = None) -> list[_dt.date]:
+def drop_dates(rows: DataFrame) -> list[_dt.date]:
     """Dates of the drops to load, ascending; one small row per drop reaches the driver."""
     d = rows.select(drop_date().alias("d")).distinct()
-    if after is not None:
-        d = d.filter(F.col("d") > F.lit(after))
     return [r["d"] for r in d.orderBy("d").collect() if r["d"] is not None]
 
 
-def loaded_through(wh: Warehouse, layer: str, name: str) -> _dt.date | None:
-    v = wh.properties(layer, name).get(LOADED_THROUGH) if wh.exists(layer, name) else None
-    return _dt.date.fromisoformat(v) if v else None
+def loaded_drops(wh: Warehouse, layer: str, name: str) -> set[_dt.date]:
+    """Dates of the drops that the stored table holds."""
+    v = wh.properties(layer, name).get(LOADED_DROPS) if wh.exists(layer, name) else None
+    return {_dt.date.fromisoformat(d) for d in v.split(",")} if v else set()
+
+
+def _pending(rows: DataFrame, done: set[_dt.date]) -> DataFrame:
+    """Rows of the drops not loaded yet, late ones included."""
+    return rows.filter(~drop_date().isin(sorted(done))) if done else rows
 
 
 def _replay(
@@ -100,10 +104,12 @@ def _replay(
     stop_after: int | None = None,
 ) -> DataFrame:
     state = wh.read(layer, name) if wh.exists(layer, name) else initial()
+    done = loaded_drops(wh, layer, name)
     for i, d in enumerate(dates):
         if stop_after is not None and i >= stop_after:
             break
-        props = {LOADED_THROUGH: d.isoformat()}
+        done.add(d)
+        props = {LOADED_DROPS: ",".join(x.isoformat() for x in sorted(done))}
         state = wh.write(step(state, d), layer, name, comment=comment, properties=props, register=False)
     if wh.exists(layer, name):
         wh.register(layer, name)
@@ -120,8 +126,8 @@ def replay_fact(
     partitioned by drop date; each step then reads one partition, upserts it onto the
     stored state and stores the new state with the date of the drop it loaded.
     """
-    done = loaded_through(wh, "silver", name)
-    pending = rows if done is None else rows.filter(drop_date() > F.lit(done))
+    done = loaded_drops(wh, "silver", name)
+    pending = _pending(rows, done)
     dates = drop_dates(pending)
     if not dates:
         return wh.read("silver", name)
@@ -132,17 +138,18 @@ def replay_fact(
         return empty
 
     def step(state: DataFrame, d: _dt.date) -> DataFrame:
-        return sales.upsert_totals(state, staged.filter(F.col("drop_date") == F.lit(d)))
+        totals = staged.filter(F.col("drop_date") == F.lit(d))
+        # A drop that arrives late must not replace totals of later drops.
+        late = any(d < other for other in done)
+        return sales.merge_totals(state, totals) if late else sales.upsert_totals(state, totals)
 
     return _replay(wh, "silver", name, dates, initial, step, "Sales fact over the whole history", stop_after)
 
 
-def reload_drop(wh: Warehouse, rows: DataFrame, day: _dt.date, name: str = "fact_sales_history") -> DataFrame:
-    """Upsert one past drop once more onto the stored history (a repair of that drop)."""
-    state = wh.read("silver", name)
+def reload_drop(wh: Warehouse, state: DataFrame, rows: DataFrame, day: _dt.date, name: str) -> DataFrame:
+    """Upsert one past drop once more onto a history state; the result is stored as ``name``."""
     totals = sales.drop_totals(rows.filter(drop_date() == F.lit(day)))
-    props = wh.properties("silver", name)
-    props["reloaded"] = day.isoformat()
+    props = {"reloaded": day.isoformat()}
     return wh.write(sales.upsert_totals(state, totals), "silver", name, comment="Sales fact over the whole history", properties=props)
 
 
@@ -157,8 +164,8 @@ def replay_dimension(
     stop_after: int | None = None,
 ) -> DataFrame:
     """Merge drop after drop into a dimension that starts with only the unknown member."""
-    done = loaded_through(wh, "silver", name)
-    pending = rows if done is None else rows.filter(drop_date() > F.lit(done))
+    done = loaded_drops(wh, "silver", name)
+    pending = _pending(rows, done)
     dates = drop_dates(pending)
     spark = rows.sparkSession
     names = list(attrs.values())
@@ -170,6 +177,8 @@ def replay_dimension(
 
     def step(state: DataFrame, d: _dt.date) -> DataFrame:
         fresh = members(pending.filter(drop_date() == F.lit(d)), key_src, key, attrs)
+        if any(d < other for other in done):  # a late drop adds members but doesn't rename known ones
+            fresh = fresh.join(state.select(key), key, "left_anti")
         # A drop brings few new members: they are counted, and numbered in one task when
         # there are at most NEW_MEMBERS_SINGLE_TASK of them.
         return merge_dimension(

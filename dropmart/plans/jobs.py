@@ -11,12 +11,13 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropmart.functions import drop_date
-from dropmart.operators.dimension import snapshot_changes
+from dropmart.operators.dimension import first_load, merge_dimension, snapshot_changes
 from dropmart.operators.keys import assign_keys, key_stats, require_checkpoint_dir
 from dropmart.plans import calendars, monitoring, reports, sales
 from dropmart.sources import drops
@@ -45,7 +46,7 @@ def mart_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     that marts fed from different folders never overwrite each other.
     """
     base = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
+    tag = hashlib.sha1((tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)).encode()).hexdigest()[:10]
     root = f"{base.rstrip('/')}/dropmart_{tag}"
     key = (id(spark), root)
     if key not in _WAREHOUSES:
@@ -106,30 +107,31 @@ def _latest_lookup(spark, tables_dir):
     return drops.latest_drop(lookup_drops(spark, tables_dir))
 
 
-def _first_load(wh: Warehouse, name: str, build) -> DataFrame:
-    if not wh.exists("silver", name):
-        wh.write(build(), "silver", name, comment=f"Dimension {name}, keys issued on first load")
+def _load_dimension(wh: Warehouse, name: str, drop: DataFrame, members: Callable[[DataFrame], DataFrame], key: str, id_col: str) -> DataFrame:
+    """Load a drop's members: keys are issued on the first load and kept when a later drop is merged."""
+    day = str(drop.select(F.max(drop_date())).first()[0])
+    loaded = wh.exists("silver", name)
+    if not loaded or wh.properties("silver", name).get("drop") != day:
+        fresh = members(drop)
+        table = merge_dimension(wh.read("silver", name), fresh, key, id_col) if loaded else first_load(fresh, key, id_col)
+        wh.write(table, "silver", name, comment=f"Dimension {name}, keys issued when a member first arrives", properties={"drop": day})
     return wh.read("silver", name)
 
 
 def load_dim_bottler_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = mart_warehouse(spark, tables_dir)
-    return _first_load(wh, "dim_bottler_origin", lambda: sales.dim_bottler_origin(_latest_sales(spark, tables_dir)))
+    return _load_dimension(mart_warehouse(spark, tables_dir), "dim_bottler_origin", _latest_sales(spark, tables_dir), sales.origin_members, "bottler_origin_name", "bottler_origin_id")
 
 
 def load_dim_channel_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = mart_warehouse(spark, tables_dir)
-    return _first_load(wh, "dim_channel_group", lambda: sales.dim_channel_group(_latest_sales(spark, tables_dir)))
+    return _load_dimension(mart_warehouse(spark, tables_dir), "dim_channel_group", _latest_sales(spark, tables_dir), sales.channel_group_members, "channel_group_desc", "channel_group_id")
 
 
 def load_dim_package(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = mart_warehouse(spark, tables_dir)
-    return _first_load(wh, "dim_package", lambda: sales.dim_package(_latest_sales(spark, tables_dir)))
+    return _load_dimension(mart_warehouse(spark, tables_dir), "dim_package", _latest_sales(spark, tables_dir), sales.package_members, "package_code", "package_id")
 
 
 def load_dim_trade_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = mart_warehouse(spark, tables_dir)
-    return _first_load(wh, "dim_trade_channel", lambda: sales.dim_trade_channel(_latest_lookup(spark, tables_dir)))
+    return _load_dimension(mart_warehouse(spark, tables_dir), "dim_trade_channel", _latest_lookup(spark, tables_dir), sales.trade_channel_members, "trade_channel_desc", "trade_channel_id")
 
 
 def merged_brand_dim(spark: SparkSession, tables_dir: str) -> DataFrame:

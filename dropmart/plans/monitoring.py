@@ -89,7 +89,7 @@ def approx_volume_quantiles(rows: DataFrame, accuracy: int = 10000) -> DataFrame
     )
 
 
-def approx_brand_reach(rows: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_brand_reach(rows: DataFrame, registers_log2: int = 14) -> DataFrame:
     """Approximate distinct brand codes per origin and sale month."""
     sale = parse_sale_date("DATE")
     typed = rows.select(
@@ -100,7 +100,7 @@ def approx_brand_reach(rows: DataFrame, rsd: float = 0.02) -> DataFrame:
         F.col("bottler_origin_name").isNotNull() & F.col("brand_code").isNotNull() & F.col("montly_calendar_id").isNotNull()
     )
     return typed.groupBy("bottler_origin_name", "montly_calendar_id").agg(
-        F.approx_count_distinct("brand_code", rsd).cast("double").alias("brands")
+        F.hll_sketch_estimate(F.hll_sketch_agg("brand_code", registers_log2)).cast("double").alias("brands")
     )
 
 

@@ -103,8 +103,8 @@ def backfill_dated_drop(spark: SparkSession, tables_dir: str, day: str | None =
     wh = mart_warehouse(spark, tables_dir)
     rows = sales_drops(spark, tables_dir)
     d = _dt.date.fromisoformat(day) if day else jobs.first_drop_date(rows)
-    history.replay_fact(wh, rows, name="fact_sales_backfill")
-    return history.reload_drop(wh, rows, d, name="fact_sales_backfill").select(*HISTORY_COLUMNS)
+    state = history.replay_fact(wh, rows)
+    return history.reload_drop(wh, state, rows, d, name="fact_sales_backfill").select(*HISTORY_COLUMNS)
 
 
 def restated_grains(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,7 +148,7 @@ def _field_pattern(sep: Column) -> Column:
     match consumes at least one character."""
     outside = F.when(sep == "|", F.lit("\\|")).otherwise(sep)
     inside = F.when(sep == "|", F.lit("|")).otherwise(sep)
-    return F.concat(outside, F.lit('("(?:[^"]|"")*"|[^'), inside, F.lit("]*)"))
+    return F.concat(outside, F.lit('("(?:[^"]++|"")*+"|[^'), inside, F.lit("]*)"))
 
 
 def split_fields(line: Column, sep: Column) -> Column:
@@ -199,7 +199,8 @@ def clean_names(originals: Column) -> Column:
 def with_parsed_text(files: DataFrame, encoding: Column, sep: Column) -> DataFrame:
     """Add ``_sep``, ``_header`` (original fields), ``_names`` (cleaned) and ``_rows`` (data
     lines), each computed once from the decoded text."""
-    out = files.withColumn("_sep", sep).withColumn("_lines", data_lines(decode_text(encoding)))
+    # Without a separator a line is one field; no text holds the stand-in.
+    out = files.withColumn("_sep", F.coalesce(sep, F.lit("\x00"))).withColumn("_lines", data_lines(decode_text(encoding)))
     out = out.withColumn("_header", split_fields(F.try_element_at("_lines", F.lit(1)), F.col("_sep")))
     out = out.withColumn("_names", clean_names(F.col("_header")))
     rows = F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))

@@ -65,4 +65,4 @@ def test_replay_loop_equals_set_based_state(spark):
     assert oracle.rows_of_spark(looped) == want
     newest = jobs.scan_latest_drop(spark, d).select("drop_year", "drop_month", "drop_day").first()
     want_date = "%04d-%02d-%02d" % tuple(int(x) for x in newest)
-    assert wh.properties("silver", "fact_sales_history")["loaded_through"] == want_date
+    assert wh.properties("silver", "fact_sales_history")["loaded_drops"].split(",")[-1] == want_date

@@ -32,17 +32,30 @@ def test_fact_replay_resume_and_reload(spark, scratch_dir):
     want = _sorted(sales.history_state(rows))
     wh = Warehouse(spark, f"{scratch_dir}/a")
     history.replay_fact(wh, rows, stop_after=2)
-    assert history.loaded_through(wh, "silver", "fact_sales_history") == dt.date(2006, 2, 1)
+    assert history.loaded_drops(wh, "silver", "fact_sales_history") == {dt.date(2006, 1, 9), dt.date(2006, 2, 1)}
     resumed = history.replay_fact(wh, rows)
     assert _sorted(resumed) == want
     assert _sorted(history.replay_fact(wh, rows)) == want
-    reloaded = history.reload_drop(wh, rows, dt.date(2006, 10, 1))
+    reloaded = history.reload_drop(wh, resumed, rows, dt.date(2006, 10, 1), "repaired")
     assert _sorted(reloaded) == want
-    fixed = history.reload_drop(wh, rows, dt.date(2006, 1, 9))
+    fixed = history.reload_drop(wh, resumed, rows, dt.date(2006, 1, 9), "repaired")
     north = [r for r in _sorted(fixed) if r[0] == dt.date(2006, 1, 1) and r[1] == "NORTH"]
     assert [(r[6], r[7]) for r in north] == [(sales_decimal("10.0000"), dt.date(2006, 1, 9))]
 
 
+def test_late_drop_enters_the_history(spark, scratch_dir):
+    rows = _drops(spark)
+    late = "src_file = 'b'"  # the drop of February arrives after those of March and October
+    wh = Warehouse(spark, f"{scratch_dir}/late")
+    history.replay_fact(wh, rows.filter(f"NOT {late}"))
+    assert _sorted(history.replay_fact(wh, rows)) == _sorted(sales.history_state(rows))
+    history.replay_brand_dimension(wh, rows.filter(f"NOT {late}"))
+    before = {r["brand_code"]: tuple(r) for r in wh.read("silver", "dim_brand_history").collect()}
+    after = {r["brand_code"]: tuple(r) for r in history.replay_brand_dimension(wh, rows).collect()}
+    assert set(after) - set(before) == {"30"}
+    assert all(after[code] == row for code, row in before.items())
+
+
 def sales_decimal(s):
     from decimal import Decimal
 
