@@ -1,9 +1,10 @@
 """Main text of web pages as the maximum-scoring run of words and tags.
 
 A word scores 1 and a tag zero or less. The tags' weights are learned from labelled pages, which
-are those whose markup tells where the article is: whenever the best run of such a page is not its
-article, the tags that were wrongly inside lose and those wrongly outside gain. One linear scan then
-finds the best run of any page, with or without such markup.
+are those whose markup tells where the article is. A tag starts with a loss by how often it stands
+outside articles; whenever the best run of such a page is not its article, the tags that were wrongly
+inside lose and those wrongly outside gain. One linear scan then finds the best run of any page, with
+or without such markup.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ LABELLED_PAGES = 300
 PASSES = 5
 #: Weight of a tag that no labelled page has.
 UNSEEN = -1.0
+#: First weight of a tag that only stands outside articles.
+OUTSIDE = -10.0
 #: Tags that tell where the article is; they label pages and don't score.
 LABELS = frozenset(("article", "main"))
 
@@ -59,17 +62,25 @@ def _article(page: list[Token]) -> tuple[int, int] | None:
     return None
 
 
+def _tags(page: list[Token]) -> Counter[str]:
+    return Counter(_tag(t) for t in page if t[0] == "open" and t[1] not in LABELS)
+
+
 def learn_weights(pages: list[str]) -> dict[str, float]:
     """Tag weights from labelled pages; pages without a label teach nothing."""
-    labelled = [(page, span) for page in map(tokens, pages) if (span := _article(page))]
-    weights: dict[str, float] = {}
+    labelled = [(page, span) for page in (without_asides(tokens(p)) for p in pages) if (span := _article(page))]
+    everywhere, inside = Counter(), Counter()
+    for page, (a, b) in labelled:
+        everywhere.update(_tags(page))
+        inside.update(_tags(page[a:b]))
+    weights = {tag: OUTSIDE * (n - inside[tag]) / n for tag, n in everywhere.items()}
     for _ in range(PASSES):
         for page, (a, b) in labelled:
             first, end = best_run(page, weights)
-            change = Counter(_tag(t) for t in page[a:b] if t[0] == "open" and t[1] not in LABELS)
-            change.subtract(_tag(t) for t in page[first:end] if t[0] == "open")
+            change = _tags(page[a:b])
+            change.subtract(_tags(page[first:end]))
             for tag, n in change.items():
-                weights[tag] = min(0.0, weights.get(tag, UNSEEN) + n)
+                weights[tag] = min(0.0, weights[tag] + n)
     return weights
 
 

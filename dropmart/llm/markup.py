@@ -44,7 +44,10 @@ def is_aside(name: str, names: str) -> bool:
 
 
 def without_asides(page: list[Token]) -> list[Token]:
-    """Drop whole elements beside the main text; one that is never closed only loses its tag."""
+    """Drop whole elements beside the main text; one that is never closed only loses its tag.
+
+    A header goes unless it is that of an article.
+    """
     ends: dict[int, int] = {}
     opened: dict[str, list[int]] = {}
     for i, (kind, name, _) in enumerate(page):
@@ -52,10 +55,12 @@ def without_asides(page: list[Token]) -> list[Token]:
             opened.setdefault(name, []).append(i)
         elif kind == "close" and opened.get(name):
             ends[opened[name].pop()] = i
-    kept, i = [], 0
+    kept, i, articles = [], 0, 0
     while i < len(page):
         kind, name, names = page[i]
-        if kind == "open" and is_aside(name, names):
+        if name in ("article", "main") and kind != "text":
+            articles += 1 if kind == "open" else -1
+        if kind == "open" and (is_aside(name, names) or name == "header" and articles <= 0):
             i = ends.get(i, i) + 1
             continue
         kept.append(page[i])

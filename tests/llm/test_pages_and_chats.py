@@ -12,6 +12,12 @@ def test_main_text(spark):
     assert got == {1: "Head & line\nFirst bold text.\nLast.", 2: "", 3: "", 4: "no markup of an article"}
 
 
+def test_short_blocks_at_the_ends_stay():
+    page = "<body><header>Name of the site</header><article><header><h1>One</h1></header><p><b>Two</b><p>{}</p><ul><li><b>Three</b></li></ul></article></body>"
+    weights = extraction.learn_weights([page.format("some more words")])
+    assert extraction.main_text(page.format("x " * 50 + "x"), weights) == "One\nTwo\n" + "x " * 50 + "x\nThree"
+
+
 def test_archive_records(spark):
     response = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=iso-8859-1\r\n\r\n<p>caf\xe9</p><script>x</script>"
     image = b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n\x89PNG"
