@@ -97,7 +97,9 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     Null and empty pages, and pages without words, have an empty text. The whole page is read.
     """
     labelled = pages.filter(F.col(html).rlike("(?i)<(article|main)[ >]")).select(F.xxhash64(html).alias("h"), F.col(html).alias("html"))
-    weights = learn_weights([r["html"] for r in labelled.orderBy("h").limit(LABELLED_PAGES).collect()])
+    chosen = [r["h"] for r in labelled.select("h").distinct().orderBy("h").limit(LABELLED_PAGES).collect()]
+    examples = labelled.filter(F.col("h").isin(chosen)).dropDuplicates(["h"]).orderBy("h").collect()  # as many as were chosen
+    weights = learn_weights([r["html"] for r in examples])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
