@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropmart.functions import drop_date
-from dropmart.operators.dimension import first_load, merge_dimension, snapshot_changes
+from dropmart.operators.dimension import first_load, merge_dimension, snapshot_changes, upsert
 from dropmart.operators.keys import assign_keys, key_stats, require_checkpoint_dir
 from dropmart.plans import calendars, monitoring, reports, sales
 from dropmart.sources import drops
@@ -227,37 +227,78 @@ def daily_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.daily_fact(resolve_fact_keys(spark, tables_dir))
 
 
+def stored_dims(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The five stored dimensions, with the newest drops merged in."""
+    return {
+        "bottler_origin": load_dim_bottler_origin(spark, tables_dir),
+        "brand": load_dim_brand(spark, tables_dir),
+        "package": load_dim_package(spark, tables_dir),
+        "trade_channel": load_dim_trade_channel(spark, tables_dir),
+        "channel_group": load_dim_channel_group(spark, tables_dir),
+    }
+
+
+def _missing_keys(daily: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Keys of the daily fact that no dimension or calendar has."""
+    spark = daily.sparkSession
+    checks = {
+        "calendar": (calendars.day_calendar(spark), "calendar_id", "calendar_id"),
+        "monthly_calendar": (calendars.month_calendar(spark), "montly_calendar_id", "montly_calendar_id"),
+    }
+    for name, (_, _, ident) in sales.LOOKUPS.items():
+        checks[name] = (dims[name], ident, ident)
+    return monitoring.fact_integrity(daily, checks)
+
+
 def load_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First load of silver.fact_beverage_sales from the newest drops."""
+    """Load the newest drop into silver.fact_beverage_sales, once.
+
+    The first load writes the drop's totals; later drops are upserted on the seven keys, so that
+    restated totals are replaced. Nothing is written when a key has no member.
+    """
     wh = mart_warehouse(spark, tables_dir)
-    if not wh.exists("silver", "fact_beverage_sales"):
-        wh.write(daily_fact(spark, tables_dir), "silver", "fact_beverage_sales", comment="Daily sales fact")
+    day = str(sales_drops(spark, tables_dir).select(F.max(drop_date())).first()[0])
+    loaded = wh.exists("silver", "fact_beverage_sales")
+    if not loaded or wh.properties("silver", "fact_beverage_sales").get("drop") != day:
+        dims = stored_dims(spark, tables_dir)
+        latest = _latest_sales(spark, tables_dir)
+        require_checkpoint_dir(latest)
+        daily = sales.daily_fact(sales.resolve_keys(latest, dims)).checkpoint(eager=True)
+        monitoring.assert_no_rows(_missing_keys(daily, dims), "daily sales fact, keys without a member")
+        if loaded:
+            daily = upsert(wh.read("silver", "fact_beverage_sales"), daily, sales.DAILY_KEYS)
+        wh.write(daily, "silver", "fact_beverage_sales", comment="Daily sales fact", properties={"drop": day})
     return wh.read("silver", "fact_beverage_sales")
 
 
 def build_fact_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly rollup of the daily fact, overwriting gold.fact_montly_beverage_sales."""
+    """Monthly rollup of the stored daily fact, overwriting gold.fact_montly_beverage_sales."""
     wh = mart_warehouse(spark, tables_dir)
-    monthly = sales.monthly_fact(daily_fact(spark, tables_dir))
-    return wh.write(monthly, "gold", "fact_montly_beverage_sales", comment="Monthly sales fact")
+    monthly = sales.monthly_fact(load_fact_sales(spark, tables_dir))
+    loaded = {"drop": wh.properties("silver", "fact_beverage_sales")["drop"]}
+    return wh.write(monthly, "gold", "fact_montly_beverage_sales", comment="Monthly sales fact", properties=loaded)
 
 
 def reconcile_daily_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    daily = daily_fact(spark, tables_dir)
-    return monitoring.reconcile(daily, sales.monthly_fact(daily))
+    """Compare the stored daily and monthly facts month by month; fail when a month differs.
+
+    A monthly fact that is missing or older than the daily one is built first.
+    """
+    wh = mart_warehouse(spark, tables_dir)
+    daily = load_fact_sales(spark, tables_dir)
+    drop = wh.properties("silver", "fact_beverage_sales")["drop"]
+    built = wh.exists("gold", "fact_montly_beverage_sales") and wh.properties("gold", "fact_montly_beverage_sales").get("drop") == drop
+    monthly = wh.read("gold", "fact_montly_beverage_sales") if built else build_fact_monthly_sales(spark, tables_dir)
+    months = monitoring.reconcile(daily, monthly)
+    monitoring.assert_no_rows(months.filter("NOT matches"), "monthly sales fact, months that differ from the daily fact")
+    return months
 
 
 def check_fact_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    latest = staged_latest_sales(spark, tables_dir)
-    dims = newest_dims(spark, tables_dir, latest)
-    daily = sales.daily_fact(sales.resolve_keys(latest, dims))
-    checks = {
-        "calendar": (calendars.day_calendar(spark), "calendar_id", "calendar_id"),
-        "monthly_calendar": (calendars.month_calendar(spark), "montly_calendar_id", "montly_calendar_id"),
-    }
-    for name, (_, _, ident) in sales.LOOKUPS.items():
-        checks[name] = (dims[name], ident, ident)
-    return monitoring.fact_integrity(daily, checks)
+    """Keys of the stored daily fact that no dimension or calendar has; fail when there are any."""
+    missing = _missing_keys(load_fact_sales(spark, tables_dir), stored_dims(spark, tables_dir))
+    monitoring.assert_no_rows(missing, "daily sales fact, keys without a member")
+    return missing
 
 
 def unknown_member_share(spark: SparkSession, tables_dir: str) -> DataFrame:

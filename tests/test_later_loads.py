@@ -1,5 +1,6 @@
 """Loads after the first one, and values that once broke the parsers."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from dropmart.functions.parsing import parse_volume
@@ -22,6 +23,32 @@ def test_dimension_merges_a_later_drop(spark, scratch_dir):
     assert again == later
 
 
+def test_fact_takes_later_drops_and_damage_is_found(spark, scratch_dir):
+    folder = scratch_dir
+    for name in ("beverage_sales_drop", "channel_lookup_drop", "brand_members"):
+        jobs.read_table(spark, data_dir("sf0.001"), name).write.parquet(f"{folder}/{name}.parquet")
+    wh = jobs.mart_warehouse(spark, folder)
+    first = {tuple(r)[:-1]: r["volume"] for r in jobs.load_fact_sales(spark, folder).collect()}
+
+    one = jobs.scan_latest_drop(spark, folder).filter("Volume = '0' OR Volume RLIKE '^[1-9][0-9]*$'").limit(1)
+    restated = one.withColumns({"drop_year": F.lit("2030"), "Volume": F.lit("987654")})
+    restated.union(restated.withColumn("Btlr_Org_LVL_C_Desc", F.lit("A NEW ORIGIN"))).write.mode("append").parquet(f"{folder}/beverage_sales_drop.parquet")
+    later = {tuple(r)[:-1]: r["volume"] for r in jobs.load_fact_sales(spark, folder).collect()}
+    changed = {k: v for k, v in later.items() if first.get(k, -1) != v}
+    assert len(later) == len(first) + 1
+    assert list(changed.values()) == [987654, 987654]
+    assert {tuple(r)[:-1]: r["volume"] for r in jobs.load_fact_sales(spark, folder).collect()} == later
+
+    assert jobs.check_fact_integrity(spark, folder).count() == 0
+    assert jobs.reconcile_daily_monthly(spark, folder).filter("NOT matches").count() == 0
+    damaged = wh.read("silver", "fact_beverage_sales").withColumns({"brand_id": F.lit(10**9).cast("bigint"), "volume": (F.col("volume") + 1).cast("decimal(18,4)")})
+    wh.write(damaged, "silver", "fact_beverage_sales", properties=wh.properties("silver", "fact_beverage_sales"))
+    with pytest.raises(ValueError, match="without a member"):
+        jobs.check_fact_integrity(spark, folder)
+    with pytest.raises(ValueError, match="months that differ"):
+        jobs.reconcile_daily_monthly(spark, folder)
+
+
 def test_volume_with_a_line_break_is_no_number(spark):
     df = spark.createDataFrame([("1.5",), ("1.5\n",)], "v string")
     assert [r[0] is None for r in df.select(parse_volume("v")).collect()] == [False, True]
