@@ -143,7 +143,8 @@ def _compare(pairs: DataFrame, sets: DataFrame, docs: DataFrame, ranks: np.ndarr
     wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
     slots = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc")).select(F.shiftrightunsigned("doc", 64 - FILTER_BITS).cast("int").alias("slot")).distinct()  # no more than the table has entries
     wanted[slots.toPandas()["slot"].to_numpy(dtype=np.int64)] = True
-    whole = stage(docs.select("doc_key", "text").mapInArrow(_whole_sets(ranks, wanted), "set_key bigint, shingles binary").dropDuplicates(["set_key"]), "whole-sets")
+    # Not stored: the shuffle that drops repeated sets also serves both joins.
+    whole = docs.select("doc_key", "text").mapInArrow(_whole_sets(ranks, wanted), "set_key bigint, shingles binary").groupBy("set_key").agg(F.first("shingles").alias("shingles"))
     shingles = lambda key, name: whole.select(F.col("set_key").alias(key), F.col("shingles").alias(name))
     found = pairs.select("a", "b", "both").join(shingles("a", "x"), "a").join(shingles("b", "y"), "b").select("a", "b", "both", "x", "y")
     return stage(found.mapInArrow(_differences, "a bigint, b bigint, both bigint, difference bigint"), "compared-pairs")
