@@ -16,9 +16,6 @@ from dropmart.functions import blank_to_null, strip_spaces
 from dropmart.operators.keys import assign_keys, high_water_mark
 
 UNKNOWN_KEY = -1
-# Members are counted first; up to this many are numbered by one ordered window in one task
-# (a checked, bounded size), more go through the distributed numbering.
-SINGLE_TASK_MEMBERS = 100_000
 
 
 def members(
@@ -65,7 +62,7 @@ def with_unknown(dim: DataFrame, id_col: str) -> DataFrame:
 
 def first_load(members_df: DataFrame, key_name: str, id_col: str) -> DataFrame:
     """Number the members 1..n in natural-key order and add the unknown member."""
-    keyed = assign_keys(members_df, [key_name], id_col, start=0, single_task_limit=SINGLE_TASK_MEMBERS)
+    keyed = assign_keys(members_df, [key_name], id_col)
     ordered = keyed.select(id_col, *[c for c in members_df.columns])
     return with_unknown(ordered, id_col)
 
@@ -76,7 +73,6 @@ def merge_dimension(
     key_name: str,
     id_col: str,
     on_insert: dict[str, Column] | None = None,
-    single_task_limit: int = SINGLE_TASK_MEMBERS,
 ) -> DataFrame:
     """Merge fresh members into a dimension (type 1).
 
@@ -98,9 +94,7 @@ def merge_dimension(
         ]
     )
     fresh = source.join(target.select(key_name), key_name, "left_anti")
-    numbered = assign_keys(
-        fresh, [key_name], id_col, start=high_water_mark(target, id_col), single_task_limit=single_task_limit
-    )
+    numbered = assign_keys(fresh, [key_name], id_col, start=high_water_mark(target, id_col))
     for c, value in (on_insert or {}).items():
         numbered = numbered.withColumn(c, value)
     return kept.unionByName(numbered.select(*target.columns))

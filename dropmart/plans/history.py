@@ -23,18 +23,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropmart.functions import blank_to_null, drop_date, strip_spaces
-from dropmart.operators.dimension import merge_dimension, members, with_unknown
+from dropmart.operators.dimension import merge_dimension, with_unknown
 from dropmart.operators.keys import assign_keys
 from dropmart.plans import sales
 from dropmart.sources.tables import Warehouse
 
 LOADED_DROPS = "loaded_drops"
-NEW_MEMBERS_SINGLE_TASK = 100_000
 
 
 # ---------------------------------------------------------------- set-based states
 
 
+def drop_members(rows: DataFrame, key_src: str, key: str, attrs: dict[str, str]) -> DataFrame:
+    """One row per drop and natural key, with the greatest attribute tuple the drop has for it."""
+    names = list(attrs.values())
+    typed = rows.select(
+        drop_date().alias("drop_date"),
+        blank_to_null(key_src).alias(key),
+        *[strip_spaces(src).alias(n) for src, n in attrs.items()],
+    ).filter(F.col(key).isNotNull())
+    return typed.groupBy("drop_date", key).agg(F.max(F.struct(*names)).alias("_t")).select("drop_date", key, "_t.*")
+
+
 def _dimension_state(
     rows: DataFrame, key_src: str, key: str, attrs: dict[str, str], id_col: str
 ) -> DataFrame:
@@ -45,16 +55,10 @@ def _dimension_state(
     natural key, which is what numbering each drop's new keys from the running maximum does.
     """
     names = list(attrs.values())
-    typed = rows.select(
-        drop_date().alias("_d"),
-        blank_to_null(key_src).alias(key),
-        *[strip_spaces(src).alias(n) for src, n in attrs.items()],
-    ).filter(F.col(key).isNotNull())
-    per_drop = typed.groupBy(key, "_d").agg(F.max(F.struct(*names)).alias("_t"))
-    per_key = per_drop.groupBy(key).agg(
-        F.min("_d").alias("first_drop_date"), F.max(F.struct("_d", "_t")).alias("_last")
+    per_key = drop_members(rows, key_src, key, attrs).groupBy(key).agg(
+        F.min("drop_date").alias("first_drop_date"), F.max(F.struct("drop_date", *names)).alias("_last")
     )
-    flat = per_key.select(key, *[F.col(f"_last._t.{n}").alias(n) for n in names], "first_drop_date")
+    flat = per_key.select(key, *[F.col(f"_last.{n}").alias(n) for n in names], "first_drop_date")
     keyed = assign_keys(flat, ["first_drop_date", key], id_col, start=0)
     return with_unknown(keyed.select(id_col, key, *names, "first_drop_date"), id_col)
 
@@ -163,10 +167,17 @@ def replay_dimension(
     id_col: str,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Merge drop after drop into a dimension that starts with only the unknown member."""
+    """Merge drop after drop into a dimension that starts with only the unknown member.
+
+    The members of all drops not loaded yet are found in one pass and staged by drop date; each
+    step reads one partition of them.
+    """
     done = loaded_drops(wh, "silver", name)
     pending = _pending(rows, done)
     dates = drop_dates(pending)
+    if not dates and wh.exists("silver", name):
+        return wh.read("silver", name)
+    staged = wh.write(drop_members(pending, key_src, key, attrs), "silver", f"{name}_staged_members", partition_by=["drop_date"])
     spark = rows.sparkSession
     names = list(attrs.values())
 
@@ -176,14 +187,10 @@ def replay_dimension(
         return spark.range(1).select(*cols)
 
     def step(state: DataFrame, d: _dt.date) -> DataFrame:
-        fresh = members(pending.filter(drop_date() == F.lit(d)), key_src, key, attrs)
+        fresh = staged.filter(F.col("drop_date") == F.lit(d)).select(key, *names)
         if any(d < other for other in done):  # a late drop adds members but doesn't rename known ones
             fresh = fresh.join(state.select(key), key, "left_anti")
-        # A drop brings few new members: they are counted, and numbered in one task when
-        # there are at most NEW_MEMBERS_SINGLE_TASK of them.
-        return merge_dimension(
-            state, fresh, key, id_col, on_insert={"first_drop_date": F.lit(d)}, single_task_limit=NEW_MEMBERS_SINGLE_TASK
-        )
+        return merge_dimension(state, fresh, key, id_col, on_insert={"first_drop_date": F.lit(d)})
 
     return _replay(wh, "silver", name, dates, initial, step, f"Dimension {name} over the whole history", stop_after)
 

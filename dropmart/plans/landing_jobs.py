@@ -57,16 +57,21 @@ def register_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_registered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cells of the landing files of every feed registered as delimited text, read with the
-    registry's charset and separator instead of detecting them.
+    """Cells of the landing files of every registered feed, read with the registry's charset and
+    separator instead of detecting them; Parquet files describe themselves.
 
-    Files whose bytes cannot be text in the registered charset are not decoded: Parquet
-    files (PAR1 magic) and, for a UTF-16 registration, files without a UTF-16 mark.
+    A file that its feed's options can't read has one row without a cell, and ``unread`` says why.
+    Empty marker files have no rows.
     """
     files = landing_files(spark, tables_dir).withColumn("feed", landing.feed_name_of(landing.feed_path_of(F.col("path"))))
-    opts = registered_options(read_table(spark, tables_dir, "source_registry")).filter(F.col("type") == "csv")
-    joined = files.filter(F.col("length") > 0).join(opts.drop("path"), files["feed"] == opts["name"], "inner")
-    readable = (landing.file_format() == "csv") & (
-        (F.upper(F.col("encoding")) != "UTF-16") | (landing.file_encoding() == "UTF-16")
-    )
-    return landing.cells(joined.filter(readable), F.col("encoding"), F.col("sep"), keep=["feed"])
+    options = registered_options(read_table(spark, tables_dir, "source_registry")).drop("path")
+    files = files.filter("length > 0").join(options, files["feed"] == options["name"])
+    is_text = landing.file_format() == "csv"
+    unread = F.when(is_text & (F.col("type") != "csv"), "text in a feed registered as Parquet").when(
+        is_text & ~landing.fits_encoding(F.col("encoding")), F.concat(F.lit("not text in "), "encoding"))
+    files = files.withColumn("unread", unread)
+    readable = files.filter("unread IS NULL")
+    text = landing.cells(readable.filter(is_text), F.col("encoding"), F.col("sep"), keep=["feed"]).withColumn("unread", F.lit(None).cast("string"))
+    parquet = landing.parquet_cells(readable.filter(~is_text), keep=["feed"])
+    others = files.filter("unread IS NOT NULL").select("feed", "path", "unread")
+    return text.unionByName(parquet).unionByName(others, allowMissingColumns=True)

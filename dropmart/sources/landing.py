@@ -3,7 +3,7 @@
 Input is a DataFrame shaped like Spark's ``binaryFile`` source — ``path``,
 ``modification_time`` (or ``modificationTime``), ``length``, ``content`` — one row per file.
 Every file is judged on its own bytes, never on its name or neighbours, with built-in
-expressions only: binary prefix tests, ``is_valid_utf8``, ``decode`` behind a CASE on the
+expressions only (but for the cells of Parquet files): binary prefix tests, ``is_valid_utf8``, ``decode`` behind a CASE on the
 detected charset (so it never sees bytes it cannot decode), and array higher-order
 functions for line and field work. Nothing leaves the executors and nothing shuffles except
 where files are grouped by folder or feed.
@@ -11,6 +11,10 @@ where files are grouped by folder or feed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +59,14 @@ def file_encoding(content: str = "content") -> Column:
     return F.when(two.isin(*UTF16_MARKS_HEX), "UTF-16").when((three == UTF8_MARK_HEX) | valid_utf8, "UTF-8").otherwise("ISO-8859-1")
 
 
+def fits_encoding(encoding: Column, content: str = "content") -> Column:
+    """Whether a file's bytes can be text in ``encoding``: no byte is invalid, no mark says otherwise."""
+    enc = F.upper(encoding)
+    valid_utf8 = F.expr(f"is_valid_utf8(cast({content} as string))")
+    fits = F.when(enc == "UTF-16", file_encoding(content) == "UTF-16").when(enc.isin("ISO-8859-1", "LATIN1"), ~has_mark(content)).otherwise(valid_utf8)
+    return F.coalesce(fits, F.lit(False))
+
+
 def decode_text(encoding: Column, content: str = "content") -> Column:
     """File text in ``encoding``, without a byte-order mark; never raises on bad bytes.
 
@@ -246,6 +258,38 @@ def cells(files: DataFrame, encoding: Column, sep: Column, keep: list[str] | Non
     return exploded.select(*keep, "path", "row_no", "column_name", F.when(value != "", value).alias("value"))
 
 
+def parquet_cells(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The cells of Parquet files, as ``cells`` gives them for text, and ``unread``.
+
+    Values are given as text. A damaged file has one row without a cell, and ``unread`` says so.
+    """
+    same = [*(keep or []), "path"]
+    fields = files.select(*same).schema.add("row_no", "integer").add("column_name", "string").add("value", "string").add("unread", "string")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                known = [batch.column(name)[row] for name in same]
+
+                def rows(numbers: list, name: str | None, values: list, unread: str | None = None) -> pa.RecordBatch:
+                    n = len(numbers)
+                    texts = [pa.array(x, pa.string()) for x in ([name] * n, values, [unread] * n)]
+                    return pa.RecordBatch.from_arrays([*[pa.repeat(x, n) for x in known], pa.array(numbers, pa.int32()), *texts], fields.names)
+
+                try:
+                    file = pq.ParquetFile(pa.BufferReader(batch.column("content")[row].as_buffer()))
+                    names, done = clean_name_list(file.schema_arrow.names), 0
+                    for part in file.iter_batches():
+                        numbers = list(range(done + 1, done + part.num_rows + 1))
+                        for name, column in zip(names, part.columns):
+                            yield rows(numbers, name, [None if v is None or v == "" else str(v) for v in column.to_pylist()])
+                        done += part.num_rows
+                except (pa.ArrowException, OSError):
+                    yield rows([None], None, [None], "damaged Parquet file")
+
+    return files.select(*same, "content").mapInArrow(read, fields)
+
+
 # ---------------------------------------------------------------- folders and feeds
 
 

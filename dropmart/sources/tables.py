@@ -135,7 +135,7 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
         self._commit(layer, name, version, location, comment, properties, register)
-        return self.read(layer, name)
+        return self.spark.read.schema(df.schema).parquet(location)
 
     def register(self, layer: str, name: str) -> None:
         """Point the catalog entry of a table at its current version."""

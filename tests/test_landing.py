@@ -145,3 +145,33 @@ def test_consistency_and_registry(spark):
     assert all(r["name"] not in names_before for r in added)
     again = landing_jobs.register_sources(spark, d).collect()
     assert len(again) == len(reg)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_registered_feeds_are_read_whole(spark, folder):
+    """Every non-empty file of a registered feed has its cells, or a row that says why not."""
+    options = {}
+    for r in pq.read_table(f"{data_dir(folder)}/source_registry.parquet").to_pylist():
+        options.setdefault(r["name"], []).append(r)
+    cells, unread = {}, {}
+    for r in landing_jobs.scan_registered(spark, data_dir(folder)).collect():
+        if r["unread"]:
+            unread[r["path"]] = r["unread"]
+        else:
+            cells.setdefault(r["path"], []).append((r["row_no"], r["column_name"], r["value"]))
+    wanted = {p: r for p, r in files(folder).items() if r["length"] and re.sub(r"(/[0-9]+){3}/[^/]*$", "", p).split("/")[-1] in options}
+    assert set(cells) | set(unread) == set(wanted) and not set(cells) & set(unread)
+    assert not any("\ufffd" in (value or "") for found in cells.values() for _, _, value in found)
+    parquet = {p for p, r in wanted.items() if py_format(r["content"], r["length"]) == "parquet"}
+    assert parquet and not parquet & set(unread)
+    for path in parquet:
+        table = pq.read_table(io.BytesIO(wanted[path]["content"]))
+        names = py_clean(table.column_names)
+        want = {(n, name): v for name, column in zip(names, table.columns) for n, v in enumerate(column.to_pylist(), start=1)}
+        assert {(n, name): v for n, name, v in cells[path]} == {k: None if v in (None, "") else str(v) for k, v in want.items()}
+
+
+def test_damaged_parquet_is_reported(spark):
+    # Deliberately broken bytes, made up for this test.
+    broken = spark.createDataFrame([("x/a", bytearray(b"PAR1 nothing PAR1"))], "path string, content binary")
+    assert [tuple(r) for r in landing.parquet_cells(broken).collect()] == [("x/a", None, None, None, "damaged Parquet file")]

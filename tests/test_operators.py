@@ -17,8 +17,7 @@ def test_keys_are_gap_free_and_independent_of_partitioning(spark):
         df = spark.createDataFrame([(c,) for c in codes], "code string").repartition(parts)
         got = {r["code"]: r["k"] for r in assign_keys(df, ["code"], "k", start=100, num_partitions=parts).collect()}
         assert got == want
-        small = {r["code"]: r["k"] for r in assign_keys(df, ["code"], "k", start=100, single_task_limit=1000).collect()}
-        assert small == want
+        assert {r["code"]: r["k"] for r in assign_keys(df, ["code"], "k", start=100).collect()} == want
 
 
 def test_keys_for_three_rows_in_eight_partitions_and_for_none(spark):
