@@ -14,6 +14,8 @@ from dropmart.llm.staging import stage
 #: Shares of the tokens that go into training.
 WEIGHTS = {"good": 0.98, "junk": 0.01, "toxic": 0.01}
 N_SHARDS = 16
+#: Near copies share this part of their shingles of so many words.
+NEAR_COPY_WORDS, NEAR_COPY_SIMILARITY = 5, 0.8
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -23,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return similarity.one_of_each_group(docs)
+    return similarity.one_of_each_group(docs, shingle=NEAR_COPY_WORDS, similarity=NEAR_COPY_SIMILARITY)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

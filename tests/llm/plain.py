@@ -8,16 +8,16 @@ SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 ALPHANUMERIC = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
-def similar(docs):
-    """(id, set size, smallest id that links of 90 % reach) of each document."""
+def similar(docs, shingle=3, percent=90):
+    """(id, set size, smallest id that links of ``percent`` reach) of each document."""
     words = [SPACED.findall((t or "").translate(LOWER)) for _, t in docs]
-    sets = [set(zip(w, w[1:], w[2:])) if len(w) > 2 else {tuple(w)} - {()} for w in words]
+    sets = [set(zip(*(w[i:] for i in range(shingle)))) if len(w) >= shingle else {tuple(w)} - {()} for w in words]
     group = list(range(len(docs)))
     listed = defaultdict(list)
     for i, s in enumerate(sets):
         common = Counter(j for x in s for j in listed[x])
         for j, n in common.items():
-            if 100 * n >= 90 * (len(s) + len(sets[j]) - n) and group[i] != group[j]:
+            if 100 * n >= percent * (len(s) + len(sets[j]) - n) and group[i] != group[j]:
                 group = [group[j] if g == group[i] else g for g in group]
         for x in s:
             listed[x].append(i)

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dropmart.llm import decontamination, language_model, licences, mixing, quality, sharding, similarity
 from tests.conftest import data_dir
 from tests.llm import plain
@@ -37,6 +38,26 @@ def test_similar_groups(spark, docs):
     assert got == plain.similar([tuple(r) for r in odd.select("doc_id", "text").collect()])
 
 
+def test_similar_groups_by_other_limits(spark):
+    odd = spark.read.parquet(f"{data_dir('odd')}/documents.parquet").select("doc_id", "text")
+    # Made-up texts: each has ten words more than the one before, so similarities cross the limit.
+    longer = [(-n, " ".join(f"v{i}" for i in range(n))) for n in range(20, 120, 10)]
+    docs = odd.union(spark.createDataFrame(longer, odd.schema))
+    rows = similarity.similar_groups(docs, shingle=5, similarity=0.8).collect()
+    least = {}
+    for r in rows:
+        if r["component"] is not None:
+            least[r["component"]] = min(r["doc_id"], least.get(r["component"], r["doc_id"]))
+    assert sorted((r["doc_id"], r["n"], least.get(r["component"], r["doc_id"])) for r in rows) == plain.similar([tuple(r) for r in docs.collect()], 5, 80)
+
+
+def test_pipeline_drops_a_copy_with_text_added(spark):
+    # Made-up texts: 30 words added to 200 leave a similarity of 0.87.
+    words = [f"u{i}" for i in range(230)]
+    docs = spark.createDataFrame([(1, " ".join(words[:200])), (2, " ".join(words))], "doc_id bigint, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()] == [1]
+
+
 def test_one_of_each_group_stays(docs):
     kept = similarity.one_of_each_group(docs)
     assert kept.columns == docs.columns
