@@ -1,10 +1,11 @@
 """Mix documents to target domain weights when each document belongs to several domains a little.
 
 A logistic regression, fitted to a bounded sample of labelled documents, gives every document a
-probability for each domain. Projected gradient descent then
-finds a rate for each document, nonnegative and as near to 1 as the targets allow, so that the
-expected tokens of each domain match its share. A step sends only the domains' totals to the
-driver; the tasks rebuild the rates from the totals of the steps before, so no rates are stored
+probability for each domain. Projected gradient steps then
+find a rate for each document, nonnegative and as near to 1 as the targets allow, so that the
+expected tokens of each domain match its share. The gradient is scaled by the domains' matrix of
+tokens, so that small domains move as fast as large ones. A step sends only the domains' totals to
+the driver; the tasks rebuild the rates from one pull for each domain, so no rates are stored
 between steps.
 """
 
@@ -27,7 +28,7 @@ SLOT_BITS = 16
 #: Passes over the sample that fit the classifier.
 PASSES = 200
 MAX_STEPS = 60
-#: Stop when no domain's tokens are off by more than this share of all tokens.
+#: Stop when no domain's tokens are off by more than this share of its own target.
 TOLERANCE = 1e-3
 
 
@@ -150,42 +151,47 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     return rows.mapInArrow(predict, f"doc_key bigint, id {docs.schema[key].dataType.simpleString()}, tokens bigint, posterior array<double>").withColumnRenamed("id", key)
 
 
-def _rates(p: np.ndarray, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Rates after the given gradient steps, and the point where the next gradient is taken."""
-    rate = ahead = np.ones(len(p))
-    for t, step in enumerate(steps):
-        new = np.maximum(0.0, ahead + p @ step)
-        ahead = new + t / (t + 3) * (new - rate)
-        rate = new
-    return rate, ahead
+def _rates(p: np.ndarray, pulls: np.ndarray) -> np.ndarray:
+    """Rates of documents when each domain raises or lowers them by its pull."""
+    return np.maximum(0.0, 1 + p @ pulls)
 
 
 def _matrix(batch: pa.RecordBatch, k: int) -> np.ndarray:
     return batch.column("posterior").flatten().to_numpy().reshape(-1, k)
 
 
-def fit_rates(posteriors: DataFrame, targets: np.ndarray) -> list[np.ndarray]:
-    """Gradient steps after which the domains' expected tokens match ``targets``."""
+def fit_rates(posteriors: DataFrame, targets: np.ndarray) -> np.ndarray:
+    """Pulls by which the domains' expected tokens match ``targets``; an error if none are found."""
     k = len(targets)
 
-    def sums(batches: Iterator[pa.RecordBatch], steps: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * k + k * k)
-        for batch in batches:
-            p, n = _matrix(batch, k), batch.column("tokens").to_numpy()
-            rate, ahead = _rates(p, steps)
-            total += np.concatenate([(rate * n) @ p, (ahead * n) @ p, ((p * n[:, None]).T @ p).reshape(-1)])
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["i", "x"])
-
-    steps: list[np.ndarray] = []
-    while True:
-        found = np.zeros(2 * k + k * k)
-        now = list(steps)
-        for row in posteriors.select("tokens", "posterior").mapInArrow(lambda b: sums(b, now), "i bigint, x double").groupBy("i").agg(F.sum("x").alias("x")).collect():
+    def totals(pulls: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Domains' tokens, how they change with the pulls, and the value that the best pulls maximise."""
+
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(k + k * k + 1)
+            for batch in batches:
+                p, n = _matrix(batch, k), batch.column("tokens").to_numpy()
+                rate, pulled = _rates(p, pulls), 1 + p @ pulls
+                moves = p[rate == pulled]
+                total += np.concatenate([(rate * n) @ p, ((moves * n[rate == pulled, None]).T @ moves).reshape(-1), [n @ (rate * pulled - rate ** 2 / 2)]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["i", "x"])
+
+        found = np.zeros(k + k * k + 1)
+        for row in posteriors.select("tokens", "posterior").mapInArrow(sums, "i bigint, x double").groupBy("i").agg(F.sum("x").alias("x")).collect():
             found[row["i"]] = row["x"]
-        if len(steps) >= MAX_STEPS or np.abs(found[:k] - targets).max() <= TOLERANCE * max(1.0, targets.sum()):
-            return steps
-        curvature = max(1e-9, np.linalg.eigvalsh(found[2 * k:].reshape(k, k)).max())
-        steps.append((targets - found[k:2 * k]) / curvature)
+        return found[:k], found[k:-1].reshape(k, k), pulls @ targets - found[-1]
+
+    pulls, step, best = np.zeros(k), np.zeros(k), -np.inf
+    for _ in range(MAX_STEPS):
+        tokens, matrix, value = totals(pulls + step)
+        if value < best - 1e-12 * abs(best):  # too far
+            step = step / 2
+            continue
+        pulls, best = pulls + step, value
+        if (np.abs(tokens - targets) <= TOLERANCE * targets).all():
+            return pulls
+        step = np.linalg.solve(matrix + max(1e-9, 1e-9 * np.trace(matrix)) * np.eye(k), targets - tokens)
+    raise ValueError(f"no rates give the domains {targets.round().tolist()} tokens; the nearest found give {tokens.round().tolist()}")
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], total: float | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -195,7 +201,8 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
     is the wanted number of tokens; without it, the most wanted domain is used 1.02 times, so that
     its documents all stay. ``copies`` is the rate rounded up or down at random, by a hash of the
     document. Null and empty texts have no tokens and a posterior of their own kind. With no labels all
-    domains are equally likely. Repeated rows have equal rates.
+    domains are equally likely. Repeated rows have equal rates. Targets that no rates meet, as those of
+    a domain without documents, are an error.
     """
     domains = list(weights)
     share = np.array([weights[d] for d in domains]) / sum(weights.values())
@@ -203,12 +210,12 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
     if total is None:
         top = int(share.argmax())
         total = 1.02 * (posteriors.agg(F.sum(F.col("tokens") * F.col("posterior")[top])).first()[0] or 0.0) / share[top]
-    steps = fit_rates(posteriors, share * total)
+    pulls = fit_rates(posteriors, share * total)
     k = len(domains)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_rates(_matrix(batch, k), steps)[0])], [*batch.schema.names, "rate"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_rates(_matrix(batch, k), pulls))], [*batch.schema.names, "rate"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in posteriors.schema)
     chance = F.shiftrightunsigned(F.xxhash64("doc_key", F.lit(7)), 11) / F.lit(float(1 << 53))

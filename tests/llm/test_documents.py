@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,18 @@ def test_mixing_meets_its_targets(spark):
     assert [round(x, 2) for x in sums[1:]] == [0.9, 0.08, 0.02]
 
 
+def test_small_domains_reach_their_targets(spark):
+    # Made-up posteriors: the second domain has 0.1 % of the tokens and the first nearly all others.
+    rows = [(989, [1.0, 0.0, 0.0])] * 100 + [(100, [0.0, 1.0, 0.0])] + [(1000, [0.0, 0.0, 1.0])]
+    posteriors = spark.createDataFrame(rows, "tokens bigint, posterior array<double>")
+    targets = np.array([0.96, 0.02, 0.02]) * 100_000
+    pulls = mixing.fit_rates(posteriors, targets)
+    used = sum(n * mixing._rates(np.array([p]), pulls)[0] * np.array(p) for n, p in rows)
+    assert used == pytest.approx(targets, rel=0.01)
+    with pytest.raises(ValueError, match="no rates"):
+        mixing.fit_rates(posteriors.filter("posterior[1] = 0"), targets)
+
+
 def test_scores_leave_the_document_out(spark):
     docs = spark.createDataFrame([(1, "a b a b"), (2, "a b"), (3, None), (4, "")], "doc_id bigint, text string")
     got = {r["doc_id"]: r["log_score"] for r in language_model.score_documents(docs, part_grams=2).collect()}
