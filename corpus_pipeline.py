@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dropmart.llm import decontamination, mixing, quality, sharding, similarity
 from dropmart.llm.staging import stage
 
-#: Shares of the tokens that go into training.
-WEIGHTS = {"good": 0.98, "junk": 0.01, "toxic": 0.01}
+#: Shares of the tokens that go into training. No toxic document does, and junk is never repeated to reach its share.
+WEIGHTS = {"good": 0.99, "junk": 0.01, "toxic": 0.0}
+AT_MOST = ("junk",)
 N_SHARDS = 16
 #: Near copies share this part of their shingles of so many words.
 NEAR_COPY_WORDS, NEAR_COPY_SIMILARITY = 5, 0.8
@@ -34,8 +35,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents repeated or left out so that domains have their target weights."""
-    return mixing.mix(docs, mixing.labelled_domains(spark.read.parquet(f"{tables_dir}/labels.parquet")), WEIGHTS)
+    """Documents repeated or left out so that domains have their target weights; toxic ones all go."""
+    return mixing.mix(docs, mixing.labelled_domains(spark.read.parquet(f"{tables_dir}/labels.parquet")), WEIGHTS, at_most=AT_MOST)
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

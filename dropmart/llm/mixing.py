@@ -11,7 +11,7 @@ between steps.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -151,18 +151,23 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     return rows.mapInArrow(predict, f"doc_key bigint, id {docs.schema[key].dataType.simpleString()}, tokens bigint, posterior array<double>").withColumnRenamed("id", key)
 
 
-def _rates(p: np.ndarray, pulls: np.ndarray) -> np.ndarray:
-    """Rates of documents when each domain raises or lowers them by its pull."""
-    return np.maximum(0.0, 1 + p @ pulls)
+def _rates(p: np.ndarray, pulls: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Rates of documents when each domain raises or lowers them by its pull; ``most`` is the highest for its own documents."""
+    return np.clip(1 + p @ pulls, 0.0, most[p.argmax(axis=1)])
 
 
 def _matrix(batch: pa.RecordBatch, k: int) -> np.ndarray:
     return batch.column("posterior").flatten().to_numpy().reshape(-1, k)
 
 
-def fit_rates(posteriors: DataFrame, targets: np.ndarray) -> np.ndarray:
-    """Pulls by which the domains' expected tokens match ``targets``; an error if none are found."""
+def fit_rates(posteriors: DataFrame, targets: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Pulls by which the domains' expected tokens match ``targets``; an error if none are found.
+
+    ``most`` is the highest rate of each domain's documents. Where it is finite, the target is a limit
+    and the domain is never pulled up; where it is 0, the domain's documents go and it has no pull.
+    """
     k = len(targets)
+    limited, left_out = np.isfinite(most), most == 0
 
     def totals(pulls: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """Domains' tokens, how they change with the pulls, and the value that the best pulls maximise."""
@@ -171,7 +176,7 @@ def fit_rates(posteriors: DataFrame, targets: np.ndarray) -> np.ndarray:
             total = np.zeros(k + k * k + 1)
             for batch in batches:
                 p, n = _matrix(batch, k), batch.column("tokens").to_numpy()
-                rate, pulled = _rates(p, pulls), 1 + p @ pulls
+                rate, pulled = _rates(p, pulls, most), 1 + p @ pulls
                 moves = p[rate == pulled]
                 total += np.concatenate([(rate * n) @ p, ((moves * n[rate == pulled, None]).T @ moves).reshape(-1), [n @ (rate * pulled - rate ** 2 / 2)]])
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["i", "x"])
@@ -188,18 +193,26 @@ def fit_rates(posteriors: DataFrame, targets: np.ndarray) -> np.ndarray:
             step = step / 2
             continue
         pulls, best = pulls + step, value
-        if (np.abs(tokens - targets) <= TOLERANCE * targets).all():
+        free = ~(left_out | limited & (pulls >= 0) & (tokens <= targets))
+        if (np.abs(tokens - targets) <= TOLERANCE * targets)[free].all():
             return pulls
-        step = np.linalg.solve(matrix + max(1e-9, 1e-9 * np.trace(matrix)) * np.eye(k), targets - tokens)
+        matrix = matrix + max(1e-9, 1e-9 * np.trace(matrix)) * np.eye(k)
+        while True:  # at most once for each limited domain
+            step = np.where(free, 0.0, -pulls)
+            step[free] = np.linalg.solve(matrix[np.ix_(free, free)], (targets - tokens - matrix @ step)[free])
+            if not (raised := free & limited & (pulls + step > 0)).any():
+                break
+            free = free & ~raised
     raise ValueError(f"no rates give the domains {targets.round().tolist()} tokens; the nearest found give {tokens.round().tolist()}")
 
 
-def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], total: float | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
+def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], total: float | None = None, key: str = "doc_id", text: str = "text", at_most: Collection[str] = ()) -> DataFrame:
     """doc_key, key, tokens, posterior, ``rate`` and ``copies`` of every document row.
 
     ``labelled`` has the key and ``domain``, ``weights`` the wanted share of each domain. ``total``
     is the wanted number of tokens; without it, the most wanted domain is used 1.02 times, so that
-    its documents all stay. ``copies`` is the rate rounded up or down at random, by a hash of the
+    its documents all stay. Documents whose likeliest domain has a weight of 0 are left out. The weights
+    of the domains ``at_most`` are limits: their documents are never repeated. ``copies`` is the rate rounded up or down at random, by a hash of the
     document. Null and empty texts have no tokens and a posterior of their own kind. With no labels all
     domains are equally likely. Repeated rows have equal rates. Targets that no rates meet, as those of
     a domain without documents, are an error.
@@ -210,21 +223,22 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
     if total is None:
         top = int(share.argmax())
         total = 1.02 * (posteriors.agg(F.sum(F.col("tokens") * F.col("posterior")[top])).first()[0] or 0.0) / share[top]
-    pulls = fit_rates(posteriors, share * total)
+    most = np.array([0.0 if not weights[d] else 1.0 if d in at_most else np.inf for d in domains])
+    pulls = fit_rates(posteriors, share * total, most)
     k = len(domains)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_rates(_matrix(batch, k), pulls))], [*batch.schema.names, "rate"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_rates(_matrix(batch, k), pulls, most))], [*batch.schema.names, "rate"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in posteriors.schema)
     chance = F.shiftrightunsigned(F.xxhash64("doc_key", F.lit(7)), 11) / F.lit(float(1 << 53))
     return posteriors.mapInArrow(rate, schema + ", rate double").withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
-def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], total: float | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], total: float | None = None, key: str = "doc_id", text: str = "text", at_most: Collection[str] = ()) -> DataFrame:
     """The documents, each as often as ``mixing_rates`` says."""
-    rates = mixing_rates(docs, labelled, weights, total, key, text)
+    rates = mixing_rates(docs, labelled, weights, total, key, text, at_most)
     changed = stage(rates.filter("copies != 1").select(F.col("doc_key").alias("_key"), F.col("copies").alias("_copies")).distinct(), "copies")
     rows = docs.join(changed, F.xxhash64(key, text) == F.col("_key"), "left").withColumn("_copies", F.coalesce("_copies", F.lit(1))).filter("_copies > 0")
     return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[F.col(f"`{c}`") for c in docs.columns])

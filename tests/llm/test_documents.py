@@ -1,5 +1,6 @@
 """Document operators against plain versions, on odd rows and on tables without rows."""
 
+import tempfile
 from collections import Counter
 
 import numpy as np
@@ -107,12 +108,25 @@ def test_small_domains_reach_their_targets(spark):
     # Made-up posteriors: the second domain has 0.1 % of the tokens and the first nearly all others.
     rows = [(989, [1.0, 0.0, 0.0])] * 100 + [(100, [0.0, 1.0, 0.0])] + [(1000, [0.0, 0.0, 1.0])]
     posteriors = spark.createDataFrame(rows, "tokens bigint, posterior array<double>")
-    targets = np.array([0.96, 0.02, 0.02]) * 100_000
-    pulls = mixing.fit_rates(posteriors, targets)
-    used = sum(n * mixing._rates(np.array([p]), pulls)[0] * np.array(p) for n, p in rows)
+    targets, most = np.array([0.96, 0.02, 0.02]) * 100_000, np.full(3, np.inf)
+    pulls = mixing.fit_rates(posteriors, targets, most)
+    used = sum(n * mixing._rates(np.array([p]), pulls, most)[0] * np.array(p) for n, p in rows)
     assert used == pytest.approx(targets, rel=0.01)
     with pytest.raises(ValueError, match="no rates"):
-        mixing.fit_rates(posteriors.filter("posterior[1] = 0"), targets)
+        mixing.fit_rates(posteriors.filter("posterior[1] = 0"), targets, most)
+
+
+def test_pipeline_repeats_no_junk_and_drops_toxic_text(spark):
+    # Made-up texts: three kinds with words of their own; junk has far less than its share.
+    kinds = ["good"] * 600 + ["junk"] * 30 + ["toxic"] * 60
+    rows = [(i, " ".join(f"{kind}{(i * j) % 7}" for j in range(200 if kind == "good" else 10))) for i, kind in enumerate(kinds)]
+    folder = tempfile.mkdtemp(prefix="dropmart-labels-")
+    labels = [(i, int(kind == "good"), int(kind == "toxic")) for i, kind in enumerate(kinds)]
+    spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    kept = corpus_pipeline.mix_domains(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), folder)
+    copies = Counter(r["doc_id"] for r in kept.select("doc_id").collect())
+    assert all(copies[i] >= 1 for i in range(600))
+    assert [copies[i] for i in range(600, 690)] == [1] * 30 + [0] * 60
 
 
 def test_scores_leave_the_document_out(spark):
