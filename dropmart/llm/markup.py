@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import accumulate
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
                     re.S | re.I)
@@ -13,11 +14,13 @@ _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
                    "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Elements that never hold the main text.
-ASIDE = frozenset("aside button dialog footer form head iframe menu nav select".split())
-#: Words in class, id or role that mark what surrounds the main text.
+ASIDE = frozenset("aside button dialog footer head iframe menu nav select".split())
+#: Words in class, id or role that mark what surrounds the main text, or a wrapper of both.
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
                         "consent disqus footer login masthead menu modal nav navbar navigation newsletter notice overlay pagination popup promo promoted related "
                         "search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
+#: An article or main element with a smaller part of the page's words is a teaser.
+LEAST_ARTICLE = 0.1
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 #: A tag (name, names in its class, id and role) or a text. ``kind`` is "open", "close" or "text".
@@ -39,14 +42,25 @@ def tokens(page: str) -> list[Token]:
     return found
 
 
-def is_aside(name: str, names: str) -> bool:
-    return name in ASIDE or bool(names) and name not in ("body", "html") and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+def _named_aside(name: str, names: str) -> bool:
+    return name == "form" or bool(names) and name not in ("body", "html") and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+
+
+def _text_region(page: list[Token], ends: dict[int, int], words: list[int]) -> tuple[int, int]:
+    """Tokens of the largest article, else of the largest main element, else of the page."""
+    for name in ("article", "main"):
+        spans = [(i, ends.get(i, len(page))) for i, t in enumerate(page) if t[:2] == ("open", name)]
+        a, b = max(spans, key=lambda span: words[span[1]] - words[span[0]], default=(0, 0))
+        if words[b] - words[a] > LEAST_ARTICLE * words[-1]:
+            return a, b
+    return 0, len(page)
 
 
 def without_asides(page: list[Token]) -> list[Token]:
     """Drop whole elements beside the main text; one that is never closed only loses its tag.
 
-    A header goes unless it is that of an article.
+    Names and forms also stand on wrappers of the whole text ("has-sidebar"), so an element that has
+    them stays if it holds most words of the article. A header goes unless it is that of an article.
     """
     ends: dict[int, int] = {}
     opened: dict[str, list[int]] = {}
@@ -55,12 +69,21 @@ def without_asides(page: list[Token]) -> list[Token]:
             opened.setdefault(name, []).append(i)
         elif kind == "close" and opened.get(name):
             ends[opened[name].pop()] = i
+    words = [0, *accumulate(len(value.split()) if kind == "text" else 0 for kind, value, _ in page)]
+    first, last = _text_region(page, ends, words)
+
+    def holds_text(i: int) -> bool:
+        a, b = max(i, first), min(ends.get(i, i), last)
+        return a < b and 2 * (words[b] - words[a]) > words[last] - words[first]
+
     kept, i, articles = [], 0, 0
     while i < len(page):
         kind, name, names = page[i]
         if name in ("article", "main") and kind != "text":
             articles += 1 if kind == "open" else -1
-        if kind == "open" and (is_aside(name, names) or name == "header" and articles <= 0):
+        if kind == "open" and (name in ASIDE or (_named_aside(name, names) or name == "header" and articles <= 0) and not holds_text(i)):
+            if name in ("article", "main") and i in ends:
+                articles -= 1
             i = ends.get(i, i) + 1
             continue
         kept.append(page[i])

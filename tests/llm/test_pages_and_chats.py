@@ -18,6 +18,16 @@ def test_short_blocks_at_the_ends_stay():
     assert extraction.main_text(page.format("x " * 50 + "x"), weights) == "One\nTwo\n" + "x " * 50 + "x\nThree"
 
 
+def test_wrappers_named_like_asides_keep_the_article():
+    weights = extraction.learn_weights([PAGE])
+    text = "word " * 30 + "end"
+    side = "<div class=sidebar>Most read</div>"
+    for page in (f"<div class='content has-sidebar'><article><p>{text}</p></article>{side}</div>", f"<main><div class='content has-sidebar'><p>{text}</p>{side}</div></main>",
+                 f"<article class='post comments-open'><p>{text}</p>{side}</article>", f"<form id=aspnetForm><div><p>{text}</p></div>{side}</form>",
+                 f"<article><p>{text}</p></article><div id=comments>{'<article class=comment>So nice to read</article>' * 20}</div>"):
+        assert extraction.main_text(f"<body><nav>Home</nav>{page}</body>", weights) == text
+
+
 def test_archive_records(spark):
     response = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=iso-8859-1\r\n\r\n<p>caf\xe9</p><script>x</script>"
     image = b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n\x89PNG"
