@@ -23,6 +23,7 @@ from dropmart.llm.markup import text_blocks, tokens
 SCHEMA = ("warc_type string, warc_record_id string, warc_refers_to string, warc_concurrent_to string, warc_target_uri string, warc_date string, "
           "content_type string, content_length bigint, warc_block_digest string, source_payload_digest string, block string")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 def digest(data: bytes) -> str:
@@ -38,16 +39,58 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return lines[0], headers, payload
 
 
+def _join_chunks(payload: bytes) -> bytes:
+    """Data of a chunked body. A cut one gives what it has; one that was stored joined stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK_SIZE.match(payload, at):
+        n = int(size[1], 16)
+        if not n:
+            break
+        parts.append(payload[size.end():size.end() + n])
+        at = size.end() + n + 2
+    return b"".join(parts) if at or size else payload
+
+
+def _inflate(data: bytes) -> bytes:
+    """Unpack gzip, all of its members, or deflate with or without its header."""
+    parts = []
+    while data:
+        unpack = zlib.decompressobj(47)
+        try:
+            parts.append(unpack.decompress(data) + unpack.flush())
+        except zlib.error:
+            if parts:  # padding after the last member
+                break
+            unpack = zlib.decompressobj(-15)
+            parts.append(unpack.decompress(data) + unpack.flush())
+        data = unpack.unused_data
+    return b"".join(parts)
+
+
+def decoded_payload(headers: dict[str, str], payload: bytes) -> bytes | None:
+    """The payload without its content and transfer encodings; None if one of them can't be undone."""
+    encodings = f"{headers.get('content-encoding', '')},{headers.get('transfer-encoding', '')}".lower().split(",")
+    for encoding in reversed([e.strip() for e in encodings]):
+        if encoding == "chunked":
+            payload = _join_chunks(payload)
+        elif encoding in ("gzip", "x-gzip", "deflate"):
+            try:
+                payload = _inflate(payload)
+            except zlib.error:
+                return None
+        elif encoding not in ("", "identity"):
+            return None
+    return payload
+
+
 def plain_text(headers: dict[str, str], payload: bytes) -> str | None:
     """Text of the payload, a line for each block; None if it isn't text or can't be unpacked."""
     kind = headers.get("content-type", "text/html").lower()
     if not (kind.startswith("text/") or "html" in kind):
         return None
-    if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-        try:
-            payload = zlib.decompress(payload, 47)
-        except zlib.error:
-            return None
+    payload = decoded_payload(headers, payload)
+    if payload is None:
+        return None
     named = _CHARSET.search(kind) or _CHARSET.search(payload[:1024].decode("latin-1"))
     try:
         text = payload.decode(named[1] if named else "utf-8", errors="replace")

@@ -1,5 +1,8 @@
 """Pages, archives and conversations, on made-up rows."""
 
+import gzip
+import zlib
+
 from dropmart.llm import conversations, extraction, warc
 
 PAGE = ("<html><head><title>t</title></head><body><nav><a>Home</a></nav><div class='ad'>Buy now and save</div><article><h1>Head &amp; line</h1><p>First  <b>bold</b>\n text.<p>Last."
@@ -41,6 +44,19 @@ def test_archive_records(spark):
     assert warc.digest(response) in about["block"]
 
 
+def test_encoded_responses():
+    page = b"<p>one</p><p>two</p>"
+    chunked = lambda data: b"".join(b"%x;x=1\r\n%b\r\n" % (len(c), c) for c in (data[:7], data[7:], b""))
+    packed = gzip.compress(page[:10]) + gzip.compress(page[10:])
+    text = lambda payload, **headers: warc.plain_text({name.replace("_", "-"): value for name, value in headers.items()}, payload)
+    assert text(chunked(page), transfer_encoding="chunked") == "one\ntwo"
+    assert text(chunked(packed), transfer_encoding="chunked", content_encoding="gzip") == "one\ntwo"
+    assert text(packed, transfer_encoding="chunked", content_encoding="gzip") == "one\ntwo"  # stored joined
+    assert text(zlib.compress(page)[2:-4], content_encoding="deflate") == "one\ntwo"
+    assert text(page, content_encoding="br") is None
+    assert text(page, content_encoding="gzip") is None
+
+
 def test_longest_conversations_stay(spark):
     # Made-up turns: 2 continues 1, 3 repeats 2, 4 differs in a role, 5 has nulls, 6 is long.
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "yes"), (2, 1, "assistant", "yes"), (3, 0, "user", "hi"), (3, 1, "assistant", "yes"),
