@@ -9,6 +9,9 @@ with a notice of its family. All of it runs as DataFrame and Spark ML operations
 
 from __future__ import annotations
 
+import re
+from math import ceil
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -43,6 +46,8 @@ SAMPLE_PARAGRAPHS = 8000
 FALSE_SHARE = 0.001
 #: Least share of a notice's words that a paragraph must have to confirm its family.
 CONFIRMED = 0.6
+#: A line is joined with those after it up to so many characters: a long notice that starts within a line.
+RUN_CHARACTERS = 300
 
 
 def _words(paragraph: Column) -> Column:
@@ -61,9 +66,35 @@ def _with_features(paragraphs: DataFrame) -> DataFrame:
     return HashingTF(inputCol="grams", outputCol="features", numFeatures=SLOTS, binary=True).transform(split)
 
 
+def _needed_words() -> str:
+    """Pattern of words of which every paragraph that confirms a notice has at least one."""
+    needed = set()
+    for notice in sum(NOTICES.values(), []):
+        words = sorted({w for w in re.split(r"[^\w.]+|\.(?=\s|$)", notice.lower()) if w}, key=lambda w: (-len(w), w))
+        needed.update(words[:len(words) - ceil(CONFIRMED * len(words)) + 1])
+    return "|".join(re.escape(w) for w in sorted(needed))
+
+
 def paragraphs_of(docs: DataFrame, text: str) -> DataFrame:
-    """A row for each line with a word."""
-    return docs.withColumn("paragraph", F.explode(F.split(F.col(text), "\n"))).filter(F.length(F.btrim("paragraph", F.lit(" \t\r"))) > 0)
+    """A row for each line with a word, and one for each run of short lines from a line on.
+
+    A notice may be wrapped over several lines. Runs end at lines without words.
+    """
+    lines = F.split(F.col(text), "\n")
+    has_words = lambda line: line.rlike(r"[\p{L}\p{N}]")
+
+    def with_run(all_lines: Column) -> Column:
+        def add(run: Column, line: Column) -> Column:
+            longer = ~run["ended"] & (F.length(run["text"]) < RUN_CHARACTERS) & has_words(line)
+            return F.struct(F.when(longer, F.concat_ws(" ", run["text"], line)).otherwise(run["text"]).alias("text"), (~longer).alias("ended"))
+
+        def run_from(line: Column, i: Column) -> Column:
+            run = F.aggregate(F.slice(all_lines, i + 2, F.lit(30)), F.struct(line.alias("text"), F.lit(False).alias("ended")), add)["text"]
+            return F.when(has_words(line), F.array_distinct(F.array(line, F.when(F.length(line) < RUN_CHARACTERS, run).otherwise(line))))
+
+        return F.flatten(F.filter(F.transform(all_lines, run_from), lambda found: found.isNotNull()))
+
+    return docs.withColumn("paragraph", F.explode(F.transform(F.array(lines), with_run)[0]))  # the lines are split once
 
 
 def _notices(spark: SparkSession) -> DataFrame:
@@ -77,7 +108,7 @@ def train(docs: DataFrame, text: str = "text") -> tuple[LogisticRegressionModel,
     known = around.select(F.col("family").cast("double").alias("label"), F.concat("before", "notice", "after").alias("paragraph"))
     legal = r"(?i)licen[cs]e|copyright|redistribut|public domain|permission is"
     ordinary = paragraphs_of(docs.select(text), text).select("paragraph").filter(~F.col("paragraph").rlike(legal))
-    ordinary = stage(ordinary.select(F.substring("paragraph", 1, 2000).alias("paragraph"), F.xxhash64("paragraph").alias("h")).orderBy("h").limit(SAMPLE_PARAGRAPHS), "ordinary-paragraphs")
+    ordinary = stage(ordinary.select("paragraph", F.xxhash64("paragraph").alias("h")).orderBy("h").limit(SAMPLE_PARAGRAPHS), "ordinary-paragraphs")
     trained_on = ordinary.filter("h % 2 = 0").select(F.lit(float(UNKNOWN)).alias("label"), "paragraph")
     examples = stage(_with_features(known.union(trained_on)).select("label", "features", F.when(F.col("label") < UNKNOWN, 20.0).otherwise(1.0).alias("weight")), "licence-examples").coalesce(2)  # a few thousand rows
     model = LogisticRegression(maxIter=25, regParam=1e-3, weightCol="weight", family="multinomial").fit(examples)
@@ -90,13 +121,15 @@ def train(docs: DataFrame, text: str = "text") -> tuple[LogisticRegressionModel,
 def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document row's key and ``licences``, the sorted families of its notices.
 
-    Null and empty texts have none. Repeated rows have equal results. Every line is a paragraph and is
-    read whole.
+    Null and empty texts have none. Repeated rows have equal results. Every line and every run of short
+    lines is a paragraph and is read whole; those too far from all notices to be confirmed aren't scored.
     """
     model, bar = train(docs, text)
     rows = docs.select(F.xxhash64(key, text).alias("doc_key"), F.col(key), F.col(text))
     probability = vector_to_array("probability")
-    scored = model.transform(_with_features(paragraphs_of(rows, text).select("doc_key", "paragraph"))).select("doc_key", "words", F.slice(probability, 1, UNKNOWN).alias("p"))
+    near = lambda column: F.lower(column).rlike(_needed_words())
+    paragraphs = paragraphs_of(rows.filter(near(text)), text).select("doc_key", "paragraph").filter(near("paragraph"))
+    scored = model.transform(_with_features(paragraphs)).select("doc_key", "words", F.slice(probability, 1, UNKNOWN).alias("p"))
     passed = scored.withColumn("best", F.array_max("p")).filter(F.col("best") >= bar).select("doc_key", "words", (F.array_position("p", F.col("best")) - 1).alias("family"))
     templates = _notices(docs.sparkSession).select("family", F.array_distinct(_words(F.col("notice"))).alias("template"))
     shared = F.size(F.array_intersect("words", "template")) / F.size("template")

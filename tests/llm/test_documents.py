@@ -146,6 +146,16 @@ def test_licences(spark):
         assert got[r["doc_id"]] == sorted(family for notice, family in named.items() if notice in (r["text"] or ""))
 
 
+def test_wrapped_licences(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
+    wrapped = ["Some code.\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\nMore.",
+               " * This program is free software: you can redistribute\n * it and/or modify it under the terms of the GNU\n * General Public License as published.\n *\n * More.",
+               "Redistribution and use in source and binary forms, with or without\n\nany other text that follows after a blank line"]
+    docs = docs.union(spark.createDataFrame([(-i, text) for i, text in enumerate(wrapped, 1)], docs.schema))
+    got = {r["doc_id"]: r["licences"] for r in licences.find_licences(docs).filter("doc_id < 0").collect()}
+    assert got == {-1: ["bsd"], -2: ["gpl"], -3: []}
+
+
 def test_tables_without_rows(spark, docs, labels):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id bigint, text string")
