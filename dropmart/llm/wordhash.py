@@ -42,7 +42,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _S33)
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """First row, end row, bytes and text offsets of consecutive slices; a null text is empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -55,22 +55,17 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     data = np.frombuffer(buffers[2], dtype=np.uint8) if n and buffers[2] is not None else np.zeros(0, np.uint8)
     first = 0
     while first < n:
-        end = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[first] + slice_bytes, side="right")) - 1
         end = min(n, max(end, first + 1))
         yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, ASCII letters lower-cased, and where each text's words begin.
-
-    Text i has the words ``begins[i]`` to ``begins[i + 1]``.
-    """
+def word_bounds(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every word, and where each text's words begin."""
     n = len(data)
-    low = np.zeros(n + 8, dtype=np.uint8)
-    np.take(_LOWER, data, out=low[:n])
     inside = np.zeros(n + 1, dtype=bool)
-    np.take(word_bytes, low[:n], out=inside[:n])
+    np.take(word_bytes, data, out=inside[:n])
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     cuts = offsets[(offsets > 0) & (offsets < n)]
@@ -81,9 +76,16 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) ->
     ends[0] = False
     ends[joined] = True
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
-    begins = np.searchsorted(starts, offsets)
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to its end."""
+    n = len(data)
+    padded = np.zeros(n + 8, dtype=np.uint8)
+    padded[:n] = data
     lengths = ends - starts
-    eight = np.ndarray((n + 1,), dtype="<u8", buffer=low, strides=(1,))
+    eight = np.ndarray((n + 1,), dtype="<u8", buffer=padded, strides=(1,))
     h = lengths.astype(np.uint64) * _STEP
     rest, at, left = None, starts, lengths
     while len(at):
@@ -98,9 +100,24 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) ->
         rest = more if rest is None else rest[more]
         at, left = at[more] + 8, left[more] - 8
     for i in np.flatnonzero(lengths > LONG_WORD):
-        digest = hashlib.blake2b(low[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
+        digest = hashlib.blake2b(padded[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
         h[i] = np.frombuffer(digest, dtype="<u8")[0]
-    return h, begins
+    return h
+
+
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with ASCII letters lower-cased."""
+    return np.take(_LOWER, data)
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, ASCII letters lower-cased, and where each text's words begin.
+
+    Text i has the words ``begins[i]`` to ``begins[i + 1]``.
+    """
+    low = lower_case(data)
+    starts, ends, begins = word_bounds(low, offsets, word_bytes)
+    return hash_ranges(low, starts, ends), begins
 
 
 def hash_grams(words: np.ndarray, k: int) -> np.ndarray:

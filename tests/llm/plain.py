@@ -48,3 +48,15 @@ def quality_counts(text):
     repeated = {j for i in range(len(w) - 2) if n[tuple(w[i:i + 3])] > 1 for j in range(i, i + 3)}
     lines = [line for line in text.split("\n") if SPACED.search(line)]
     return len(w), sum(map(len, w)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated)
+
+
+def without_repeats(docs, window=13):
+    """(key, words, removed words, kept text) of each document; keys differ."""
+    words = {key: SPACED.findall(text or "") for key, text in docs}
+    first = {}
+    for key in sorted(words):
+        for i in range(len(words[key]) - window + 1):
+            first.setdefault(tuple(words[key][i:i + window]), key)
+    for key, w in words.items():
+        gone = {j for i in range(len(w) - window + 1) if first[tuple(w[i:i + window])] < key for j in range(i, i + window)}
+        yield key, len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)
