@@ -131,6 +131,15 @@ def hash_grams(words: np.ndarray, k: int) -> np.ndarray:
     return h
 
 
+def growing_grams(words: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """``hash_grams`` of one word, two words and so on."""
+    grams = words
+    yield grams
+    for k in range(1, longest):
+        grams = mix(grams[:max(0, len(words) - k)] * _M1 + words[k:] + _STEP)
+        yield grams
+
+
 def binary_column(parts: list[np.ndarray]) -> pa.Array:
     """One binary value for each numpy array."""
     return pa.array([p.tobytes() for p in parts], type=pa.binary())

@@ -60,3 +60,20 @@ def without_repeats(docs, window=13):
     for key, w in words.items():
         gone = {j for i in range(len(w) - window + 1) if first[tuple(w[i:i + window])] < key for j in range(i, i + window)}
         yield key, len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)
+
+
+def collocations(docs, min_count, longest=5):
+    """(language, phrase, count, left and right count, words, score) of each phrase that is not always inside a longer one."""
+    found, words = defaultdict(Counter), Counter()
+    for lang, text in docs:
+        lang = "und" if lang is None else lang
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(LOWER)):
+            w = re.findall(r"[^\x20\x09]+", piece)
+            words[lang] += len(w)
+            found[lang].update(tuple(w[i:i + k]) for k in range(1, longest + 1) for i in range(len(w) - k + 1))
+    for lang, f in found.items():
+        frequent = [x for x in f if len(x) > 1 and f[x] >= min_count]
+        inside = {x[i:i + k] for x in frequent for k in range(2, len(x)) for i in range(len(x) - k + 1) if f[x[i:i + k]] == f[x]}
+        for x in set(frequent) - inside:
+            score, k = min((1000 * f[x] * words[lang] // (f[x[:k]] * f[x[k:]]), k) for k in range(1, len(x)))
+            yield lang, " ".join(x), f[x], f[x[:k]], f[x[k:]], words[lang], score
