@@ -77,3 +77,24 @@ def collocations(docs, min_count, longest=5):
         for x in set(frequent) - inside:
             score, k = min((1000 * f[x] * words[lang] // (f[x[:k]] * f[x[k:]]), k) for k in range(1, len(x)))
             yield lang, " ".join(x), f[x], f[x[:k]], f[x[k:]], words[lang], score
+
+
+def trie(convs):
+    """(conv_id, depth, parent's conv_id, members, children, leaves, saved characters, ids that end here) of each node.
+
+    ``convs`` maps an id to its list of (role, text).
+    """
+    members = defaultdict(list)
+    for conv, turns in sorted(convs.items()):
+        for d in range(len(turns) + 1):
+            members[tuple(turns[:d])].append(conv)
+    children, leaves, saved = Counter(), Counter(), Counter()
+    for node in members:
+        if node:
+            children[node[:-1]] += 1
+    for node, convs_here in members.items():
+        for d in range(len(node) + 1):
+            leaves[node[:d]] += not children[node]
+            saved[node[:d]] += (len(convs_here) - 1) * len(node[-1][1]) if node else 0
+    for node, ids in members.items():
+        yield ids[0], len(node), members[node[:-1]][0] if node else None, len(ids), children[node], leaves[node], saved[node], [c for c in ids if len(convs[c]) == len(node)]
