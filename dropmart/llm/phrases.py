@@ -4,7 +4,8 @@ Frequent phrases are mined as Toivonen proposed for frequent sets. A sample of t
 phrases, with a bar lowered so that few frequent ones are missed. One pass over all texts then counts
 them exactly, and with them their negative border: phrases that the sample didn't propose though it
 proposed both phrases that are one word shorter. Where a phrase of the border turns out frequent,
-longer ones may have been missed; another pass counts those that it opens up, until none is left.
+longer ones may have been missed. Each of those holds such a phrase, so a further pass that counts all
+phrases around them leaves none out.
 
 The proposed phrases travel to the tasks as a bit table of limited size. An entry that the table
 holds by chance makes a pass count more phrases and changes no result, so a table that is too small
@@ -45,10 +46,9 @@ class _Table:
         self.bits, self.data = bits, data
 
     @classmethod
-    def of(cls, phrases: DataFrame, bits: int | None = None) -> "_Table":
+    def of(cls, phrases: DataFrame) -> "_Table":
         """Table of the column ``phrase``; a map of 4 KB for every 32,768 bits reaches the driver, 32 MB at most."""
-        if bits is None:
-            bits = min(MOST_TABLE_BITS, max(15, (TABLE_BITS_EACH * phrases.count()).bit_length()))
+        bits = min(MOST_TABLE_BITS, max(15, (TABLE_BITS_EACH * phrases.count()).bit_length()))
         slot = F.shiftrightunsigned("phrase", 64 - bits)
         maps = phrases.groupBy(F.floor(slot / _BITMAP).alias("at")).agg(F.bitmap_construct_agg(slot % _BITMAP).alias("map")).collect()
         data = np.zeros((1 << bits) // _BITMAP * (_BITMAP // 8), dtype=np.uint8)
@@ -60,9 +60,6 @@ class _Table:
         slot = hashes >> np.uint64(64 - self.bits)
         return (self.data[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
-    def __or__(self, other: "_Table") -> "_Table":
-        return _Table(self.bits, self.data | other.data)
-
 
 class _Pieces:
     """Words of a slice, with their language and the number of words from each to the end of its piece."""
@@ -132,22 +129,32 @@ def _count_sample(longest: int):
     return scan
 
 
-def _count_all(table: _Table, counted: _Table | None, longest: int):
-    """Phrases that ``table`` admits and ``counted``, the table of the pass before, did not."""
+def _count_all(table: _Table, longest: int):
+    """Words of each language, and the phrases that the table admits."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, pieces in _pieces(batch):
+                yield _counted([_phrase_hash(np.zeros(len(pieces.words), np.uint64), pieces.lang, 0)])
+                yield _counted([hashes for _, _, hashes in _admitted(pieces, table, longest)])
+
+    return scan
+
+
+def _count_around(missed: _Table, table: _Table, longest: int):
+    """All phrases that hold a shorter one that was missed."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, pieces in _pieces(batch):
-                if counted is None:
-                    yield _counted([_phrase_hash(np.zeros(len(pieces.words), np.uint64), pieces.lang, 0)])
-                    yield _counted([hashes for _, _, hashes in _admitted(pieces, table, longest)])
-                else:
-                    fresh = []
-                    for (_, at, hashes), (_, before, _) in zip(_admitted(pieces, table, longest), _admitted(pieces, counted, longest)):
-                        new = np.ones(len(pieces.words), dtype=bool)
-                        new[before] = False
-                        fresh.append(hashes[new[at]])
-                    yield _counted(fresh)
+                around = np.zeros((longest + 1, len(pieces.words)), dtype=bool)
+                for k, at, hashes in _admitted(pieces, table, longest - 1):
+                    hits = at[missed.has(hashes)]
+                    for longer in range(k + 1, longest + 1):
+                        for before in range(longer - k + 1):
+                            around[longer, hits[hits >= before] - before] = True
+                starts = [np.flatnonzero(around[k] & (pieces.left >= k)) for k in range(1, longest + 1)]
+                yield _counted([_phrase_hash(grams[at], pieces.lang[at], k) for k, (grams, at) in enumerate(zip(growing_grams(pieces.words, longest), starts), 1)])
 
     return scan
 
@@ -208,16 +215,14 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int) -> DataFrame
     shape = "phrase bigint, n bigint"
     total = lambda scanned, least: scanned.groupBy("phrase").agg(F.sum("n").alias("count")).filter(F.col("count") >= least)
     proposed = total(docs.mapInArrow(_count_sample(longest), shape), max(1, int(min_count * SAMPLE * LOWERED)))
-    table, counted = _Table.of(stage(proposed.select("phrase"), "proposed-phrases")), None
-    found = None
-    while True:
-        # A language without enough words for a phrase plays no part, so its words need no count.
-        fresh = stage(total(docs.mapInArrow(_count_all(table, counted, longest), shape), min_count), "frequent-phrases")
-        found = fresh if found is None else found.union(fresh)
-        missed = stage(fresh.select("phrase").filter(f"phrase & 7 BETWEEN 1 AND {longest - 1}").mapInArrow(_not_in(table), "phrase bigint"), "missed-phrases")
-        if missed.isEmpty():
-            return found
-        table, counted = table | _Table.of(missed, table.bits), table
+    table = _Table.of(stage(proposed.select("phrase"), "proposed-phrases"))
+    # A language without enough words for a phrase plays no part, so its words need no count.
+    found = stage(total(docs.mapInArrow(_count_all(table, longest), shape), min_count), "frequent-phrases")
+    missed = stage(found.select("phrase").filter(f"phrase & 7 BETWEEN 1 AND {longest - 1}").mapInArrow(_not_in(table), "phrase bigint"), "missed-phrases")
+    if missed.isEmpty():
+        return found
+    around = total(docs.mapInArrow(_count_around(_Table.of(missed), table, longest), shape), min_count)
+    return stage(found.union(around).dropDuplicates(["phrase"]), "frequent-phrases")  # both count all of a phrase
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = 100, longest: int = 5) -> DataFrame:
