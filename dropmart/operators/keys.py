@@ -90,6 +90,16 @@ def key_stats(dim: DataFrame, id_col: str, max_name: str = "max_id") -> DataFram
     )
 
 
-def new_keys(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct key tuples of ``source`` that ``target`` does not hold."""
-    return source.select(*keys).distinct().join(target.select(*keys), keys, "left_anti")
+def missing_keys(dim: DataFrame, id_col: str, span: int = 1 << 16) -> DataFrame:
+    """Every key from 1 to the greatest one issued that no member has.
+
+    Keys are split into spans of equal length, each with a mark before and after it, so that gaps
+    show between neighbours inside a span and no task holds all keys.
+    """
+    top = dim.agg(F.max(id_col)).first()[0] or 0
+    used = dim.filter(f"{id_col} > 0").select(F.expr(f"{id_col} DIV {span}").alias("span"), F.col(id_col).cast("bigint").alias("at"))
+    marks = dim.sparkSession.range(top // span + 1 if top > 0 else 0).select(
+        F.col("id").alias("span"), F.explode(F.array(F.greatest(F.lit(0), F.col("id") * span - 1), F.least(F.lit(top + 1), (F.col("id") + 1) * span))).alias("at"))
+    following = F.lead("at").over(Window.partitionBy("span").orderBy("at"))
+    gaps = used.union(marks).withColumn("next", following).filter("next > at + 1")
+    return gaps.select(F.explode(F.expr("sequence(at + 1, next - 1)")).alias(id_col))

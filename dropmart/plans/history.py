@@ -1,61 +1,82 @@
-"""Whole-history loads: replaying drops in date order, resumably.
+"""Whole-history loads: every drop of a feed, resumably.
 
-Two forms of the same result:
+A fact over the whole history is kept in two steps. Each drop's totals are stored on their own, with
+a mark of the files that they came from. The fact is made of them: every combination of keys takes its
+total from the latest drop that holds it, which is what upserting drop after drop gives. So a drop can
+arrive late, grow by a file, be reloaded or be taken back, and only its own totals are summed anew.
+The fact's properties say which drops it holds, so a stopped load goes on with those that are missing.
 
-* **Set-based states** (``brand_dimension_state``, ``trade_channel_dimension_state``,
-  ``sales.history_state``) compute the final state of replaying every drop in one pass of
-  aggregations. Reports use these.
-* **Replays** (``replay_fact``, ``replay_dimension``) load drop after drop, each as an upsert
-  or merge, store the state after every drop together with the last loaded drop date, and
-  continue from the first unloaded drop when restarted. This is how an operator runs the
-  load, and how a stopped load resumes with the same result.
-
-Each replay step reads the state the previous step stored, so lineage never grows with the
-number of drops.
+Dimensions merge all missing drops at once: a member keeps its key, takes the attributes of the latest
+drop that holds it, and new members are numbered in the order of their first drop.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropmart.functions import blank_to_null, drop_date, strip_spaces
-from dropmart.operators.dimension import merge_dimension, with_unknown
-from dropmart.operators.keys import assign_keys
+from dropmart.operators.dimension import with_unknown
+from dropmart.operators.keys import assign_keys, high_water_mark
 from dropmart.plans import sales
-from dropmart.sources.tables import Warehouse
+from dropmart.sources.tables import Warehouse, loaded_files, table_info, with_comments
+
+LOADED = "loaded_drops"
+#: Set on a stored fact that a repair has changed, so that it no longer equals its drops' totals.
+REPAIRED = "repaired"
+
+
+class Dimension(NamedTuple):
+    """A keyed dimension and the feed columns that it comes from."""
+
+    name: str
+    ident: str
+    key_source: str
+    key: str
+    attributes: dict[str, str]
 
-LOADED_DROPS = "loaded_drops"
+
+BRAND = Dimension("brand", "brand_id", sales.BRAND_KEY, "brand_code", {"BRAND_NM": "brand_name"})
+TRADE_CHANNEL = Dimension("trade_channel", "trade_channel_id", sales.TRADE_CHANNEL_KEY, "trade_channel_desc",
+                          {"TRADE_GROUP_DESC": "trade_group_desc", "TRADE_TYPE_DESC": "trade_type_desc"})
+SALES_DIMENSIONS = [
+    Dimension("bottler_origin", "bottler_origin_id", sales.ORIGIN_KEY, "bottler_origin_name", {}),
+    BRAND,
+    Dimension("package", "package_id", sales.PACKAGE_KEY, "package_code", {"PKG_CAT": "package_category_code", "Pkg_Cat_Desc": "package_desc"}),
+    Dimension("channel_group", "channel_group_id", sales.CHANNEL_GROUP_KEY, "channel_group_desc", {}),
+]
 
 
 # ---------------------------------------------------------------- set-based states
 
 
-def drop_members(rows: DataFrame, key_src: str, key: str, attrs: dict[str, str]) -> DataFrame:
+def drop_members(rows: DataFrame, dim: Dimension) -> DataFrame:
     """One row per drop and natural key, with the greatest attribute tuple the drop has for it."""
-    names = list(attrs.values())
+    key, names = dim.key, list(dim.attributes.values())
     typed = rows.select(
         drop_date().alias("drop_date"),
-        blank_to_null(key_src).alias(key),
-        *[strip_spaces(src).alias(n) for src, n in attrs.items()],
+        blank_to_null(dim.key_source).alias(key),
+        *[strip_spaces(src).alias(n) for src, n in dim.attributes.items()],
     ).filter(F.col(key).isNotNull())
+    if not names:
+        return typed.distinct()
     return typed.groupBy("drop_date", key).agg(F.max(F.struct(*names)).alias("_t")).select("drop_date", key, "_t.*")
 
 
-def _dimension_state(
-    rows: DataFrame, key_src: str, key: str, attrs: dict[str, str], id_col: str
-) -> DataFrame:
+def _dimension_state(rows: DataFrame, dim: Dimension) -> DataFrame:
     """Final state of merging every drop in date order into a dimension holding only -1.
 
     Per drop and key the greatest attribute tuple; per key, the tuple of the latest drop
     (type 1) and the first drop (creation). Keys are issued in order of first drop, then
     natural key, which is what numbering each drop's new keys from the running maximum does.
     """
-    names = list(attrs.values())
-    per_key = drop_members(rows, key_src, key, attrs).groupBy(key).agg(
+    key, id_col, names = dim.key, dim.ident, list(dim.attributes.values())
+    per_key = drop_members(rows, dim).groupBy(key).agg(
         F.min("drop_date").alias("first_drop_date"), F.max(F.struct("drop_date", *names)).alias("_last")
     )
     flat = per_key.select(key, *[F.col(f"_last.{n}").alias(n) for n in names], "first_drop_date")
@@ -64,151 +85,123 @@ def _dimension_state(
 
 
 def brand_dimension_state(rows: DataFrame) -> DataFrame:
-    return _dimension_state(rows, "CE_BRAND_FLVR", "brand_code", {"BRAND_NM": "brand_name"}, "brand_id")
+    return _dimension_state(rows, BRAND)
 
 
 def trade_channel_dimension_state(rows: DataFrame) -> DataFrame:
-    return _dimension_state(
-        rows,
-        "TRADE_CHNL_DESC",
-        "trade_channel_desc",
-        {"TRADE_GROUP_DESC": "trade_group_desc", "TRADE_TYPE_DESC": "trade_type_desc"},
-        "trade_channel_id",
-    )
-
-
-# ---------------------------------------------------------------- resumable replays
+    return _dimension_state(rows, TRADE_CHANNEL)
 
 
-def drop_dates(rows: DataFrame) -> list[_dt.date]:
-    """Dates of the drops to load, ascending; one small row per drop reaches the driver."""
-    d = rows.select(drop_date().alias("d")).distinct()
-    return [r["d"] for r in d.orderBy("d").collect() if r["d"] is not None]
+# ---------------------------------------------------------------- stored dimensions
 
 
-def loaded_drops(wh: Warehouse, layer: str, name: str) -> set[_dt.date]:
-    """Dates of the drops that the stored table holds."""
-    v = wh.properties(layer, name).get(LOADED_DROPS) if wh.exists(layer, name) else None
-    return {_dt.date.fromisoformat(d) for d in v.split(",")} if v else set()
+def merge_drops(wh: Warehouse, rows: DataFrame, dim: Dimension, stop_after: int | None = None) -> DataFrame:
+    """Merge all drops into the stored dimension ``dim_<name>_history`` that it doesn't hold yet.
 
-
-def _pending(rows: DataFrame, done: set[_dt.date]) -> DataFrame:
-    """Rows of the drops not loaded yet, late ones included."""
-    return rows.filter(~drop_date().isin(sorted(done))) if done else rows
-
-
-def _replay(
-    wh: Warehouse,
-    layer: str,
-    name: str,
-    dates: list[_dt.date],
-    initial: Callable[[], DataFrame],
-    step: Callable[[DataFrame, _dt.date], DataFrame],
-    comment: str,
-    stop_after: int | None = None,
-) -> DataFrame:
-    state = wh.read(layer, name) if wh.exists(layer, name) else initial()
-    done = loaded_drops(wh, layer, name)
-    for i, d in enumerate(dates):
-        if stop_after is not None and i >= stop_after:
-            break
-        done.add(d)
-        props = {LOADED_DROPS: ",".join(x.isoformat() for x in sorted(done))}
-        state = wh.write(step(state, d), layer, name, comment=comment, properties=props, register=False)
-    if wh.exists(layer, name):
-        wh.register(layer, name)
-        return wh.read(layer, name)
-    return state
-
-
-def replay_fact(
-    wh: Warehouse, rows: DataFrame, name: str = "fact_sales_history", stop_after: int | None = None
-) -> DataFrame:
-    """Load the sales fact history drop by drop (each drop an upsert), resumably.
-
-    The per-drop totals of the drops not loaded yet are computed in one pass and staged
-    partitioned by drop date; each step then reads one partition, upserts it onto the
-    stored state and stores the new state with the date of the drop it loaded.
+    It starts with only the unknown member. A drop that has got another file since is merged again.
+    ``stop_after`` merges only so many drops, the earliest ones.
     """
-    done = loaded_drops(wh, "silver", name)
-    pending = _pending(rows, done)
-    dates = drop_dates(pending)
-    if not dates:
-        return wh.read("silver", name)
-    staged = wh.write(sales.drop_totals(pending), "silver", f"{name}_staged_totals", partition_by=["drop_date"])
-
-    def initial() -> DataFrame:
-        empty = staged.limit(0).select(*sales.GRAIN, "volume", F.col("drop_date").alias("last_drop_date"))
-        return empty
-
-    def step(state: DataFrame, d: _dt.date) -> DataFrame:
-        totals = staged.filter(F.col("drop_date") == F.lit(d))
-        # A drop that arrives late must not replace totals of later drops.
-        late = any(d < other for other in done)
-        return sales.merge_totals(state, totals) if late else sales.upsert_totals(state, totals)
-
-    return _replay(wh, "silver", name, dates, initial, step, "Sales fact over the whole history", stop_after)
-
-
-def reload_drop(wh: Warehouse, state: DataFrame, rows: DataFrame, day: _dt.date, name: str) -> DataFrame:
-    """Upsert one past drop once more onto a history state; the result is stored as ``name``."""
-    totals = sales.drop_totals(rows.filter(drop_date() == F.lit(day)))
-    props = {"reloaded": day.isoformat()}
-    return wh.write(sales.upsert_totals(state, totals), "silver", name, comment="Sales fact over the whole history", properties=props)
-
-
-def replay_dimension(
-    wh: Warehouse,
-    rows: DataFrame,
-    name: str,
-    key_src: str,
-    key: str,
-    attrs: dict[str, str],
-    id_col: str,
-    stop_after: int | None = None,
-) -> DataFrame:
-    """Merge drop after drop into a dimension that starts with only the unknown member.
-
-    The members of all drops not loaded yet are found in one pass and staged by drop date; each
-    step reads one partition of them.
+    table = f"dim_{dim.name}_history"
+    stored = wh.read("silver", table) if wh.exists("silver", table) else None
+    loaded = json.loads(table_info(stored)["properties"].get(LOADED, "{}")) if stored is not None else {}
+    pending = _pending(loaded_files(rows), loaded, stop_after)
+    names = list(dim.attributes.values())
+    columns = [dim.ident, dim.key, *names, "first_drop_date"]
+    if stored is not None and not pending:
+        return stored.select(*columns)
+    members = drop_members(rows.filter(drop_date().isin([_dt.date.fromisoformat(d) for d in pending])), dim)
+    fresh = members.groupBy(dim.key).agg(F.min("drop_date").alias("first_drop_date"), F.max(F.struct("drop_date", *names)).alias("last")).select(
+        dim.key, *[F.col(f"last.{n}").alias(n) for n in names], "first_drop_date", F.col("last.drop_date").alias("last_drop_date"))
+    if stored is None:
+        merged = with_unknown(assign_keys(fresh, ["first_drop_date", dim.key], dim.ident).select(*columns, "last_drop_date"), dim.ident)
+    else:
+        source = fresh.select(dim.key, F.struct("last_drop_date", *names).alias("new"))
+        newer = F.coalesce(F.col("new.last_drop_date") >= F.col("last_drop_date"), F.lit(False))
+        kept = stored.join(source, dim.key, "left").withColumns({n: F.when(newer, F.col(f"new.{n}")).otherwise(F.col(n)) for n in [*names, "last_drop_date"]})
+        added = assign_keys(fresh.join(stored.select(dim.key), dim.key, "left_anti"), ["first_drop_date", dim.key], dim.ident, start=high_water_mark(stored, dim.ident))
+        merged = kept.select(*columns, "last_drop_date").unionByName(added.select(*columns, "last_drop_date"))
+    sources = {dim.key: dim.key_source} | {n: source for source, n in dim.attributes.items()}
+    return wh.write(with_comments(merged, sources), "silver", table, comment=f"Members of {dim.name} over the whole history",
+                    properties={LOADED: json.dumps(loaded | pending, sort_keys=True)}).select(*columns)
+
+
+def _pending(files: dict[str, str], loaded: dict, stop_after: int | None = None) -> dict[str, str]:
+    """Drops whose files differ from those loaded, in the order of their dates."""
+    return dict([(d, mark) for d, mark in sorted(files.items()) if loaded.get(d) != mark][:stop_after])
+
+
+# ---------------------------------------------------------------- stored facts
+
+
+class FactHistory:
+    """A fact over all drops, stored as ``silver.<name>``, with the totals of each drop beside it.
+
+    ``totals`` sums raw rows to one row for each drop_date and combination of ``keys``.
     """
-    done = loaded_drops(wh, "silver", name)
-    pending = _pending(rows, done)
-    dates = drop_dates(pending)
-    if not dates and wh.exists("silver", name):
-        return wh.read("silver", name)
-    staged = wh.write(drop_members(pending, key_src, key, attrs), "silver", f"{name}_staged_members", partition_by=["drop_date"])
-    spark = rows.sparkSession
-    names = list(attrs.values())
-
-    def initial() -> DataFrame:
-        cols = [F.lit(-1).cast("bigint").alias(id_col), F.lit("").alias(key)]
-        cols += [F.lit("").alias(n) for n in names] + [F.lit(None).cast("date").alias("first_drop_date")]
-        return spark.range(1).select(*cols)
-
-    def step(state: DataFrame, d: _dt.date) -> DataFrame:
-        fresh = staged.filter(F.col("drop_date") == F.lit(d)).select(key, *names)
-        if any(d < other for other in done):  # a late drop adds members but doesn't rename known ones
-            fresh = fresh.join(state.select(key), key, "left_anti")
-        return merge_dimension(state, fresh, key, id_col, on_insert={"first_drop_date": F.lit(d)})
-
-    return _replay(wh, "silver", name, dates, initial, step, f"Dimension {name} over the whole history", stop_after)
-
-
-def replay_brand_dimension(wh: Warehouse, rows: DataFrame, stop_after: int | None = None) -> DataFrame:
-    return replay_dimension(
-        wh, rows, "dim_brand_history", "CE_BRAND_FLVR", "brand_code", {"BRAND_NM": "brand_name"}, "brand_id", stop_after
-    )
 
-
-def replay_trade_channel_dimension(wh: Warehouse, rows: DataFrame, stop_after: int | None = None) -> DataFrame:
-    return replay_dimension(
-        wh,
-        rows,
-        "dim_trade_channel_history",
-        "TRADE_CHNL_DESC",
-        "trade_channel_desc",
-        {"TRADE_GROUP_DESC": "trade_group_desc", "TRADE_TYPE_DESC": "trade_type_desc"},
-        "trade_channel_id",
-        stop_after,
-    )
+    def __init__(self, wh: Warehouse, name: str, keys: list[str], totals: Callable[[DataFrame], DataFrame]):
+        self.wh, self.name, self.keys, self.totals = wh, name, keys, totals
+        self.columns = [*keys, "volume", "last_drop_date"]
+
+    def _stored(self) -> DataFrame | None:
+        return self.wh.read("silver", self.name) if self.wh.exists("silver", self.name) else None
+
+    @staticmethod
+    def _loaded(stored: DataFrame | None) -> dict[str, dict[str, str]]:
+        """For each drop: the mark of its ``files`` and the folder (``at``) of its totals."""
+        return json.loads(table_info(stored)["properties"].get(LOADED, "{}")) if stored is not None else {}
+
+    def loaded(self) -> dict[str, dict[str, str]]:
+        return self._loaded(self._stored())
+
+    def sum_drops(self, rows: DataFrame, marks: dict[str, str]) -> dict[str, dict[str, str]]:
+        """Store the totals of the drops in ``marks``, each in a folder of its own."""
+        chosen = rows.filter(drop_date().isin([_dt.date.fromisoformat(d) for d in marks]))
+        totals = self.totals(chosen).withColumn("day", F.col("drop_date"))
+        folder = self.wh.store(totals, "silver", f"{self.name}_totals", partition_by=["day"])
+        return {d: {"files": mark, "at": f"{folder}/day={d}"} for d, mark in marks.items()}
+
+    def state(self, loaded: dict[str, dict[str, str]]) -> DataFrame:
+        """The fact that the given drops make."""
+        folders = [drop["at"] for drop in loaded.values()]
+        return sales.latest_totals(self.wh.spark.read.parquet(*folders), self.keys)
+
+    def replace(self, state: DataFrame, loaded: dict[str, dict[str, str]], repaired: str = "") -> DataFrame:
+        properties = {LOADED: json.dumps(loaded, sort_keys=True)} | ({REPAIRED: repaired} if repaired else {})
+        return self.wh.write(state, "silver", self.name, comment="Sales fact over the whole history", properties=properties)
+
+    def load(self, rows: DataFrame, stop_after: int | None = None) -> DataFrame:
+        """Load the drops that are missing or have got another file; without any, nothing is written."""
+        stored = self._stored()
+        loaded = self._loaded(stored)
+        marks = _pending(loaded_files(rows), {d: drop["files"] for d, drop in loaded.items()}, stop_after)
+        if marks:
+            loaded |= self.sum_drops(rows, marks)
+        elif stored is not None and REPAIRED not in table_info(stored)["properties"]:
+            return stored
+        if not loaded:
+            return self.totals(rows).select(*self.keys, "volume", F.col("drop_date").alias("last_drop_date"))
+        return self.replace(self.state(loaded), loaded)
+
+    def reload(self, rows: DataFrame, day: str) -> DataFrame:
+        """Load one drop again over all others: its totals replace even those of later drops."""
+        stored = self.load(rows)
+        loaded = self._loaded(stored)
+        if day not in loaded:
+            return stored
+        source = self.wh.spark.read.parquet(loaded[day]["at"]).select(*self.keys, "volume", F.col("drop_date").alias("last_drop_date"))
+        same = [stored[k].eqNullSafe(source[k]) for k in self.keys]
+        return self.replace(stored.join(source.select(*self.keys), same, "left_anti").unionByName(source), loaded, repaired=f"drop {day} reloaded")
+
+    def roll_back(self, day: str) -> DataFrame:
+        """Take a drop out again: what it replaced comes back. The next load brings it in anew if it is still delivered."""
+        stored = self._stored()
+        loaded = self._loaded(stored)
+        if loaded.pop(day, None) is None:
+            return stored
+        return self.replace(self.state(loaded) if loaded else stored.limit(0), loaded)
+
+
+def sales_history(wh: Warehouse, name: str = "fact_sales_history") -> FactHistory:
+    """The fact on natural keys."""
+    return FactHistory(wh, name, sales.GRAIN, sales.drop_totals)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import json
 import os
 from collections.abc import Callable
 
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 
 from dropmart.functions import drop_date
 from dropmart.operators.dimension import first_load, merge_dimension, snapshot_changes, upsert
-from dropmart.operators.keys import assign_keys, key_stats, require_checkpoint_dir
-from dropmart.plans import calendars, monitoring, reports, sales
+from dropmart.operators.keys import assign_keys, key_stats, missing_keys, require_checkpoint_dir
+from dropmart.plans import calendars, history, monitoring, reports, sales
+from dropmart.plans.history import SALES_DIMENSIONS, TRADE_CHANNEL
 from dropmart.sources import drops
-from dropmart.sources.tables import Warehouse
+from dropmart.sources.tables import Warehouse, loaded_files, table_info, with_comments
 
 WAREHOUSE_CONF = "dropmart.warehouse.dir"
 
@@ -48,14 +50,7 @@ def mart_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     base = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
     tag = hashlib.sha1((tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)).encode()).hexdigest()[:10]
     root = f"{base.rstrip('/')}/dropmart_{tag}"
-    key = (id(spark), root)
-    if key not in _WAREHOUSES:
-        _WAREHOUSES[key] = Warehouse(spark, root, catalog_prefix=f"m{tag}_")
-    return _WAREHOUSES[key]
-
-
-# One Warehouse per session and root, so that every job sees the others' commits.
-_WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
+    return Warehouse(spark, root, catalog_prefix=f"m{tag}_")
 
 
 # ---------------------------------------------------------------- drops
@@ -107,15 +102,19 @@ def _latest_lookup(spark, tables_dir):
     return drops.latest_drop(lookup_drops(spark, tables_dir))
 
 
+#: Feed column that each dimension attribute comes from, stored as the attribute's comment.
+SOURCE_COLUMNS = {column: source for dim in [*SALES_DIMENSIONS, TRADE_CHANNEL] for source, column in {dim.key_source: dim.key, **dim.attributes}.items()}
+
+
 def _load_dimension(wh: Warehouse, name: str, drop: DataFrame, members: Callable[[DataFrame], DataFrame], key: str, id_col: str) -> DataFrame:
-    """Load a drop's members: keys are issued on the first load and kept when a later drop is merged."""
-    day = str(drop.select(F.max(drop_date())).first()[0])
-    loaded = wh.exists("silver", name)
-    if not loaded or wh.properties("silver", name).get("drop") != day:
-        fresh = members(drop)
-        table = merge_dimension(wh.read("silver", name), fresh, key, id_col) if loaded else first_load(fresh, key, id_col)
-        wh.write(table, "silver", name, comment=f"Dimension {name}, keys issued when a member first arrives", properties={"drop": day})
-    return wh.read("silver", name)
+    """Load a drop's members: keys are issued on the first load and kept when a later drop, or more files of this one, are merged."""
+    files = json.dumps(loaded_files(drop))
+    stored = wh.read("silver", name) if wh.exists("silver", name) else None
+    if stored is not None and table_info(stored)["properties"].get("drop") == files:
+        return stored
+    fresh = members(drop)
+    table = merge_dimension(stored, fresh, key, id_col) if stored is not None else first_load(fresh, key, id_col)
+    return wh.write(with_comments(table, SOURCE_COLUMNS), "silver", name, comment=f"Dimension {name}, keys issued when a member first arrives", properties={"drop": files})
 
 
 def load_dim_bottler_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +147,7 @@ def load_dim_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = mart_warehouse(spark, tables_dir)
     current = wh.read("silver", "dim_brand") if wh.exists("silver", "dim_brand") else read_table(spark, tables_dir, "brand_members")
     merged = sales.dim_brand_merged(current, _latest_sales(spark, tables_dir))
-    return wh.write(merged, "silver", "dim_brand", comment="Brand dimension, type 1 names, stable keys")
+    return wh.write(with_comments(merged, SOURCE_COLUMNS), "silver", "dim_brand", comment="Brand dimension, type 1 names, stable keys")
 
 
 def surrogate_keys(spark: SparkSession, tables_dir: str, start: int = 0) -> DataFrame:
@@ -171,6 +170,11 @@ def brand_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return key_stats(read_table(spark, tables_dir, "brand_members"), "brand_id", "max_brand_id")
 
 
+def brand_member_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brand keys that were skipped or whose member is gone."""
+    return missing_keys(read_table(spark, tables_dir, "brand_members"), "brand_id")
+
+
 def dim_member_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = _latest_sales(spark, tables_dir)
     lookup = _latest_lookup(spark, tables_dir)
@@ -251,23 +255,23 @@ def _missing_keys(daily: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def load_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the newest drop into silver.fact_beverage_sales, once.
+    """Load the newest drop into silver.fact_beverage_sales, again only when it has got more files.
 
     The first load writes the drop's totals; later drops are upserted on the seven keys, so that
     restated totals are replaced. Nothing is written when a key has no member.
     """
     wh = mart_warehouse(spark, tables_dir)
-    day = str(sales_drops(spark, tables_dir).select(F.max(drop_date())).first()[0])
+    latest = _latest_sales(spark, tables_dir)
+    files = json.dumps(loaded_files(latest))
     loaded = wh.exists("silver", "fact_beverage_sales")
-    if not loaded or wh.properties("silver", "fact_beverage_sales").get("drop") != day:
+    if not loaded or wh.properties("silver", "fact_beverage_sales").get("drop") != files:
         dims = stored_dims(spark, tables_dir)
-        latest = _latest_sales(spark, tables_dir)
         require_checkpoint_dir(latest)
         daily = sales.daily_fact(sales.resolve_keys(latest, dims)).checkpoint(eager=True)
         monitoring.assert_no_rows(_missing_keys(daily, dims), "daily sales fact, keys without a member")
         if loaded:
             daily = upsert(wh.read("silver", "fact_beverage_sales"), daily, sales.DAILY_KEYS)
-        wh.write(daily, "silver", "fact_beverage_sales", comment="Daily sales fact", properties={"drop": day})
+        wh.write(daily, "silver", "fact_beverage_sales", comment="Daily sales fact", properties={"drop": files})
     return wh.read("silver", "fact_beverage_sales")
 
 
@@ -275,7 +279,7 @@ def build_fact_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly rollup of the stored daily fact, overwriting gold.fact_montly_beverage_sales."""
     wh = mart_warehouse(spark, tables_dir)
     monthly = sales.monthly_fact(load_fact_sales(spark, tables_dir))
-    loaded = {"drop": wh.properties("silver", "fact_beverage_sales")["drop"]}
+    loaded = {"drop": wh.properties("silver", "fact_beverage_sales").get("drop", "")}
     return wh.write(monthly, "gold", "fact_montly_beverage_sales", comment="Monthly sales fact", properties=loaded)
 
 
@@ -286,7 +290,7 @@ def reconcile_daily_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     wh = mart_warehouse(spark, tables_dir)
     daily = load_fact_sales(spark, tables_dir)
-    drop = wh.properties("silver", "fact_beverage_sales")["drop"]
+    drop = wh.properties("silver", "fact_beverage_sales").get("drop", "")
     built = wh.exists("gold", "fact_montly_beverage_sales") and wh.properties("gold", "fact_montly_beverage_sales").get("drop") == drop
     monthly = wh.read("gold", "fact_montly_beverage_sales") if built else build_fact_monthly_sales(spark, tables_dir)
     months = monitoring.reconcile(daily, monthly)
@@ -314,8 +318,6 @@ def history_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_brand_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from dropmart.plans import history
-
     return history.brand_dimension_state(sales_drops(spark, tables_dir))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dropmart.plans.jobs import mart_warehouse, read_table
 from dropmart.sources import landing
-from dropmart.sources.registry import register_new_feeds, registered_options
+from dropmart.sources.registry import misread_files, register_new_feeds, registered_options
 
 
 def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,6 +56,11 @@ def register_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.write(updated, "meta", "source_registry", comment="How each known feed is read")
 
 
+def check_registry_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which landing files the reader options stored for their feed would misread, and why."""
+    return misread_files(read_table(spark, tables_dir, "source_registry"), profiled_files(spark, tables_dir))
+
+
 def scan_registered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells of the landing files of every registered feed, read with the registry's charset and
     separator instead of detecting them; Parquet files describe themselves.

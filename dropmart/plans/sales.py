@@ -141,10 +141,6 @@ def dim_trade_channel(lookup_drop: DataFrame) -> DataFrame:
     return first_load(trade_channel_members(lookup_drop), "trade_channel_desc", "trade_channel_id")
 
 
-def dim_brand_first(drop: DataFrame) -> DataFrame:
-    return first_load(brand_members(drop), "brand_code", "brand_id")
-
-
 def dim_brand_merged(current: DataFrame, drop: DataFrame) -> DataFrame:
     """The brand dimension after merging one drop: stable keys, names overwritten."""
     return merge_dimension(current.select("brand_id", "brand_code", "brand_name"), brand_members(drop), "brand_code", "brand_id")
@@ -220,15 +216,15 @@ def drop_totals(rows: DataFrame) -> DataFrame:
     return typed.groupBy("drop_date", *GRAIN).agg(F.sum("volume").cast(MEASURE_TYPE).alias("volume"))
 
 
-def latest_totals(totals: DataFrame) -> DataFrame:
-    """For every grain, the total of the latest drop holding it and that drop's date.
+def latest_totals(totals: DataFrame, keys: list[str] = GRAIN) -> DataFrame:
+    """For every combination of ``keys``, the total of the latest drop holding it and that drop's date.
 
     ``max(struct(drop_date, volume))`` picks the latest drop in one partial/final aggregate,
     so a hot grain is collapsed map-side instead of landing whole in one task.
     """
     best = F.max(F.struct("drop_date", "volume")).alias("_last")
-    return totals.groupBy(*GRAIN).agg(best).select(
-        *GRAIN, F.col("_last.volume").alias("volume"), F.col("_last.drop_date").alias("last_drop_date")
+    return totals.groupBy(*keys).agg(best).select(
+        *keys, F.col("_last.volume").alias("volume"), F.col("_last.drop_date").alias("last_drop_date")
     )
 
 

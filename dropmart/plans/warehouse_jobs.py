@@ -3,14 +3,13 @@ backfills, compaction, promotion to gold and the full refresh."""
 
 from __future__ import annotations
 
-import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropmart.functions import drop_date
-from dropmart.operators.dimension import merge_dimension, upsert
-from dropmart.plans import calendars, history, jobs, landing_jobs, reports, sales
+from dropmart.plans import history, jobs, landing_jobs, reports, sales, star
 from dropmart.plans.jobs import lookup_drops, mart_warehouse, read_table, sales_drops
 from dropmart.sources import drops, landing
 from dropmart.sources.registry import register_new_feeds, registered_options
@@ -28,15 +27,18 @@ def current_registry(wh: Warehouse, spark: SparkSession, tables_dir: str) -> Dat
     return read_table(spark, tables_dir, "source_registry")
 
 
-def ingest_latest_drop(
+def ingest_drop(
     wh: Warehouse,
     registry: DataFrame,
     feed: str,
     rows: DataFrame,
     feed_columns: list[str],
     profiled_files: DataFrame | None = None,
+    day: str | None = None,
 ) -> DataFrame:
-    """Land the newest drop of ``feed`` in bronze, replacing the previous drop.
+    """Land the newest drop of ``feed``, or that of ``day``, in bronze, replacing the previous drop.
+
+    Without a drop of that day an error is raised and bronze stays as it was.
 
     The feed's reader options come from the registry; a feed seen for the first time is
     detected from its landing files and registered first. Columns keep their text; names are
@@ -53,25 +55,38 @@ def ingest_latest_drop(
         raise KeyError(f"feed {feed!r} is neither registered nor present in the landing area")
     parts = known["path"].rstrip("/").split("/")
     source_type, method = (parts[-3], parts[-2]) if len(parts) >= 3 else ("", "")
-    latest = drops.latest_drop(rows).select(*feed_columns)
-    bronze = landing.with_clean_names(latest)
-    comment = f"Newest drop of feed {feed}; source type {source_type}, extraction method {method}"
+    chosen = drops.dated_drop(rows, day) if day else drops.latest_drop(rows)
+    if chosen.isEmpty():
+        raise ValueError(f"feed {feed!r} has no drop" + (f" dated {day}" if day else ""))
+    bronze = landing.with_clean_names(chosen.select(*feed_columns))
+    comment = f"{f'Drop of {day}' if day else 'Newest drop'} of feed {feed}; source type {source_type}, extraction method {method}"
     props = {"source_type": source_type, "extraction_method": method, "format": known["type"],
              "sep": known["sep"] or "", "encoding": known["encoding"] or ""}
     return wh.write(bronze, "bronze", feed, comment=comment, properties=props)
 
 
-def bronze_ingest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bronze_ingest_sales(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
+    """Land the newest sales drop, or the one dated ``day`` for a reload, in bronze."""
     wh = mart_warehouse(spark, tables_dir)
-    return ingest_latest_drop(
+    return ingest_drop(
         wh, current_registry(wh, spark, tables_dir), drops.SALES_FEED, sales_drops(spark, tables_dir),
-        drops.SALES_COLUMNS, landing_jobs.profiled_files(spark, tables_dir),
+        drops.SALES_COLUMNS, landing_jobs.profiled_files(spark, tables_dir), day,
     )
 
 
+def bronze_ingest_second_latest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the sales drop before the newest one again, as a reload does."""
+    return bronze_ingest_sales(spark, tables_dir, second_latest_day(spark, tables_dir))
+
+
+def second_latest_day(spark: SparkSession, tables_dir: str) -> str | None:
+    day = drops.second_latest_drop(sales_drops(spark, tables_dir)).select(F.max(drop_date())).first()[0]
+    return day and day.isoformat()
+
+
 def bronze_ingest_channel_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = mart_warehouse(spark, tables_dir)
-    return ingest_latest_drop(
+    return ingest_drop(
         wh, current_registry(wh, spark, tables_dir), drops.LOOKUP_FEED, lookup_drops(spark, tables_dir),
         drops.LOOKUP_COLUMNS, landing_jobs.profiled_files(spark, tables_dir),
     )
@@ -93,18 +108,44 @@ def upsert_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact history built by loading every drop in date order; resumes where it stopped."""
-    wh = mart_warehouse(spark, tables_dir)
-    return history.replay_fact(wh, sales_drops(spark, tables_dir)).select(*HISTORY_COLUMNS)
+    """The sales fact over all drops; loads those that the stored fact lacks."""
+    return history.sales_history(mart_warehouse(spark, tables_dir)).load(sales_drops(spark, tables_dir)).select(*HISTORY_COLUMNS)
 
 
 def backfill_dated_drop(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """Reload the drop dated ``day`` (default: the first drop) onto the full-history fact."""
-    wh = mart_warehouse(spark, tables_dir)
     rows = sales_drops(spark, tables_dir)
-    d = _dt.date.fromisoformat(day) if day else jobs.first_drop_date(rows)
-    state = history.replay_fact(wh, rows)
-    return history.reload_drop(wh, state, rows, d, name="fact_sales_backfill").select(*HISTORY_COLUMNS)
+    day = day or str(jobs.first_drop_date(rows))
+    return history.sales_history(mart_warehouse(spark, tables_dir)).reload(rows, day).select(*HISTORY_COLUMNS)
+
+
+def backfill_second_latest_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload the drop before the newest one, some of whose totals the newest one restated."""
+    return backfill_dated_drop(spark, tables_dir, second_latest_day(spark, tables_dir))
+
+
+def roll_back_drop(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
+    """Take the drop dated ``day`` (default: the one before the newest) back out of the full-history fact."""
+    fact = history.sales_history(mart_warehouse(spark, tables_dir))
+    fact.load(sales_drops(spark, tables_dir))
+    return fact.roll_back(day or second_latest_day(spark, tables_dir) or "").select(*HISTORY_COLUMNS)
+
+
+#: How the names of files end that a feed delivers after the others of their drop.
+LATE_FILES = "_2.csv"
+
+
+def absorb_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring late files into a fact that was loaded without them; every total that they correct, before and after."""
+    rows = sales_drops(spark, tables_dir)
+    fact = history.sales_history(mart_warehouse(spark, tables_dir), "fact_sales_late_files")
+    before = fact.load(rows.filter(~F.col("src_file").endswith(LATE_FILES)))
+    after = fact.load(rows)
+    same = [after[k].eqNullSafe(before[k]) for k in sales.GRAIN]
+    changed = ~(after["volume"].eqNullSafe(before["volume"]) & after["last_drop_date"].eqNullSafe(before["last_drop_date"]))
+    return after.join(before, same, "left").filter(changed).select(
+        *[after[k] for k in sales.GRAIN], before["volume"].alias("volume_before"), after["volume"].alias("volume_after"),
+        before["last_drop_date"].alias("before_drop_date"), after["last_drop_date"].alias("after_drop_date"))
 
 
 def restated_grains(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,13 +164,38 @@ def restated_grains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_dim_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = mart_warehouse(spark, tables_dir)
-    return history.replay_brand_dimension(wh, sales_drops(spark, tables_dir))
+    return history.merge_drops(mart_warehouse(spark, tables_dir), sales_drops(spark, tables_dir), history.BRAND)
 
 
 def replay_dim_trade_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.merge_drops(mart_warehouse(spark, tables_dir), lookup_drops(spark, tables_dir), history.TRADE_CHANNEL)
+
+
+# ---------------------------------------------------------------- star schema over the whole history
+
+
+def _star_dimensions(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return star.load_dimensions(mart_warehouse(spark, tables_dir), sales_drops(spark, tables_dir), lookup_drops(spark, tables_dir))
+
+
+def replay_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily fact over all drops, on keys of dimensions that grew drop by drop."""
+    fact = star.star_history(mart_warehouse(spark, tables_dir), _star_dimensions(spark, tables_dir))
+    return fact.load(sales_drops(spark, tables_dir)).select(*fact.columns)
+
+
+def repair_late_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily fact after sales of channels that were described late have got their keys."""
+    repaired = star.repair_late_channels(mart_warehouse(spark, tables_dir), sales_drops(spark, tables_dir), lookup_drops(spark, tables_dir))
+    return repaired.select(*sales.DAILY_KEYS, "volume", "last_drop_date")
+
+
+def publish_sales_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales of the whole history with readable attributes, stored in gold beside the fact that they come from."""
     wh = mart_warehouse(spark, tables_dir)
-    return history.replay_trade_channel_dimension(wh, lookup_drops(spark, tables_dir))
+    monthly = replay_star_schema(spark, tables_dir).groupBy(*sales.MONTHLY_KEYS).agg(F.sum("volume").cast("decimal(28,4)").alias("volume"))
+    monthly = wh.write(monthly, "gold", "fact_monthly_sales_history", comment="Monthly sales fact over the whole history")
+    return wh.write(star.sales_mart(monthly, _star_dimensions(spark, tables_dir)), "gold", "sales_mart", comment="Monthly sales with the names behind their keys")
 
 
 # ---------------------------------------------------------------- storage upkeep
@@ -165,8 +231,7 @@ def _ensure_silver(spark: SparkSession, tables_dir: str, wh: Warehouse) -> None:
     jobs.load_dim_channel_group(spark, tables_dir)
     jobs.load_dim_package(spark, tables_dir)
     jobs.load_dim_trade_channel(spark, tables_dir)
-    if not wh.exists("silver", "dim_brand"):
-        jobs.load_dim_brand(spark, tables_dir)
+    jobs.load_dim_brand(spark, tables_dir)
     if not wh.exists("silver", "dim_calendar"):
         jobs.build_dim_calendar(spark, tables_dir)
     if not wh.exists("silver", "dim_montly_calendar"):
@@ -179,31 +244,22 @@ def promote_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return promote(wh, DIMENSIONS + CALENDARS)
 
 
-# ---------------------------------------------------------------- full refresh
+def dimension_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every column of the silver dimensions: its type, the feed column it comes from and how well it is filled."""
+    wh = mart_warehouse(spark, tables_dir)
+    jobs.stored_dims(spark, tables_dir)
+    found = []
+    for table in DIMENSIONS:
+        dim = wh.read("silver", table)
+        sources = column_comments(dim)
+        given = {c: F.when(F.col(c).cast("string") != "", F.col(c)) for c in dim.columns}
+        sums = dim.agg(*[F.struct(F.count(v).alias("filled"), F.countDistinct(v).alias("distinct_values")).alias(c) for c, v in given.items()])
+        about = [F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("data_type"), F.lit(sources.get(c)).cast("string").alias("source_column"), F.col(f"{c}.filled"), F.col(f"{c}.distinct_values")) for c, t in dim.dtypes]
+        found.append(sums.select(F.lit(table).alias("table_name"), F.inline(F.array(*about))))
+    return reduce(DataFrame.unionByName, found)
 
-_KEYED = {
-    "dim_bottler_origin": ("bottler_origin_name", "bottler_origin_id", sales.dim_bottler_origin, sales.origin_members),
-    "dim_channel_group": ("channel_group_desc", "channel_group_id", sales.dim_channel_group, sales.channel_group_members),
-    "dim_package": ("package_code", "package_id", sales.dim_package, sales.package_members),
-}
-
-
-def refresh_dimensions(wh: Warehouse, spark: SparkSession, tables_dir: str, latest: DataFrame, lookup: DataFrame) -> None:
-    """First load of each dimension, or a type 1 merge of the newest drop into it."""
-    for name, (key, ident, first, fresh) in _KEYED.items():
-        if wh.exists("silver", name):
-            merged = merge_dimension(wh.read("silver", name), fresh(latest), key, ident)
-            wh.write(merged, "silver", name, comment=f"Dimension {name}")
-        else:
-            wh.write(first(latest), "silver", name, comment=f"Dimension {name}")
-    if wh.exists("silver", "dim_trade_channel"):
-        merged = merge_dimension(wh.read("silver", "dim_trade_channel"), sales.trade_channel_members(lookup),
-                                 "trade_channel_desc", "trade_channel_id")
-        wh.write(merged, "silver", "dim_trade_channel", comment="Dimension dim_trade_channel")
-    else:
-        wh.write(sales.dim_trade_channel(lookup), "silver", "dim_trade_channel", comment="Dimension dim_trade_channel")
-    current = wh.read("silver", "dim_brand") if wh.exists("silver", "dim_brand") else read_table(spark, tables_dir, "brand_members")
-    wh.write(sales.dim_brand_merged(current, latest), "silver", "dim_brand", comment="Brand dimension, type 1 names, stable keys")
+
+# ---------------------------------------------------------------- full refresh
 
 
 def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,28 +277,14 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiled = landing_jobs.profiled_files(spark, tables_dir)
     registry = register_new_feeds(current_registry(wh, spark, tables_dir), profiled)
     registry = wh.write(registry, "meta", "source_registry", comment="How each known feed is read")
-    ingest_latest_drop(wh, registry, drops.SALES_FEED, sales_drops(spark, tables_dir), drops.SALES_COLUMNS)
-    ingest_latest_drop(wh, registry, drops.LOOKUP_FEED, lookup_drops(spark, tables_dir), drops.LOOKUP_COLUMNS)
-
-    latest = wh.read("bronze", drops.SALES_FEED).toDF(*drops.SALES_COLUMNS)
-    lookup = wh.read("bronze", drops.LOOKUP_FEED).toDF(*drops.LOOKUP_COLUMNS)
-    refresh_dimensions(wh, spark, tables_dir, latest, lookup)
-    if not wh.exists("silver", "dim_calendar"):
-        wh.write(calendars.day_calendar(spark), "silver", "dim_calendar", comment="Day calendar 2006-2100")
-    if not wh.exists("silver", "dim_montly_calendar"):
-        wh.write(calendars.month_calendar(spark), "silver", "dim_montly_calendar", comment="Month calendar 2006-2100")
-
-    dims = {name: wh.read("silver", f"dim_{name}") for name in sales.LOOKUPS}
-    daily = sales.daily_fact(sales.resolve_keys(latest, dims))
-    if wh.exists("silver", "fact_beverage_sales"):
-        daily = upsert(wh.read("silver", "fact_beverage_sales"), daily, sales.DAILY_KEYS)
-    daily = wh.write(daily, "silver", "fact_beverage_sales", comment="Daily sales fact")
-    monthly = wh.write(sales.monthly_fact(daily), "gold", "fact_montly_beverage_sales", comment="Monthly sales fact")
+    ingest_drop(wh, registry, drops.SALES_FEED, sales_drops(spark, tables_dir), drops.SALES_COLUMNS)
+    ingest_drop(wh, registry, drops.LOOKUP_FEED, lookup_drops(spark, tables_dir), drops.LOOKUP_COLUMNS)
 
+    monthly = jobs.build_fact_monthly_sales(spark, tables_dir)
+    _ensure_silver(spark, tables_dir, wh)
     promote(wh, DIMENSIONS + CALENDARS)
-    state = jobs.history_state(spark, tables_dir)
-    brand_history = jobs.history_brand_dim(spark, tables_dir)
+    state, brands = replay_fact_sales(spark, tables_dir), replay_dim_brand(spark, tables_dir)
     wh.write(reports.top_trade_groups(state, lookup_drops(spark, tables_dir)), "gold", "report_top_trade_groups")
-    wh.write(reports.monthly_brand_volume(state, brand_history), "gold", "report_monthly_brand_volume")
-    wh.write(reports.lowest_brand(state, brand_history), "gold", "report_lowest_brand")
+    wh.write(reports.monthly_brand_volume(state, brands), "gold", "report_monthly_brand_volume")
+    wh.write(reports.lowest_brand(state, brands), "gold", "report_lowest_brand")
     return monthly

@@ -6,6 +6,9 @@ loads read it with the stored options and skip detection.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +54,42 @@ def register_new_feeds(registry: DataFrame, profiled: DataFrame) -> DataFrame:
     return registry.select(*REGISTRY_COLUMNS).unionByName(fresh)
 
 
+def _same_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each file reads the same, strictly decoded, in the stored charset and in its own."""
+
+    def text(content: bytes, charset: str) -> str:
+        return content.decode(charset).removeprefix("\ufeff")
+
+    for batch in batches:
+        same = []
+        for content, stored, own in zip(*(batch.column(c).to_pylist() for c in ("content", "stored", "own"))):
+            try:
+                same.append(own is None or text(content, stored) == text(content, own))
+            except (LookupError, UnicodeError):  # an unknown charset, or bytes that it doesn't have
+                same.append(False)
+        kept = [c for c in batch.schema.names if c not in ("content", "stored", "own")]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(same, type=pa.bool_())], [*kept, "same_text"])
+
+
+def misread_files(registry: DataFrame, profiled: DataFrame) -> DataFrame:
+    """Each non-empty file of a registered feed with the options stored for it, and the ``problem`` that they would cause.
+
+    ``profiled`` holds the files with their detected format, encoding and delimiter. Problems are
+    'format', 'encoding' (it can't decode the file or gives other text) and 'separator', the first
+    that applies; null means that the file reads right.
+    """
+    options = registry.select("name", "type", "sep", "encoding").distinct()
+    files = profiled.filter("length > 0").withColumnsRenamed({"format": "found_format", "encoding": "found_encoding"})
+    files = files.withColumn("feed", landing.feed_name_of(landing.feed_path_of(F.col("path"))))
+    pairs = files.join(options, files["feed"] == options["name"]).select(
+        "path", *options.columns, "found_format", "delimiter", "content", F.coalesce(F.nullif("encoding", F.lit("")), F.lit("UTF-8")).alias("stored"), F.col("found_encoding").alias("own"))
+    shape = "path string, name string, type string, sep string, encoding string, found_format string, delimiter string, same_text boolean"
+    is_text = F.col("found_format") == "csv"
+    problem = (F.when(~F.col("type").eqNullSafe(F.col("found_format")), "format").when(is_text & ~F.col("same_text"), "encoding")
+               .when(is_text & F.col("delimiter").isNotNull() & ~unescape_sep(F.col("sep")).eqNullSafe(F.col("delimiter")), "separator"))
+    return pairs.mapInArrow(_same_text, shape).select("path", *options.columns, problem.alias("problem"))
+
+
 def read_registered(spark: SparkSession, registry: DataFrame, feed: str, drop_folder: str | None = None) -> DataFrame:
     """Read a registered feed's files with its stored options through Spark's own readers.
 

@@ -1,44 +1,28 @@
 """Warehouse tables stored as Parquet, replaced without overwriting what is being read.
 
-Layout under a warehouse root (any folder Spark can write, shared by the cluster)::
-
-    <root>/<layer>/<name>/data/v000007-3f2a9c1e/part-*.parquet   one folder per version
-    <root>/<layer>/<name>/ledger/part-*.json                     one small record per commit
-
-A write goes to a fresh version folder; only when Spark has committed it is one record
-appended to the table's ledger. The newest record names the current folder, so readers
-never see a half-written table, an upsert can read the current version while writing the
-next, and a job stopped mid-write leaves an orphan folder that nobody reads. Tables are
-also registered in the session catalog as ``<prefix><layer>.<name>`` with their comment and
-properties; a new session finds them again from the ledgers (``Warehouse.attach``).
-
-The ledger is deliberately minimal (location, comment, properties) — it is a pointer, not a
-transaction log. Old versions are kept; removing them is left to the storage's own
-retention.
+Every write makes a folder of its own, ``<root>/<layer>/<name>/<version>``, and then points the table
+``<prefix><layer>.<name>`` in Spark's catalog to it. So a job can read a table while it writes the next
+version, readers never see a half-written one, and of several writers the last one to finish wins.
+Comment and properties of a table lie in the schema of its files, which makes them change together
+with the rows; the catalog shows a copy of them. Where the catalog doesn't know a table, because it
+lives no longer than the session, the newest version on storage is registered again. Old versions
+are kept; removing them is left to the storage's own retention.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import json
+import math
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
-
-LEDGER_SCHEMA = T.StructType(
-    [
-        T.StructField("layer", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("version", T.LongType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("comment", T.StringType()),
-        T.StructField("properties", T.StringType()),
-        T.StructField("committed_at", T.StringType()),
-    ]
-)
+
+from dropmart.functions import drop_date
+
+#: Key of the column metadata that holds a table's comment and properties.
+TABLE_INFO = "table"
 
 
 def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
@@ -51,6 +35,11 @@ def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
     )
 
 
+def table_info(df: DataFrame) -> dict:
+    """``comment`` and ``properties`` of the table that ``df`` was read from, as of the version it reads."""
+    return next((json.loads(f.metadata[TABLE_INFO]) for f in df.schema.fields if TABLE_INFO in f.metadata), {"comment": None, "properties": {}})
+
+
 def column_comments(df: DataFrame) -> dict[str, str]:
     return {f.name: f.metadata["comment"] for f in df.schema.fields if "comment" in (f.metadata or {})}
 
@@ -62,51 +51,48 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = catalog_prefix
-        self._current: dict[tuple[str, str], dict] = {}
-        self._attached = False
-
-    # ------------------------------------------------------------ paths
-    def table_dir(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
 
     def qualified(self, layer: str, name: str) -> str:
         return f"`{self.prefix}{layer}`.`{name}`"
 
-    # ------------------------------------------------------------ ledger
-    def attach(self) -> "Warehouse":
-        """Read every table's newest ledger record and register the tables in the catalog."""
-        self._attached = True
+    # ------------------------------------------------------------ reads
+    def location(self, layer: str, name: str) -> str | None:
+        """Folder of the table's current version, or None when there is no such table."""
+        if not self.spark.catalog.tableExists(self.qualified(layer, name)):
+            newest = self._newest_version(layer, name)
+            if newest is None:
+                return None
+            self._register(layer, name, newest)
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}")
+        return details.filter("col_name = 'Location'").first()["data_type"]
+
+    def _newest_version(self, layer: str, name: str) -> str | None:
+        """Newest version on storage; files appear there only when their job has committed them."""
         try:
-            ledger = self.spark.read.schema(LEDGER_SCHEMA).json(f"{self.root}/*/*/ledger")
+            files = self._files(f"{self.root}/{layer}/{name}")
         except AnalysisException:
-            return self
-        newest = ledger.groupBy("layer", "name").agg(F.max(F.struct("version", "location", "comment", "properties")).alias("r"))
-        for row in newest.select("layer", "name", "r.*").collect():
-            rec = row.asDict()
-            self._current[(rec["layer"], rec["name"])] = rec
-            self._register(rec)
-        return self
-
-    def _record(self, layer: str, name: str) -> dict | None:
-        if not self._attached:
-            self.attach()
-        return self._current.get((layer, name))
+            return None
+        version = F.regexp_extract("path", f"^(.*/{layer}/{name}/[^/]+)/", 1)
+        return files.agg(F.max(F.struct("modificationTime", version.alias("version")))["version"]).first()[0]
 
-    def exists(self, layer: str, name: str) -> bool:
-        return self._record(layer, name) is not None
+    def _files(self, folder: str) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+        return reader.load(folder).select("path", "length", "modificationTime")
 
-    def properties(self, layer: str, name: str) -> dict[str, str]:
-        rec = self._record(layer, name)
-        return json.loads(rec["properties"]) if rec and rec["properties"] else {}
+    def exists(self, layer: str, name: str) -> bool:
+        return self.location(layer, name) is not None
 
-    def location(self, layer: str, name: str) -> str:
-        rec = self._record(layer, name)
-        if rec is None:
+    def read(self, layer: str, name: str) -> DataFrame:
+        location = self.location(layer, name)
+        if location is None:
             raise KeyError(f"table {layer}.{name} does not exist under {self.root}")
-        return rec["location"]
+        return self.spark.read.parquet(location)
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(layer, name))
+    def properties(self, layer: str, name: str) -> dict[str, str]:
+        return table_info(self.read(layer, name))["properties"] if self.exists(layer, name) else {}
+
+    def table_comment(self, layer: str, name: str) -> str | None:
+        return table_info(self.read(layer, name))["comment"] if self.exists(layer, name) else None
 
     # ------------------------------------------------------------ writes
     def write(
@@ -116,84 +102,42 @@ class Warehouse:
         name: str,
         comment: str | None = None,
         properties: dict[str, str] | None = None,
-        max_records_per_file: int | None = None,
-        partition_by: list[str] | None = None,
-        register: bool = True,
     ) -> DataFrame:
-        """Replace a table with ``df``; returns the table as stored.
-
-        ``register=False`` skips the catalog entry (for the many intermediate versions of a
-        replay); the ledger is always written.
-        """
-        rec = self._record(layer, name)
-        version = (rec["version"] if rec else 0) + 1
-        location = f"{self.table_dir(layer, name)}/data/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", max_records_per_file)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(location)
-        self._commit(layer, name, version, location, comment, properties, register)
+        """Replace a table with ``df``; returns the table as stored."""
+        info = json.dumps({"comment": comment, "properties": properties or {}}, sort_keys=True)
+        first = df.schema.fields[0]
+        df = df.withMetadata(first.name, {**first.metadata, TABLE_INFO: info})
+        location = self.store(df, layer, name)
+        self._register(layer, name, location)
         return self.spark.read.schema(df.schema).parquet(location)
 
-    def register(self, layer: str, name: str) -> None:
-        """Point the catalog entry of a table at its current version."""
-        rec = self._record(layer, name)
-        if rec is not None:
-            self._register(rec)
-
-    def _commit(self, layer, name, version, location, comment, properties, register: bool = True) -> None:
-        rec = {
-            "layer": layer,
-            "name": name,
-            "version": version,
-            "location": location,
-            "comment": comment,
-            "properties": json.dumps(properties or {}, sort_keys=True),
-            "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
-        }
-        row = self.spark.range(1).select(
-            *[F.lit(rec[f.name]).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields]
-        )
-        row.write.mode("append").json(f"{self.table_dir(layer, name)}/ledger")
-        self._current[(layer, name)] = rec
-        if register:
-            self._register(rec)
-
-    def _register(self, rec: dict) -> None:
-        schema = f"`{self.prefix}{rec['layer']}`"
-        table = self.qualified(rec["layer"], rec["name"])
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        props = json.loads(rec["properties"]) if rec.get("properties") else {}
-        clauses = [f"CREATE TABLE {table} USING parquet LOCATION {_sql_str(rec['location'])}"]
-        if rec.get("comment"):
-            clauses.append(f"COMMENT {_sql_str(rec['comment'])}")
-        if props:
-            inner = ", ".join(f"{_sql_str(k)} = {_sql_str(str(v))}" for k, v in props.items())
-            clauses.append(f"TBLPROPERTIES ({inner})")
-        self.spark.sql(" ".join(clauses))
-
+    def store(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` to a new folder of the table, which no table points to yet."""
+        location = f"{self.root}/{layer}/{name}/{uuid.uuid4().hex}"
+        df.write.partitionBy(*(partition_by or [])).parquet(location)
+        return location
+
+    def _register(self, layer: str, name: str, location: str) -> None:
+        """Point the table in the catalog to ``location``, making it first where it is new or has other columns."""
+        table, stored = self.qualified(layer, name), self.spark.read.parquet(location)
+        info = table_info(stored)
+        shown = {"comment": info["comment"] or "", **info["properties"]}
+        listed = ", ".join(f"{_sql_str(k)} = {_sql_str(str(v))}" for k, v in shown.items())
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{layer}`")
+        if self.spark.catalog.tableExists(table) and self.spark.table(table).dtypes != stored.dtypes:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION {_sql_str(location)}")
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_str(location)}")
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({listed})")
+        self.spark.catalog.refreshTable(table)
+
+    # ------------------------------------------------------------ upkeep
     def stored_bytes(self, layer: str, name: str) -> int:
         """Bytes of the current version's data files (file listing only, no data read)."""
-        listing = (
-            self.spark.read.format("binaryFile")
-            .option("pathGlobFilter", "*.parquet")
-            .option("recursiveFileLookup", "true")
-            .load(self.location(layer, name))
-        )
-        total = listing.agg(F.sum("length")).first()[0]
-        return int(total or 0)
+        return int(self._files(self.location(layer, name)).agg(F.sum("length")).first()[0] or 0)
 
     def stored_files(self, layer: str, name: str) -> int:
-        listing = (
-            self.spark.read.format("binaryFile")
-            .option("pathGlobFilter", "*.parquet")
-            .option("recursiveFileLookup", "true")
-            .load(self.location(layer, name))
-        )
-        return listing.select("path").count()
+        return self._files(self.location(layer, name)).select("path").count()
 
     def compact(self, layer: str, name: str, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
         """Rewrite a table into files of about ``target_bytes``; same rows, fewer files.
@@ -203,18 +147,21 @@ class Warehouse:
         the split count, else a round-robin ``repartition``. The new version becomes current
         only once all its files are written.
         """
-        import math
-
         n = max(1, math.ceil(self.stored_bytes(layer, name) / max(1, target_bytes)))
         df = self.read(layer, name)
         packed = df.coalesce(n) if n <= df.rdd.getNumPartitions() else df.repartition(n)
-        props = self.properties(layer, name)
-        props["compacted_target_bytes"] = str(target_bytes)
-        return self.write(packed, layer, name, comment=self.table_comment(layer, name), properties=props)
+        properties = {**self.properties(layer, name), "compacted_target_bytes": str(target_bytes)}
+        return self.write(packed, layer, name, comment=self.table_comment(layer, name), properties=properties)
 
-    def table_comment(self, layer: str, name: str) -> str | None:
-        rec = self._record(layer, name)
-        return rec["comment"] if rec else None
+
+def loaded_files(rows: DataFrame) -> dict[str, str]:
+    """For each drop date in ``rows``, a mark of the files it consists of; another file changes it.
+
+    One small row per drop reaches the driver.
+    """
+    files = rows.select(drop_date().alias("day"), "src_file").filter("day IS NOT NULL").distinct()
+    marks = files.groupBy("day").agg(F.concat_ws(":", F.count("*"), F.hex(F.bit_xor(F.xxhash64("src_file")))).alias("files"))
+    return {r["day"].isoformat(): r["files"] for r in marks.collect()}
 
 
 def _sql_str(s: str) -> str:

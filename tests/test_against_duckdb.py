@@ -2,7 +2,7 @@
 
 import pytest
 
-from dropmart.plans import duckdb_sql, jobs, warehouse_jobs
+from dropmart.plans import duckdb_sql, history, jobs, warehouse_jobs
 from tests import oracle
 from tests.conftest import data_dir
 
@@ -57,12 +57,12 @@ def test_matches_duckdb(spark, folder, name):
     assert got == want, oracle.diff(got, want)
 
 
-def test_replay_loop_equals_set_based_state(spark):
+def test_stored_history_equals_set_based_state(spark):
     d = data_dir("sf0.001")
     wh = jobs.mart_warehouse(spark, d)
-    looped = warehouse_jobs.replay_fact_sales(spark, d)
-    want = oracle.rows_of_duck(oracle.duck(d), duckdb_sql.REPLAY_FACT_SALES_SQL, looped.columns)
-    assert oracle.rows_of_spark(looped) == want
+    stored = warehouse_jobs.replay_fact_sales(spark, d)
+    want = oracle.rows_of_duck(oracle.duck(d), duckdb_sql.REPLAY_FACT_SALES_SQL, stored.columns)
+    assert oracle.rows_of_spark(stored) == want
     newest = jobs.scan_latest_drop(spark, d).select("drop_year", "drop_month", "drop_day").first()
     want_date = "%04d-%02d-%02d" % tuple(int(x) for x in newest)
-    assert wh.properties("silver", "fact_sales_history")["loaded_drops"].split(",")[-1] == want_date
+    assert max(history.sales_history(wh).loaded()) == want_date

@@ -1,6 +1,7 @@
 """Calendars, the warehouse table store and compaction."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -38,11 +39,11 @@ def test_table_versions_comments_and_rediscovery(spark, scratch_dir):
     wh = Warehouse(spark, f"{scratch_dir}/wh", catalog_prefix="t_")
     df = with_comments(spark.range(5).withColumnRenamed("id", "n"), {"n": "original_name: N"})
     wh.write(df, "silver", "numbers", comment="first", properties={"k": "v"})
-    assert column_comments(Warehouse(spark, f"{scratch_dir}/wh").attach().read("silver", "numbers")) == {"n": "original_name: N"}
     prev = wh.read("silver", "numbers")
     doubled = with_comments(prev.withColumn("n", F.col("n") * 2), column_comments(prev))
     wh.write(doubled, "silver", "numbers", comment="second")
-    fresh = Warehouse(spark, f"{scratch_dir}/wh", catalog_prefix="t_").attach()
+    spark.sql("DROP TABLE t_silver.numbers")  # as in a new session whose catalog starts empty
+    fresh = Warehouse(spark, f"{scratch_dir}/wh", catalog_prefix="t_")
     back = fresh.read("silver", "numbers")
     assert sorted(r["n"] for r in back.collect()) == [0, 2, 4, 6, 8]
     assert column_comments(back) == {"n": "original_name: N"}
@@ -58,3 +59,11 @@ def test_compaction_keeps_rows(spark, scratch_dir):
     out = wh.compact("bronze", "many_files", target_bytes=1 << 30)
     assert wh.stored_files("bronze", "many_files") == 1
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_writers_at_once(spark, scratch_dir):
+    write = lambda i: Warehouse(spark, f"{scratch_dir}/wh", "w_").write(spark.range(i + 1), "silver", "numbers", properties={"n": str(i)}).count()
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(write, range(12))) == list(range(1, 13))
+    wh = Warehouse(spark, f"{scratch_dir}/wh", "w_")
+    assert wh.read("silver", "numbers").count() == int(wh.properties("silver", "numbers")["n"]) + 1

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from dropmart.plans import history, sales
 from dropmart.sources.tables import Warehouse
 from tests.test_operators import _sales_rows
@@ -27,33 +29,45 @@ def _sorted(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_fact_replay_resume_and_reload(spark, scratch_dir):
+def test_fact_resumes_reloads_and_rolls_back(spark, scratch_dir):
     rows = _drops(spark)
     want = _sorted(sales.history_state(rows))
-    wh = Warehouse(spark, f"{scratch_dir}/a")
-    history.replay_fact(wh, rows, stop_after=2)
-    assert history.loaded_drops(wh, "silver", "fact_sales_history") == {dt.date(2006, 1, 9), dt.date(2006, 2, 1)}
-    resumed = history.replay_fact(wh, rows)
-    assert _sorted(resumed) == want
-    assert _sorted(history.replay_fact(wh, rows)) == want
-    reloaded = history.reload_drop(wh, resumed, rows, dt.date(2006, 10, 1), "repaired")
-    assert _sorted(reloaded) == want
-    fixed = history.reload_drop(wh, resumed, rows, dt.date(2006, 1, 9), "repaired")
-    north = [r for r in _sorted(fixed) if r[0] == dt.date(2006, 1, 1) and r[1] == "NORTH"]
+    fact = history.sales_history(Warehouse(spark, f"{scratch_dir}/a", "a_"))
+    fact.load(rows, stop_after=2)
+    assert list(fact.loaded()) == ["2006-01-09", "2006-02-01"]
+    assert _sorted(fact.load(rows)) == want
+    version = fact.wh.location("silver", fact.name)
+    assert _sorted(fact.load(rows)) == want and fact.wh.location("silver", fact.name) == version
+
+    assert _sorted(fact.reload(rows, "2006-10-01")) == want
+    north = [r for r in _sorted(fact.reload(rows, "2006-01-09")) if r[0] == dt.date(2006, 1, 1) and r[1] == "NORTH"]
     assert [(r[6], r[7]) for r in north] == [(sales_decimal("10.0000"), dt.date(2006, 1, 9))]
+    assert _sorted(fact.load(rows)) == want  # a reload changes the stored fact, not the drops' totals
+
+    without = fact.roll_back("2006-02-01")
+    assert _sorted(without) == _sorted(sales.history_state(rows.filter("src_file != 'b'")))
+    assert "2006-02-01" not in fact.loaded()
+    assert _sorted(fact.roll_back("1999-01-01")) == _sorted(without)
+    assert _sorted(fact.load(rows)) == want
 
 
-def test_late_drop_enters_the_history(spark, scratch_dir):
+def test_late_drops_and_files_enter_the_history(spark, scratch_dir):
     rows = _drops(spark)
-    late = "src_file = 'b'"  # the drop of February arrives after those of March and October
-    wh = Warehouse(spark, f"{scratch_dir}/late")
-    history.replay_fact(wh, rows.filter(f"NOT {late}"))
-    assert _sorted(history.replay_fact(wh, rows)) == _sorted(sales.history_state(rows))
-    history.replay_brand_dimension(wh, rows.filter(f"NOT {late}"))
-    before = {r["brand_code"]: tuple(r) for r in wh.read("silver", "dim_brand_history").collect()}
-    after = {r["brand_code"]: tuple(r) for r in history.replay_brand_dimension(wh, rows).collect()}
-    assert set(after) - set(before) == {"30"}
-    assert all(after[code] == row for code, row in before.items())
+    wh = Warehouse(spark, f"{scratch_dir}/late", "late_")
+    early = rows.filter("src_file != 'b'").filter("brand_nm IS NULL OR brand_nm != 'FIG'")  # without the drop of February
+    history.sales_history(wh).load(early)
+    more = rows.union(rows.filter("src_file = 'c'").withColumns({"src_file": F.lit("c2"), "Volume": F.lit("5")}))  # and another file for March
+    assert _sorted(history.sales_history(wh).load(more)) == _sorted(sales.history_state(more))
+
+
+def test_a_late_drop_renames_what_no_later_one_holds(spark, scratch_dir):
+    rows = _drops(spark).filter("CE_BRAND_FLVR = '10'")
+    named = lambda file, name, month: rows.filter("src_file = 'a'").withColumns({"src_file": F.lit(file), "BRAND_NM": F.lit(name), "drop_month": F.lit(month)})
+    january, february, march = named("a", "OLD", "1"), named("b", "NEW", "2"), named("c", "OTHER", "3").withColumn("CE_BRAND_FLVR", F.lit("11"))
+    wh = Warehouse(spark, f"{scratch_dir}/names", "names_")
+    history.merge_drops(wh, january.union(march), history.BRAND)
+    merged = history.merge_drops(wh, january.union(february).union(march), history.BRAND)
+    assert {r["brand_code"]: r["brand_name"] for r in merged.collect()} == {"": "", "10": "NEW", "11": "OTHER"}
 
 
 def sales_decimal(s):
@@ -67,6 +81,6 @@ def test_brand_dimension_replay_equals_set_based_state(spark, scratch_dir):
     want = _sorted(history.brand_dimension_state(rows))
     assert (4, "05", "FIG", dt.date(2006, 3, 1)) in want
     assert (1, "10", None, dt.date(2006, 1, 9)) in want
-    wh = Warehouse(spark, f"{scratch_dir}/b")
-    history.replay_brand_dimension(wh, rows, stop_after=1)
-    assert _sorted(history.replay_brand_dimension(wh, rows)) == want
+    wh = Warehouse(spark, f"{scratch_dir}/b", "b_")
+    history.merge_drops(wh, rows, history.BRAND, stop_after=1)
+    assert _sorted(history.merge_drops(wh, rows, history.BRAND)) == want

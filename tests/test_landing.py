@@ -1,7 +1,9 @@
 """Landing-file jobs against a plain-Python reading of the same bytes, file by file."""
 
 import csv
+import datetime as dt
 import io
+import os
 import re
 
 import pyarrow.parquet as pq
@@ -9,6 +11,7 @@ import pytest
 
 from dropmart.plans import landing_jobs
 from dropmart.sources import landing
+from dropmart.sources.registry import misread_files, read_registered
 from tests.conftest import data_dir
 
 MARKS16 = (b"\xff\xfe", b"\xfe\xff")
@@ -175,3 +178,31 @@ def test_damaged_parquet_is_reported(spark):
     # Deliberately broken bytes, made up for this test.
     broken = spark.createDataFrame([("x/a", bytearray(b"PAR1 nothing PAR1"))], "path string, content binary")
     assert [tuple(r) for r in landing.parquet_cells(broken).collect()] == [("x/a", None, None, None, "damaged Parquet file")]
+
+
+def test_options_that_misread_a_file(spark):
+    # Made-up files of one feed that is registered with three sets of options.
+    folder = "/landing/a/b/feed/2024/1/1/"
+    rows = [("ascii", b"a;b\n1;2\n"), ("utf8", "a;b\né;2\n".encode()), ("latin", "a;b\né;2\n".encode("latin-1")), ("wide", "a;b\né;2\n".encode("utf-16")), ("commas", b"a,b\n1,2\n"), ("empty", b"")]
+    landed = spark.createDataFrame([(folder + n, dt.datetime(2024, 1, 1), len(c), bytearray(c)) for n, c in rows], "path string, modification_time timestamp, length bigint, content binary")
+    registry = spark.createDataFrame([("feed", "csv", ";", None), ("feed", "csv", ";", "iso-8859-1"), ("feed", "csv", ";", "klingon"), ("feed", "parquet", "", "")], "name string, type string, sep string, encoding string")
+    got = {(r["path"].removeprefix(folder), r["type"], r["encoding"]): r["problem"] for r in misread_files(registry, landing.profile_files(landed)).collect()}
+    assert len(got) == 20 and {v for k, v in got.items() if k[1] == "parquet"} == {"format"} and {v for k, v in got.items() if k[2] == "klingon"} == {"encoding"}
+    assert {n: (got[n, "csv", None], got[n, "csv", "iso-8859-1"]) for n, _ in rows[:-1]} == {
+        "ascii": (None, None), "utf8": (None, "encoding"), "latin": ("encoding", None), "wide": ("encoding", "encoding"), "commas": ("separator", "separator")}
+
+
+def test_registered_files_are_read_with_their_options(spark, scratch_dir):
+    # Made-up deliveries of two feeds: text in ISO-8859-1 over two drops, and Parquet.
+    for drop, rows in (("2024/1/31", "café;1\n\"a;b\";2\n"), ("2024/02/29", "tea;3\n")):
+        os.makedirs(f"{scratch_dir}/text/{drop}")
+        with open(f"{scratch_dir}/text/{drop}/f.csv", "w", encoding="latin-1") as f:
+            f.write("name;n\n" + rows)
+    spark.range(4).write.parquet(f"{scratch_dir}/numbers/2024/1/31")
+    rows = [("text", f"{scratch_dir}/text", "csv", ";", "ISO-8859-1"), ("numbers", f"{scratch_dir}/numbers/", "parquet", "", "")]
+    registry = spark.createDataFrame(rows, "name string, path string, type string, sep string, encoding string")
+    assert sorted(map(tuple, read_registered(spark, registry, "text").collect())) == [("a;b", "2"), ("café", "1"), ("tea", "3")]
+    assert [tuple(r) for r in read_registered(spark, registry, "text", "2024/02/29").collect()] == [("tea", "3")]
+    assert read_registered(spark, registry, "numbers").count() == 4
+    with pytest.raises(KeyError, match="not registered"):
+        read_registered(spark, registry, "other")

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from dropmart.operators.dimension import merge_dimension, members, snapshot_changes, upsert, with_unknown
-from dropmart.operators.keys import assign_keys, key_stats
+from dropmart.operators.keys import assign_keys, key_stats, missing_keys
 from dropmart.plans import sales
 
 
@@ -133,3 +133,12 @@ def test_reconcile_daily_and_monthly(spark):
     got = sorted((tuple(r) for r in monitoring.reconcile(daily, monthly).collect()), key=repr)
     assert got == sorted([("200601", 2, 1, Decimal("1.5000"), Decimal("1.5000"), True),
                           (None, 1, 1, Decimal("2.0000"), Decimal("2.0000"), True)], key=repr)
+
+
+def test_missing_keys(spark):
+    ids = [-1, 0, 1, 2, 5, 9, 10, 10, 31]
+    dim = spark.createDataFrame([(i,) for i in ids], "brand_id bigint")
+    for span in (4, 10, 1 << 16):
+        assert sorted(r[0] for r in missing_keys(dim, "brand_id", span).collect()) == sorted(set(range(1, 32)) - set(ids))
+    assert missing_keys(dim.filter("brand_id < 1"), "brand_id").count() == 0
+    assert missing_keys(dim.limit(0), "brand_id").count() == 0
