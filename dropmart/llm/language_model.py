@@ -23,7 +23,7 @@ from dropmart.llm.wordhash import SPACED, hash_words, mix, text_slices
 #: Factor for each step back to a shorter n-gram.
 BACKOFF = 0.4
 #: N-grams in a part of the count table, about.
-PART_GRAMS = 4_000_000
+PART_GRAMS = 1_000_000
 
 _HALF = np.uint64(32)
 
@@ -42,11 +42,11 @@ def _store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each slice: its documents' keys and lengths and their words as 32-bit hashes."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        keys = batch.column("doc_key").to_numpy()
         for first, end, data, offsets in text_slices(batch.column("text")):
             words, begins = hash_words(data, offsets, SPACED)
-            values = (keys[first:end], np.diff(begins), (words >> _HALF).astype(np.uint32))
-            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([len(words)]), *(pa.array([v.tobytes()], type=pa.binary()) for v in values)],
+            values = (np.diff(begins), (words >> _HALF).astype(np.uint32))
+            keys = pa.ListArray.from_arrays(pa.array([0, end - first], type=pa.int32()), batch.column("id").slice(first, end - first))
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([len(words)]), keys, *(pa.array([v.tobytes()], type=pa.binary()) for v in values)],
                                              ["slice", "n_words", "keys", "lengths", "words"])
             number += 1
 
@@ -112,19 +112,19 @@ def _score(parts: int, corpus_words: int):
         first = bigrams >> _HALF == 0
         context = np.concatenate([np.zeros(1, np.int64), single[:-1]])
         others = np.maximum(1, corpus_words - np.bincount(doc, minlength=len(lengths) // 8))[doc]
-        alone = BACKOFF * np.maximum(single, 0.5) / others  # an unseen word counts as half of one
+        alone = np.where(first, 1.0, BACKOFF) * np.maximum(single, 0.5) / others  # an unseen word counts as half of one
         follows = np.where(first, 0, double) / np.maximum(1, context)
         return doc, np.log(np.where(follows > 0, np.minimum(follows, 1.0), alone))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, lengths, words, answers in zip(*(batch.column(c).to_pylist() for c in ("keys", "lengths", "words", "answers"))):
+            for keys, lengths, words, answers in zip(batch.column("keys"), *(batch.column(c).to_pylist() for c in ("lengths", "words", "answers"))):
                 n = np.frombuffer(lengths, dtype=np.int64)
                 total = np.zeros(len(n))
                 if words:
                     doc, logs = log_scores({a["part"]: a["totals"] for a in answers}, lengths, words)
                     total = np.bincount(doc, weights=logs, minlength=len(n))
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(keys, dtype=np.int64)), pa.array(n), pa.array(total)], ["doc_key", "n_words", "log_score"])
+                yield pa.RecordBatch.from_arrays([keys.values, pa.array(n), pa.array(total)], ["id", "n_words", "log_score"])
 
     return score
 
@@ -133,18 +133,20 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", pa
     """Every document row's key, ``n_words``, ``log_score`` (sum over its words) and ``mean_log_score``.
 
     A word scores by how often it follows the word before it in the other documents, or, if it never
-    does, by its own frequency there times BACKOFF. Words end at white space, and ASCII case is ignored.
-    Null and empty texts score 0 with a null mean. Copies of a document count as other documents.
+    does, by its own frequency there times BACKOFF; the first word has none before it and no such factor.
+    Words end at white space, and ASCII case is ignored. Null and empty texts score 0 with a null mean.
+    Copies of a document count as other documents. Keys may be of any type, null or repeated.
     """
-    rows = docs.select(F.col(key).cast("bigint").alias("doc_key"), F.col(text).cast("string").alias("text"))
-    slices = stage(rows.mapInArrow(_store_words, "slice bigint, n_words bigint, keys binary, lengths binary, words binary"), "corpus-words")
+    kind = docs.schema[key].dataType.simpleString()
+    rows = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
+    slices = stage(rows.mapInArrow(_store_words, f"slice bigint, n_words bigint, keys array<{kind}>, lengths binary, words binary"), "corpus-words")
     words = slices.agg(F.sum("n_words")).first()[0] or 0
     parts = 1 + words // part_grams
     sent = slices.select("slice", "lengths", "words").mapInArrow(_send(parts), "part bigint, slice bigint, grams binary, n binary")
     answers = sent.groupBy("part").applyInArrow(_total, "slice bigint, part bigint, totals binary")
     answers = answers.groupBy("slice").agg(F.collect_list(F.struct("part", "totals")).alias("answers"))  # as long as the slice
-    scored = slices.join(answers, "slice", "left").select("keys", "lengths", "words", "answers").mapInArrow(_score(parts, words), "doc_key bigint, n_words bigint, log_score double")
-    return scored.select(F.col("doc_key").alias(key), "n_words", "log_score", F.expr("try_divide(log_score, n_words)").alias("mean_log_score"))
+    scored = slices.join(answers, "slice", "left").select("keys", "lengths", "words", "answers").mapInArrow(_score(parts, words), f"id {kind}, n_words bigint, log_score double")
+    return scored.select(F.col("id").alias(key), "n_words", "log_score", F.expr("try_divide(log_score, n_words)").alias("mean_log_score"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

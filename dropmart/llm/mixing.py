@@ -1,16 +1,14 @@
 """Mix documents to target domain weights when each document belongs to several domains a little.
 
 A logistic regression, fitted to a bounded sample of labelled documents, gives every document a
-probability for each domain. Projected gradient steps then
-find a rate for each document, nonnegative and as near to 1 as the targets allow, so that the
-expected tokens of each domain match its share. The gradient is scaled by the domains' matrix of
-tokens, so that small domains move as fast as large ones. A step sends only the domains' totals to
-the driver; the tasks rebuild the rates from one pull for each domain, so no rates are stored
-between steps.
+probability for each domain. Projected gradient steps then find a nonnegative rate for each document,
+so that the expected tokens of each domain come as near to its share as they can. A step sends only
+the domains' totals to the driver, and the tasks rebuild the rates from the steps made so far.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Collection, Iterator
 
 import numpy as np
@@ -19,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropmart.llm.staging import stage
-from dropmart.llm.wordhash import ALPHANUMERIC, SPACED, hash_words, text_slices
+from dropmart.llm.wordhash import ALPHANUMERIC, SPACED, distinct, hash_words, text_slices
 
 #: Labelled documents that the classifier is trained and calibrated on, at most.
 SAMPLE_ROWS = 20_000
@@ -38,14 +36,14 @@ def _shape(data: np.ndarray, offsets: np.ndarray, words: np.ndarray, lengths: np
     kinds = np.zeros((2, len(data) + 1), dtype=np.int64)
     for kind, (a, b) in zip(kinds, ((33, 48), (65, 91))):
         np.cumsum((data >= a) & (data < b), out=kind[1:])
-    different = np.bincount(np.unique(words) >> SLOT_BITS, minlength=len(lengths)) / np.maximum(1, lengths)
+    different = np.bincount(distinct(words) >> SLOT_BITS, minlength=len(lengths)) / np.maximum(1, lengths)
     shares = [*((kind[offsets[1:]] - kind[offsets[:-1]]) / size for kind in kinds), different]
     for i, share in enumerate(shares):
         yield (text << SLOT_BITS) | (8 * i + np.minimum(7, (8 * share).astype(np.int64)))
 
 
-def _features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """First row, words of each text, and the distinct pairs of text and slot in each slice."""
+def _features(texts: pa.Array, telling: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """First row, words of each text, and the distinct pairs of text and slot (only ``telling`` ones) in each slice."""
     for first, end, data, offsets in text_slices(texts):
         seen = []
         for salt, word_bytes in enumerate((SPACED, ALPHANUMERIC)):  # with and without the marks around a word
@@ -54,7 +52,10 @@ def _features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np
             seen.append((text << SLOT_BITS) | ((words >> np.uint64(64 - SLOT_BITS)).astype(np.int64) ^ (salt * 0x5555)))
             if not salt:
                 lengths = np.diff(begins)
-        seen = np.unique(np.concatenate([*seen, *_shape(data, offsets, seen[0], lengths)]))
+        seen = [*seen, *_shape(data, offsets, seen[0], lengths)]
+        if telling is not None:
+            seen = [x[telling[x & ((1 << SLOT_BITS) - 1)]] for x in seen]
+        seen = distinct(np.concatenate(seen))
         yield first, lengths, seen >> SLOT_BITS, seen & ((1 << SLOT_BITS) - 1)
 
 
@@ -68,7 +69,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _scores(texts: pa.Array, weights: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Score of each domain; its last weight is the intercept."""
-    for first, lengths, text, slot in _features(texts):
+    for first, lengths, text, slot in _features(texts, (weights[:, :-1] != 0).any(axis=0)):
         yield first, lengths, np.stack([np.bincount(text, weights=w[slot], minlength=len(lengths)) + w[-1] for w in weights], axis=1)
 
 
@@ -119,8 +120,7 @@ def train_classifier(docs: DataFrame, labelled: DataFrame, domains: list[str], k
 
     def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, lengths, text, slot in _features(batch.column("text")):
-                text, slot = text[telling[slot]], slot[telling[slot]]
+            for first, lengths, text, slot in _features(batch.column("text"), telling):
                 splits = np.searchsorted(text, np.arange(len(lengths) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch.column("domain").slice(first, len(lengths)), pa.ListArray.from_arrays(pa.array(splits), pa.array(slot.astype(np.int32)))], ["domain", "slots"])
 
@@ -151,59 +151,64 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     return rows.mapInArrow(predict, f"doc_key bigint, id {docs.schema[key].dataType.simpleString()}, tokens bigint, posterior array<double>").withColumnRenamed("id", key)
 
 
-def _rates(p: np.ndarray, pulls: np.ndarray, most: np.ndarray) -> np.ndarray:
-    """Rates of documents when each domain raises or lowers them by its pull; ``most`` is the highest for its own documents."""
-    return np.clip(1 + p @ pulls, 0.0, most[p.argmax(axis=1)])
+def _rates(p: np.ndarray, steps: list[np.ndarray], most: np.ndarray) -> np.ndarray:
+    """Rates of documents after all steps, each followed by the way back into the allowed range.
+
+    A step moves each domain's documents up or down; ``most`` is the highest rate of a domain's own.
+    """
+    highest = most[p.argmax(axis=1)]
+    rate = np.minimum(1.0, highest)
+    for step in steps:
+        rate = np.clip(rate + p @ step, 0.0, highest)
+    return rate
 
 
 def _matrix(batch: pa.RecordBatch, k: int) -> np.ndarray:
     return batch.column("posterior").flatten().to_numpy().reshape(-1, k)
 
 
-def fit_rates(posteriors: DataFrame, targets: np.ndarray, most: np.ndarray) -> np.ndarray:
-    """Pulls by which the domains' expected tokens match ``targets``; an error if none are found.
+def fit_rates(posteriors: DataFrame, targets: np.ndarray, most: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Steps to the rates whose expected tokens come nearest to ``targets``, and the tokens that they give.
 
-    ``most`` is the highest rate of each domain's documents. Where it is finite, the target is a limit
-    and the domain is never pulled up; where it is 0, the domain's documents go and it has no pull.
+    Projected gradient descent on the squared error, over the rates of all documents at once. They
+    follow from the few steps made, so none are stored. The error is measured in units that each
+    domain can be moved by, so small domains move as fast as large ones. ``most`` is the highest rate
+    of each domain's documents. Where it is finite, the target is a limit and the domain is never
+    pulled up; where it is 0, its documents go.
     """
     k = len(targets)
     limited, left_out = np.isfinite(most), most == 0
 
-    def totals(pulls: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        """Domains' tokens, how they change with the pulls, and the value that the best pulls maximise."""
+    def totals(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Domains' tokens, and how they change when the documents move that are not at the end of their range."""
 
         def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(k + k * k + 1)
+            total = np.zeros(k + k * k)
             for batch in batches:
                 p, n = _matrix(batch, k), batch.column("tokens").to_numpy()
-                rate, pulled = _rates(p, pulls, most), 1 + p @ pulls
-                moves = p[rate == pulled]
-                total += np.concatenate([(rate * n) @ p, ((moves * n[rate == pulled, None]).T @ moves).reshape(-1), [n @ (rate * pulled - rate ** 2 / 2)]])
+                rate = _rates(p, steps, most)
+                free = n * (rate > 0) * ((rate < most[p.argmax(axis=1)]) | (not steps))
+                total += np.concatenate([(rate * n) @ p, ((p * free[:, None]).T @ p).reshape(-1)])
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["i", "x"])
 
-        found = np.zeros(k + k * k + 1)
+        found = np.zeros(k + k * k)
         for row in posteriors.select("tokens", "posterior").mapInArrow(sums, "i bigint, x double").groupBy("i").agg(F.sum("x").alias("x")).collect():
             found[row["i"]] = row["x"]
-        return found[:k], found[k:-1].reshape(k, k), pulls @ targets - found[-1]
+        return found[:k], found[k:].reshape(k, k)
 
-    pulls, step, best = np.zeros(k), np.zeros(k), -np.inf
+    steps, best = [], np.inf
     for _ in range(MAX_STEPS):
-        tokens, matrix, value = totals(pulls + step)
-        if value < best - 1e-12 * abs(best):  # too far
-            step = step / 2
+        tokens, matrix = totals(steps)
+        error = np.where(left_out | limited & (tokens <= targets), 0.0, targets - tokens)
+        size = ((error / np.maximum(1, targets)) ** 2).sum()
+        if size > best:  # too far
+            steps[-1] = steps[-1] / 2
             continue
-        pulls, best = pulls + step, value
-        free = ~(left_out | limited & (pulls >= 0) & (tokens <= targets))
-        if (np.abs(tokens - targets) <= TOLERANCE * targets)[free].all():
-            return pulls
-        matrix = matrix + max(1e-9, 1e-9 * np.trace(matrix)) * np.eye(k)
-        while True:  # at most once for each limited domain
-            step = np.where(free, 0.0, -pulls)
-            step[free] = np.linalg.solve(matrix[np.ix_(free, free)], (targets - tokens - matrix @ step)[free])
-            if not (raised := free & limited & (pulls + step > 0)).any():
-                break
-            free = free & ~raised
-    raise ValueError(f"no rates give the domains {targets.round().tolist()} tokens; the nearest found give {tokens.round().tolist()}")
+        if (np.abs(error) <= TOLERANCE * targets).all() or size > 0.999 * best:
+            break
+        best = size
+        steps.append(np.linalg.solve(matrix + max(1e-9, 1e-6 * np.trace(matrix)) * np.eye(k), error))
+    return steps, tokens
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], total: float | None = None, key: str = "doc_id", text: str = "text", at_most: Collection[str] = ()) -> DataFrame:
@@ -214,8 +219,8 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
     its documents all stay. Documents whose likeliest domain has a weight of 0 are left out. The weights
     of the domains ``at_most`` are limits: their documents are never repeated. ``copies`` is the rate rounded up or down at random, by a hash of the
     document. Null and empty texts have no tokens and a posterior of their own kind. With no labels all
-    domains are equally likely. Repeated rows have equal rates. Targets that no rates meet, as those of
-    a domain without documents, are an error.
+    domains are equally likely. Repeated rows have equal rates. Where no rates meet the targets, as with a
+    domain without documents, the nearest are taken, and a warning says how many tokens each domain gets.
     """
     domains = list(weights)
     share = np.array([weights[d] for d in domains]) / sum(weights.values())
@@ -224,12 +229,15 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
         top = int(share.argmax())
         total = 1.02 * (posteriors.agg(F.sum(F.col("tokens") * F.col("posterior")[top])).first()[0] or 0.0) / share[top]
     most = np.array([0.0 if not weights[d] else 1.0 if d in at_most else np.inf for d in domains])
-    pulls = fit_rates(posteriors, share * total, most)
+    steps, tokens = fit_rates(posteriors, share * total, most)
     k = len(domains)
+    off = {d: f"{got:.0f} of {wanted:.0f}" for d, got, wanted, limit in zip(domains, tokens, share * total, most) if limit and (got - wanted > 0.01 * wanted or limit == np.inf and wanted - got > 0.01 * wanted)}
+    if off:
+        warnings.warn(f"no rates give these domains their tokens: {off}", stacklevel=2)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_rates(_matrix(batch, k), pulls, most))], [*batch.schema.names, "rate"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_rates(_matrix(batch, k), steps, most))], [*batch.schema.names, "rate"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in posteriors.schema)
     chance = F.shiftrightunsigned(F.xxhash64("doc_key", F.lit(7)), 11) / F.lit(float(1 << 53))

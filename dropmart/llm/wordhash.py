@@ -140,6 +140,14 @@ def growing_grams(words: np.ndarray, longest: int) -> Iterator[np.ndarray]:
         yield grams
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted different values; many times faster than ``np.unique`` on millions of integers."""
+    values = np.sort(values)
+    first = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
+
+
 def binary_column(parts: list[np.ndarray]) -> pa.Array:
     """One binary value for each numpy array."""
     return pa.array([p.tobytes() for p in parts], type=pa.binary())

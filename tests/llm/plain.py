@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from math import log
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -98,3 +99,20 @@ def trie(convs):
             saved[node[:d]] += (len(convs_here) - 1) * len(node[-1][1]) if node else 0
     for node, ids in members.items():
         yield ids[0], len(node), members[node[:-1]][0] if node else None, len(ids), children[node], leaves[node], saved[node], [c for c in ids if len(convs[c]) == len(node)]
+
+
+def backoff_scores(docs, backoff=0.4):
+    """(key, log score) of each document by the words and word pairs of all others."""
+    words = {key: SPACED.findall((text or "").translate(LOWER)) for key, text in docs}
+    singles, pairs = Counter(), Counter()
+    for w in words.values():
+        singles.update(w)
+        pairs.update(zip(w, w[1:]))
+    for key, w in words.items():
+        own, own_pairs, others = Counter(w), Counter(zip(w, w[1:])), max(1, singles.total() - len(w))
+        score = 0.0
+        for before, word in zip([None, *w], w):
+            follows = (pairs[before, word] - own_pairs[before, word]) / max(1, singles[before] - own[before]) if before is not None else 0
+            alone = max(singles[word] - own[word], 0.5) / others
+            score += log(min(follows, 1) if follows > 0 else alone * (1 if before is None else backoff))
+        yield key, score

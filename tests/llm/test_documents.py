@@ -109,11 +109,22 @@ def test_small_domains_reach_their_targets(spark):
     rows = [(989, [1.0, 0.0, 0.0])] * 100 + [(100, [0.0, 1.0, 0.0])] + [(1000, [0.0, 0.0, 1.0])]
     posteriors = spark.createDataFrame(rows, "tokens bigint, posterior array<double>")
     targets, most = np.array([0.96, 0.02, 0.02]) * 100_000, np.full(3, np.inf)
-    pulls = mixing.fit_rates(posteriors, targets, most)
-    used = sum(n * mixing._rates(np.array([p]), pulls, most)[0] * np.array(p) for n, p in rows)
-    assert used == pytest.approx(targets, rel=0.01)
-    with pytest.raises(ValueError, match="no rates"):
-        mixing.fit_rates(posteriors.filter("posterior[1] = 0"), targets, most)
+    steps, tokens = mixing.fit_rates(posteriors, targets, most)
+    used = sum(n * mixing._rates(np.array([p]), steps, most)[0] * np.array(p) for n, p in rows)
+    assert used == pytest.approx(targets, rel=0.01) and used == pytest.approx(tokens)
+    # Nothing can stand for a domain without documents; the others still get their tokens.
+    _, tokens = mixing.fit_rates(posteriors.filter("posterior[1] = 0"), targets, most)
+    assert tokens == pytest.approx(targets * [1, 0, 1], rel=0.01)
+
+
+def test_rates_are_the_nearest_that_there_are(spark):
+    # Made-up posteriors: every document of the second domain is half of the third, so no rates give it more tokens.
+    rows = [(100, [1.0, 0.0, 0.0])] * 9 + [(100, [0.0, 0.5, 0.5])]
+    posteriors = spark.createDataFrame(rows, "tokens bigint, posterior array<double>")
+    steps, tokens = mixing.fit_rates(posteriors, np.array([900.0, 80.0, 20.0]), np.full(3, np.inf))
+    assert tokens == pytest.approx([900, 50, 50], rel=0.01)
+    with pytest.warns(UserWarning, match="no rates give"):
+        mixing.mixed_documents(spark, data_dir("sf0.001")).count()
 
 
 def test_pipeline_repeats_no_junk_and_drops_toxic_text(spark):
@@ -133,8 +144,16 @@ def test_scores_leave_the_document_out(spark):
     docs = spark.createDataFrame([(1, "a b a b"), (2, "a b"), (3, None), (4, "")], "doc_id bigint, text string")
     got = {r["doc_id"]: r["log_score"] for r in language_model.score_documents(docs, part_grams=2).collect()}
     # Document 2: "a" occurs 2 times in the 4 other words, and "b" always follows "a" there.
-    assert got[2] == pytest.approx(-1.6094379, abs=1e-6)
+    assert got[2] == pytest.approx(-0.6931472, abs=1e-6)
     assert (got[3], got[4]) == (0, 0)
+    named = spark.createDataFrame([("x", "a b a b"), (None, "a b"), (None, "c")], "name string, text string")
+    assert {(r["name"], r["n_words"]) for r in language_model.score_documents(named, key="name").collect()} == {("x", 4), (None, 2), (None, 1)}
+
+
+def test_scores_equal_a_plain_model(spark):
+    docs = [tuple(r) for r in spark.read.parquet(f"{data_dir('odd')}/documents.parquet").select("doc_id", "text").collect()]
+    got = {r["doc_id"]: r["log_score"] for r in language_model.document_scores(spark, data_dir("odd")).collect()}
+    assert got == pytest.approx(dict(plain.backoff_scores(docs)), rel=1e-6)
 
 
 def test_licences(spark):
