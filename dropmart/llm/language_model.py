@@ -77,7 +77,8 @@ def _distinct(lengths: bytes, words: bytes, parts: int) -> Iterator[tuple[int, n
 def _send(parts: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, lengths, words in zip(*(batch.column(c).to_pylist() for c in ("slice", "lengths", "words"))):
+            for i in range(batch.num_rows):  # a slice at a time, since a batch may hold many
+                number, lengths, words = (batch.column(c)[i].as_py() for c in ("slice", "lengths", "words"))
                 rows = [(part, number, _pack(grams), _pack(n.astype(np.uint32))) for part, grams, n in _distinct(lengths, words, parts)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], ["part", "slice", "grams", "n"])
@@ -118,13 +119,14 @@ def _score(parts: int, corpus_words: int):
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, lengths, words, answers in zip(batch.column("keys"), *(batch.column(c).to_pylist() for c in ("lengths", "words", "answers"))):
+            for i in range(batch.num_rows):
+                lengths, words, answers = (batch.column(c)[i].as_py() for c in ("lengths", "words", "answers"))
                 n = np.frombuffer(lengths, dtype=np.int64)
                 total = np.zeros(len(n))
                 if words:
                     doc, logs = log_scores({a["part"]: a["totals"] for a in answers}, lengths, words)
                     total = np.bincount(doc, weights=logs, minlength=len(n))
-                yield pa.RecordBatch.from_arrays([keys.values, pa.array(n), pa.array(total)], ["id", "n_words", "log_score"])
+                yield pa.RecordBatch.from_arrays([batch.column("keys")[i].values, pa.array(n), pa.array(total)], ["id", "n_words", "log_score"])
 
     return score
 

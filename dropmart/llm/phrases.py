@@ -31,6 +31,8 @@ from dropmart.operators.ranking import top_n
 SAMPLE, LOWERED = 1 / 16, 0.5
 #: Bits of the table for each phrase in it, and 2 ** of the most bits that it may have.
 TABLE_BITS_EACH, MOST_TABLE_BITS = 16, 28
+#: Bits for each phrase in the table of the documents that phrases are read from.
+PLACE_BITS_EACH = 256
 
 _ENDS_PIECE = np.zeros(256, dtype=bool)
 _ENDS_PIECE[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
@@ -46,9 +48,9 @@ class _Table:
         self.bits, self.data = bits, data
 
     @classmethod
-    def of(cls, phrases: DataFrame) -> "_Table":
+    def of(cls, phrases: DataFrame, bits_each: int = TABLE_BITS_EACH) -> "_Table":
         """Table of the column ``phrase``; a map of 4 KB for every 32,768 bits reaches the driver, 32 MB at most."""
-        bits = min(MOST_TABLE_BITS, max(15, (TABLE_BITS_EACH * phrases.count()).bit_length()))
+        bits = min(MOST_TABLE_BITS, max(15, (bits_each * phrases.count()).bit_length()))
         slot = F.shiftrightunsigned("phrase", 64 - bits)
         maps = phrases.groupBy(F.floor(slot / _BITMAP).alias("at")).agg(F.bitmap_construct_agg(slot % _BITMAP).alias("map")).collect()
         data = np.zeros((1 << bits) // _BITMAP * (_BITMAP // 8), dtype=np.uint8)
@@ -64,11 +66,11 @@ class _Table:
 class _Pieces:
     """Words of a slice, with their language and the number of words from each to the end of its piece."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, langs: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, docs: np.ndarray):
         self.data = lower_case(data)
         self.starts, self.ends, self.begins = word_bounds(self.data, offsets, _IN_WORD)
         self.words = hash_ranges(self.data, self.starts, self.ends)
-        self.lang = np.repeat(langs, np.diff(self.begins))
+        self.lang, self.doc = (np.repeat(x, np.diff(self.begins)) for x in (langs, docs))
         breaks = np.cumsum(np.take(_ENDS_PIECE, self.data), dtype=np.int64)[self.starts] if len(self.starts) else np.zeros(0, np.int64)
         new = np.ones(len(self.words), dtype=bool)
         new[1:] = breaks[1:] != breaks[:-1]
@@ -79,7 +81,7 @@ class _Pieces:
     def keep(self, chosen: np.ndarray) -> None:
         """Leave only the words of the chosen pieces."""
         stays = chosen[self.piece]
-        self.words, self.lang, self.left = self.words[stays], self.lang[stays], self.left[stays]
+        self.words, self.lang, self.doc, self.left = (x[stays] for x in (self.words, self.lang, self.doc, self.left))
 
 
 def _phrase_hash(grams: np.ndarray, langs: np.ndarray, k: int) -> np.ndarray:
@@ -98,8 +100,9 @@ def _lang_codes(langs: pa.Array) -> np.ndarray:
 
 def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[int, _Pieces]]:
     langs = _lang_codes(batch.column("lang")) if batch.num_rows else np.zeros(0, np.uint64)
+    docs = batch.column("doc").to_numpy()
     for first, end, data, offsets in text_slices(batch.column("text")):
-        yield first, _Pieces(data, offsets, langs[first:end])
+        yield first, _Pieces(data, offsets, langs[first:end], docs[first:end])
 
 
 def _admitted(pieces: _Pieces, table: _Table, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -113,9 +116,21 @@ def _admitted(pieces: _Pieces, table: _Table, longest: int) -> Iterator[tuple[in
         inside[at] = table.has(hashes)
 
 
-def _counted(hashes: list[np.ndarray]) -> pa.RecordBatch:
-    found, n = np.unique(np.concatenate(hashes), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["phrase", "n"])
+def _counted(hashes: list[np.ndarray], docs: list[np.ndarray]) -> pa.RecordBatch:
+    """How often each phrase occurs in the slice, and a document that has it."""
+    found, one, n = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n), pa.array(np.concatenate(docs)[one])], ["phrase", "n", "doc"])
+
+
+def _in_document(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Identifies a phrase in a certain document."""
+    return mix(hashes ^ mix(docs.view(np.uint64)))
+
+
+def _found_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes = _in_document(batch.column("phrase").to_numpy().view(np.uint64), batch.column("doc").to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["phrase"])
 
 
 def _count_sample(longest: int):
@@ -124,7 +139,8 @@ def _count_sample(longest: int):
         for batch in batches:
             for _, pieces in _pieces(batch):
                 pieces.keep(draw.random(pieces.piece[-1] + 1 if len(pieces.piece) else 0) < SAMPLE)
-                yield _counted([_phrase_hash(g, pieces.lang[:len(g)], k)[pieces.left[:len(g)] >= k] for k, g in enumerate(growing_grams(pieces.words, longest), 1)])
+                places = [np.flatnonzero(pieces.left >= k) for k in range(1, longest + 1)]
+                yield _counted([_phrase_hash(g[at], pieces.lang[at], k) for k, (g, at) in enumerate(zip(growing_grams(pieces.words, longest), places), 1)], [pieces.doc[at] for at in places])
 
     return scan
 
@@ -135,8 +151,9 @@ def _count_all(table: _Table, longest: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, pieces in _pieces(batch):
-                yield _counted([_phrase_hash(np.zeros(len(pieces.words), np.uint64), pieces.lang, 0)])
-                yield _counted([hashes for _, _, hashes in _admitted(pieces, table, longest)])
+                yield _counted([_phrase_hash(np.zeros(len(pieces.words), np.uint64), pieces.lang, 0)], [pieces.doc])
+                found = list(_admitted(pieces, table, longest))
+                yield _counted([hashes for _, _, hashes in found], [pieces.doc[at] for _, at, _ in found])
 
     return scan
 
@@ -154,7 +171,7 @@ def _count_around(missed: _Table, table: _Table, longest: int):
                         for before in range(longer - k + 1):
                             around[longer, hits[hits >= before] - before] = True
                 starts = [np.flatnonzero(around[k] & (pieces.left >= k)) for k in range(1, longest + 1)]
-                yield _counted([_phrase_hash(grams[at], pieces.lang[at], k) for k, (grams, at) in enumerate(zip(growing_grams(pieces.words, longest), starts), 1)])
+                yield _counted([_phrase_hash(grams[at], pieces.lang[at], k) for k, (grams, at) in enumerate(zip(growing_grams(pieces.words, longest), starts), 1)], [pieces.doc[at] for at in starts])
 
     return scan
 
@@ -167,8 +184,8 @@ def _not_in(table: _Table):
     return scan
 
 
-def _texts(frequent: _Table, longest: int):
-    """Text of each phrase of two words and more that may be frequent."""
+def _texts(frequent: _Table, places: _Table, longest: int):
+    """Text of each phrase of two words and more that may be frequent, from the document chosen for it."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,6 +194,7 @@ def _texts(frequent: _Table, longest: int):
                 for k, at, hashes in _admitted(pieces, frequent, longest):
                     if k > 1:
                         hit = np.flatnonzero(frequent.has(hashes))
+                        hit = hit[places.has(_in_document(hashes[hit], pieces.doc[at[hit]]))]
                         found, one = np.unique(hashes[hit], return_index=True)
                         at = at[hit[one]]
                         doc = np.searchsorted(pieces.begins, at, side="right") - 1
@@ -208,12 +226,12 @@ def _cuts(longest: int):
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
-    """Hash and exact count of every phrase of up to ``longest`` words that occurs ``min_count`` times or more.
+    """Hash, exact count and a document of every phrase of up to ``longest`` words that occurs ``min_count`` times or more.
 
-    ``docs`` has text and lang. The phrase without words stands for each language and counts its words.
+    ``docs`` has text, lang and doc, a number for each text. The phrase without words stands for each language and counts its words.
     """
-    shape = "phrase bigint, n bigint"
-    total = lambda scanned, least: scanned.groupBy("phrase").agg(F.sum("n").alias("count")).filter(F.col("count") >= least)
+    shape = "phrase bigint, n bigint, doc bigint"
+    total = lambda scanned, least: scanned.groupBy("phrase").agg(F.sum("n").alias("count"), F.min("doc").alias("doc")).filter(F.col("count") >= least)
     proposed = total(docs.mapInArrow(_count_sample(longest), shape), max(1, int(min_count * SAMPLE * LOWERED)))
     table = _Table.of(stage(proposed.select("phrase"), "proposed-phrases"))
     # A language without enough words for a phrase plays no part, so its words need no count.
@@ -238,10 +256,13 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
     if not 2 <= longest <= 7:
         raise ValueError("phrases have two to seven words")
     docs = docs.select(F.col(text).cast("string").alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
-    counts = frequent_phrases(docs, min_count, longest)
-    texts = docs.mapInArrow(_texts(_Table.of(counts), longest), "phrase bigint, lang string, text string").dropDuplicates(["phrase"])
+    docs = docs.withColumn("doc", F.xxhash64("text"))
+    found = frequent_phrases(docs, min_count, longest)
+    counts = found.drop("doc")
+    places = _Table.of(found.filter("phrase & 7 > 1").mapInArrow(_found_in, "phrase bigint"), bits_each=PLACE_BITS_EACH)
+    texts = docs.mapInArrow(_texts(_Table.of(counts), places, longest), "phrase bigint, lang string, text string").dropDuplicates(["phrase"])
     phrases = stage(texts.join(counts, "phrase"), "phrase-texts")
-    cuts = stage(phrases.mapInArrow(_cuts(longest), "phrase bigint, lang string, text string, count bigint, length int, k int, left bigint, right bigint, every bigint"), "phrase-cuts")
+    cuts = stage(phrases.withColumn("doc", F.lit(0).cast("long")).mapInArrow(_cuts(longest), "phrase bigint, lang string, text string, count bigint, length int, k int, left bigint, right bigint, every bigint"), "phrase-cuts")
     for part, name in (("left", "left_count"), ("right", "right_count"), ("every", "words")):
         cuts = cuts.join(counts.toDF(part, name), part)
     score = F.expr("CAST(1000 AS DECIMAL(4, 0)) * CAST(count AS DECIMAL(16, 0)) * CAST(words AS DECIMAL(16, 0)) DIV (CAST(left_count AS DECIMAL(16, 0)) * CAST(right_count AS DECIMAL(16, 0)))")
