@@ -364,3 +364,51 @@ r AS (SELECT *, count(*) OVER (PARTITION BY dimension, k) AS variants,
 SELECT dimension, k AS natural_key, variants,
        CASE WHEN n = 1 THEN coalesce(a0, '') ELSE coalesce(a0, '') || ' | ' || coalesce(a1, '') END AS kept
 FROM r WHERE variants > 1 AND rn = 1"""
+
+# The whole state after each drop, built anew for every drop date.
+MONTHLY_VOLUME_VINTAGES_SQL = f"""
+WITH {_DROP_TOTALS},
+drops AS (SELECT DISTINCT drop_date AS as_of FROM drop_totals),
+states AS (
+  SELECT as_of, sale_date, arg_max(struct_pack(v := volume), drop_date).v AS volume
+  FROM drops JOIN drop_totals ON drop_date <= as_of
+  WHERE sale_date {_IN_RANGE}
+  GROUP BY as_of, sale_date, bottler_origin_name, brand_code, package_code, trade_channel_desc, channel_group_desc),
+months AS (SELECT as_of, strftime(sale_date, '%Y%m') AS montly_calendar_id, count(*) AS grains,
+                  CAST(sum(volume) AS DECIMAL(28,4)) AS volume FROM states GROUP BY 1, 2)
+SELECT as_of AS drop_date, montly_calendar_id, grains, volume,
+       coalesce(volume, 0) - coalesce(lag(volume) OVER (PARTITION BY montly_calendar_id ORDER BY as_of), 0) AS volume_change
+FROM months"""
+
+TRACE_VOLUME_TO_FILES_SQL = f"""
+WITH {_STATE},
+typed AS (
+  SELECT src_file, {_DROP_DATE} AS drop_date, {_SALE_DATE} AS sale_date,
+         {_key('Btlr_Org_LVL_C_Desc')} AS bottler_origin_name, {_key('CE_BRAND_FLVR')} AS brand_code,
+         {_key('TSR_PCKG_NM')} AS package_code, {_key('TRADE_CHNL_DESC')} AS trade_channel_desc,
+         {_key('CHNL_GROUP')} AS channel_group_desc, {_VOLUME} AS v
+  FROM beverage_sales_drop),
+judged AS (
+  SELECT t.*, t.drop_date = s.last_drop_date AS in_force
+  FROM typed t JOIN state s ON t.sale_date IS NOT DISTINCT FROM s.sale_date AND t.bottler_origin_name = s.bottler_origin_name
+   AND t.brand_code = s.brand_code AND t.package_code = s.package_code AND t.trade_channel_desc = s.trade_channel_desc
+   AND t.channel_group_desc = s.channel_group_desc)
+SELECT src_file, CASE WHEN sale_date {_IN_RANGE} THEN strftime(sale_date, '%Y%m') END AS montly_calendar_id, count(*) AS rows,
+       count(*) FILTER (in_force) AS rows_in_force, sum(v) FILTER (in_force) AS volume_in_force, sum(v) FILTER (NOT in_force) AS volume_replaced
+FROM judged GROUP BY 1, 2"""
+
+TRADE_GROUP_VOLUME_AS_SOLD_SQL = f"""
+WITH {_STATE},
+described AS (
+  SELECT {_nk('TRADE_CHNL_DESC')} AS trade_channel_desc, {_DROP_DATE} AS day,
+         max(trim(TRADE_GROUP_DESC, ' ')) AS grp
+  FROM channel_lookup_drop WHERE {_nk('TRADE_CHNL_DESC')} IS NOT NULL GROUP BY 1, 2),
+sold AS (SELECT row_number() OVER () AS id, * FROM state WHERE sale_date {_IN_RANGE} AND bottler_origin_name <> ''),
+ranked AS (
+  SELECT id, bottler_origin_name, year(sale_date) AS calendar_year, volume, grp,
+         row_number() OVER (PARTITION BY id ORDER BY day <= sale_date DESC, CASE WHEN day <= sale_date THEN -epoch(day) ELSE epoch(day) END) AS then_rank,
+         row_number() OVER (PARTITION BY id ORDER BY day DESC) AS now_rank
+  FROM sold JOIN described USING (trade_channel_desc))
+SELECT bottler_origin_name, calendar_year, grp AS trade_group_desc,
+       sum(volume) FILTER (then_rank = 1) AS volume_as_sold, sum(volume) FILTER (now_rank = 1) AS volume_today
+FROM ranked WHERE then_rank = 1 OR now_rank = 1 GROUP BY 1, 2, 3"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from dropmart.functions import drop_date
 from dropmart.operators.dimension import first_load, merge_dimension, snapshot_changes, upsert
 from dropmart.operators.keys import assign_keys, key_stats, missing_keys, require_checkpoint_dir
-from dropmart.plans import calendars, history, monitoring, reports, sales
+from dropmart.plans import audits, calendars, history, monitoring, reports, sales
 from dropmart.plans.history import SALES_DIMENSIONS, TRADE_CHANNEL
 from dropmart.sources import drops
 from dropmart.sources.tables import Warehouse, loaded_files, table_info, with_comments
@@ -420,3 +420,21 @@ def channel_regroup_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_trade_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.orphan_trade_channels(sales_drops(spark, tables_dir), lookup_drops(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- audits
+
+
+def monthly_volume_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each sale month's volume grew and was corrected from drop to drop."""
+    return audits.monthly_volume_vintages(sales_drops(spark, tables_dir))
+
+
+def trace_volume_to_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivered files that each month's reported volume rests on."""
+    return audits.trace_volume_to_files(sales_drops(spark, tables_dir))
+
+
+def trade_group_volume_as_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade groups' yearly volume, grouped as at the time of sale and as today."""
+    return audits.trade_group_volume_as_sold(history_state(spark, tables_dir), lookup_drops(spark, tables_dir))

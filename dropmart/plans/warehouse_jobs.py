@@ -190,6 +190,12 @@ def repair_late_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repaired.select(*sales.DAILY_KEYS, "volume", "last_drop_date")
 
 
+def merge_duplicate_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily fact over all drops with one key for the spellings of each bottler origin."""
+    merged = star.merge_duplicate_origins(mart_warehouse(spark, tables_dir), sales_drops(spark, tables_dir), _star_dimensions(spark, tables_dir))
+    return merged.select(*sales.DAILY_KEYS, "volume", "last_drop_date")
+
+
 def publish_sales_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sales of the whole history with readable attributes, stored in gold beside the fact that they come from."""
     wh = mart_warehouse(spark, tables_dir)
@@ -288,3 +294,30 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh.write(reports.monthly_brand_volume(state, brands), "gold", "report_monthly_brand_volume")
     wh.write(reports.lowest_brand(state, brands), "gold", "report_lowest_brand")
     return monthly
+
+
+def warehouse_refresh_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the warehouse twice and raise an error if the second run changes any table.
+
+    Returns the gold monthly fact as the second run leaves it.
+    """
+    wh = mart_warehouse(spark, tables_dir)
+    warehouse_refresh(spark, tables_dir)
+    before = wh.tables()
+    monthly = warehouse_refresh(spark, tables_dir)
+    after = wh.tables()
+    changed = [name for name in sorted(before | after) if name not in before or name not in after or not same_rows(spark, before[name], after[name])]
+    if changed:
+        raise ValueError(f"a refresh without a new drop changed {', '.join(changed)}")
+    return monthly
+
+
+def same_rows(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two stored versions of a table have the same columns and rows, with the same repeats."""
+    if one == other:
+        return True
+    old, new = spark.read.parquet(one), spark.read.parquet(other)
+    if old.dtypes != new.dtypes:
+        return False
+    both = old.withColumn("_times", F.lit(1)).unionByName(new.withColumn("_times", F.lit(-1)))
+    return both.groupBy(*[F.col(f"`{c}`") for c in old.columns]).agg(F.sum("_times").alias("_times")).filter("_times != 0").isEmpty()

@@ -82,6 +82,11 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return self.location(layer, name) is not None
 
+    def tables(self) -> dict[str, str]:
+        """The current version's folder of each table in the catalog, by ``<layer>.<name>``."""
+        layers = [d.name.removeprefix(self.prefix) for d in self.spark.catalog.listDatabases(f"{self.prefix}*")]
+        return {f"{layer}.{t.name}": self.location(layer, t.name) for layer in layers for t in self.spark.catalog.listTables(f"`{self.prefix}{layer}`") if not t.isTemporary}
+
     def read(self, layer: str, name: str) -> DataFrame:
         location = self.location(layer, name)
         if location is None:

@@ -43,6 +43,9 @@ CASES = {
     "orphan_trade_channels": jobs.orphan_trade_channels,
     "feed_profile": jobs.feed_profile,
     "replay_fact_sales": jobs.history_state,
+    "monthly_volume_vintages": jobs.monthly_volume_vintages,
+    "trace_volume_to_files": jobs.trace_volume_to_files,
+    "trade_group_volume_as_sold": jobs.trade_group_volume_as_sold,
 }
 
 

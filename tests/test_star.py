@@ -13,8 +13,11 @@ from tests.conftest import data_dir
 SALES_KEYS = {"bottler_origin": sales.ORIGIN_KEY, "brand": sales.BRAND_KEY, "package": sales.PACKAGE_KEY, "channel_group": sales.CHANNEL_GROUP_KEY}
 
 
-def plain_star(spark, folder, channels_known=False):
-    """Load drop after drop into dictionaries; with ``channels_known`` all lookup drops come first."""
+def plain_star(spark, folder, channels_known=False, one_origin=False):
+    """Load drop after drop into dictionaries; with ``channels_known`` all lookup drops come first.
+
+    With ``one_origin`` all spellings of an origin share the smallest of their keys.
+    """
     keyed = lambda rows: rows.withColumn("day", drop_date()).filter("day IS NOT NULL").collect()
     typed = jobs.sales_drops(spark, folder).withColumns({"sold": sales.parse_sale_date("DATE"), "sum": sales.parse_volume("Volume")})
     days, lookups = defaultdict(list), defaultdict(list)
@@ -43,6 +46,9 @@ def plain_star(spark, folder, channels_known=False):
         for r in days[day]:
             sold = r["sold"] if r["sold"] and 2006 <= r["sold"].year <= 2100 else None
             ids = {name: dims[name].get((r[column] or "").strip(" "), -1) for name, column in {**SALES_KEYS, "trade_channel": sales.TRADE_CHANNEL_KEY}.items()}
+            if one_origin and ids["bottler_origin"] != -1:
+                name = r[sales.ORIGIN_KEY].strip(" ").lower()
+                ids["bottler_origin"] = min(i for spelling, i in dims["bottler_origin"].items() if spelling.lower() == name)
             key = (sold and f"{sold:%Y%m%d}", sold and f"{sold:%Y%m}", *(ids[name] for name in sales.LOOKUPS))
             totals.setdefault(key, None)
             if r["sum"] is not None:
@@ -69,6 +75,17 @@ def test_star_schema_repair_and_mart(spark):
     assert all(names[r["brand_code"]] == r["brand_name"] for r in mart.select("brand_code", "brand_name").distinct().collect())
 
 
+def test_spellings_of_an_origin_share_a_key(spark):
+    folder = data_dir("sf0.001")
+    want = plain_star(spark, folder, one_origin=True)
+    assert want != plain_star(spark, folder)
+    for _ in range(2):
+        assert {tuple(r) for r in warehouse_jobs.merge_duplicate_origins(spark, folder).collect()} == want
+    merges = jobs.mart_warehouse(spark, folder).read("silver", "bottler_origin_merges")
+    kept = {r[2] for r in want}
+    assert merges.count() > 0 and all(r["replaced_by"] in kept and r["bottler_origin_id"] not in kept for r in merges.collect())
+
+
 def test_dimension_dictionary(spark):
     found = {(r["table_name"], r["column_name"]): tuple(r)[2:] for r in warehouse_jobs.dimension_dictionary(spark, data_dir("sf0.001")).collect()}
     assert len(found) == 15
