@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 
 from dropmart.llm.staging import stage
 
-#: Turn numbers in a part. Longer conversations are hashed and rendered in parts, so that no task holds a whole one.
+#: Turns in a part. Longer conversations are hashed and rendered in parts, so that no task holds a whole one.
 PART_TURNS = 1024
 
 
+def _said() -> Column:
+    """Hash of a turn's role and text; a null differs from every text and counts for its own column."""
+    return F.xxhash64(F.col("role").isNull(), "role", F.col("text").isNull(), "text").alias("said")
+
+
 def _turns(conversations: DataFrame) -> DataFrame:
-    """Narrow turns with their number in the conversation and the hash of all turns up to them."""
-    turns = conversations.select("conv_id", "turn", F.floor(F.coalesce("turn", F.lit(-1)) / PART_TURNS).alias("part"), F.xxhash64("role", "text").alias("said")).distinct()
+    """Turns without their texts: the place of each (``at``, from 1) and the hash of all turns up to it."""
+    turns = conversations.select("conv_id", "turn", F.floor(F.coalesce("turn", F.lit(-1)) / PART_TURNS).alias("part"), _said()).distinct()
     parts = stage(turns.groupBy("conv_id", "part").agg(F.count("*").alias("n")), "conversation-parts")
     before = "OVER (PARTITION BY conv_id ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     offsets = parts.selectExpr("conv_id AS c", "part AS p", f"coalesce(sum(n) {before}, 0) AS first")
@@ -28,12 +33,15 @@ def _turns(conversations: DataFrame) -> DataFrame:
     hashed = stage(numbered.withColumn("h", F.xxhash64("said", "at")), "hashed-turns")
     sums = hashed.groupBy("conv_id", "part").agg(F.bit_xor("h").alias("h")).selectExpr("conv_id AS c", "part AS p", f"coalesce(bit_xor(h) {before}, 0) AS earlier")
     within = "OVER (PARTITION BY conv_id, part ORDER BY at ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-    return hashed.join(sums, same_part).selectExpr("conv_id", "part", "at", f"earlier ^ bit_xor(h) {within} AS so_far")
+    return hashed.join(sums, same_part).selectExpr("conv_id", "turn", "said", "at", f"earlier ^ bit_xor(h) {within} AS so_far")
 
 
 def maximal_conversations(conversations: DataFrame) -> DataFrame:
     """``conv_id`` and ``n_turns`` of the conversations that are no beginning of another."""
-    turns = stage(_turns(conversations), "turn-prefixes")
+    return _maximal(stage(_turns(conversations), "turn-prefixes"))
+
+
+def _maximal(turns: DataFrame) -> DataFrame:
     whole = turns.groupBy("conv_id").agg(F.max(F.struct("at", "so_far")).alias("last")).select("conv_id", "last.*")
     whole = stage(whole.groupBy("at", "so_far").agg(F.min("conv_id").alias("conv_id")), "whole-conversations")
     ends = turns.groupBy("conv_id").agg(F.max("at").alias("n")).withColumnRenamed("conv_id", "c")
@@ -55,11 +63,17 @@ def render_conversations(conversations: DataFrame) -> DataFrame:
     turn number comes first. Rows with a null conv_id are one conversation. Only conversations of
     over PART_TURNS turns have more than part 0; their texts are joined in the order of ``part``.
     """
-    kept = stage(maximal_conversations(conversations), "maximal-conversations").withColumnRenamed("conv_id", "c")
-    turns = conversations.join(kept, F.col("conv_id").eqNullSafe(F.col("c")))
-    part = F.greatest(F.floor(F.coalesce("turn", F.lit(-1)) / PART_TURNS), F.lit(0)).alias("part")
-    said = turns.select("conv_id", part, "n_turns", F.struct("turn", F.xxhash64("role", "text").alias("said"), chat_turn(F.col("role"), F.col("text")).alias("text")).alias("t"))
-    return (said.groupBy("conv_id", "part", "n_turns").agg(F.array_sort(F.collect_set("t")).alias("t"))
+    turns = stage(_turns(conversations), "turn-prefixes")
+    kept = stage(_maximal(turns), "maximal-conversations").withColumnRenamed("conv_id", "c")
+    same = F.col("conv_id").eqNullSafe(F.col("c"))
+    said = conversations.select("conv_id", "turn", _said(), chat_turn(F.col("role"), F.col("text")).alias("text"))
+    short = said.join(kept.filter(F.col("n_turns") <= PART_TURNS), same).withColumn("part", F.lit(0).cast("bigint"))
+    # Turn numbers can have gaps, so the parts of long conversations follow the places of their turns.
+    places = turns.join(kept.filter(F.col("n_turns") > PART_TURNS), same).select(
+        "c", F.col("turn").alias("t"), F.col("said").alias("s"), "n_turns", F.floor((F.col("at") - 1) / PART_TURNS).alias("part"))
+    long = said.join(places, same & F.col("turn").eqNullSafe(F.col("t")) & (F.col("said") == F.col("s")))
+    columns = ["conv_id", "part", "n_turns", F.struct("turn", "said", "text").alias("t")]
+    return (short.select(*columns).union(long.select(*columns)).groupBy("conv_id", "part", "n_turns").agg(F.array_sort(F.collect_set("t")).alias("t"))
             .select("conv_id", "part", "n_turns", F.array_join("t.text", "").alias("text")))
 
 

@@ -2,8 +2,15 @@
 
 import gzip
 import zlib
+from collections import defaultdict
+
+from pyspark.sql import functions as F
 
 from dropmart.llm import conversations, extraction, warc
+from dropmart.llm.conversations import PART_TURNS, render_conversations
+from tests.conftest import data_dir
+
+CHAT = "conv_id bigint, turn bigint, role string, text string"
 
 PAGE = ("<html><head><title>t</title></head><body><nav><a>Home</a></nav><div class='ad'>Buy now and save</div><article><h1>Head &amp; line</h1><p>First  <b>bold</b>\n text.<p>Last."
         "<form>Name</form><div id=comments>Nice one</div></article><footer>Imprint of the site</footer></body></html>")
@@ -64,3 +71,38 @@ def test_longest_conversations_stay(spark):
     got = conversations.render_conversations(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()
     assert sorted((r["conv_id"], r["part"], r["n_turns"]) for r in got) == [(2, 0, 2), (4, 0, 1), (5, 0, 1), (6, 0, 2000), (6, 1, 2000)]
     assert next(r["text"] for r in got if r["conv_id"] == 2) == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nyes<|im_end|>\n"
+
+
+def test_long_conversations_are_parted_by_places(spark):
+    # Turns made up for the test; their numbers have gaps and cross a multiple of the part's length.
+    few = [(1, 1023, "user", "a"), (1, 1024, "assistant", "b")]
+    many = [(2, 7 * i, "user", f"t{i}") for i in range(PART_TURNS + 5)]
+    beginning = [(3, i, "user", f"t{i}") for i in range(PART_TURNS + 2)]
+    found = {(r["conv_id"], r["part"]): r for r in render_conversations(spark.createDataFrame(few + many + beginning, CHAT)).collect()}
+    said = lambda rows: "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, _, role, text in rows)
+    assert {k: r["text"] for k, r in found.items()} == {(1, 0): said(few), (2, 0): said(many[:PART_TURNS]), (2, 1): said(many[PART_TURNS:])}
+    assert found[2, 1]["n_turns"] == len(many)
+
+
+def test_null_role_differs_from_null_text(spark):
+    # Made-up turns.
+    rows = [(1, 0, None, "user"), (2, 0, "user", None), (3, 0, None, None), (4, 0, "user", None)]
+    assert sorted(r["conv_id"] for r in render_conversations(spark.createDataFrame(rows, CHAT)).collect()) == [1, 2, 3]
+    assert render_conversations(spark.createDataFrame([], CHAT)).collect() == []
+
+
+def test_conversations_match_a_plain_search(spark):
+    chats = spark.read.parquet(f"{data_dir('odd')}/conversations.parquet")
+    said = defaultdict(set)
+    for r in chats.collect():
+        said[r["conv_id"]].add((r["turn"] is not None, r["turn"] or 0, r["role"], r["text"]))
+    # Turns that share a number have no order of their own, so conversations with such turns are left out here.
+    plain = {c: [t[2:] for t in sorted(turns, key=lambda t: t[:2])] for c, turns in said.items() if len({t[:2] for t in turns}) == len(turns)}
+    chats = chats.filter(F.col("conv_id").isin([c for c in plain if c is not None]))
+    plain.pop(None, None)
+    beginnings, whole = set(), {}
+    for c, turns in plain.items():
+        beginnings |= {tuple(turns[:n]) for n in range(1, len(turns))}
+        whole[tuple(turns)] = min(c, whole.get(tuple(turns), c))
+    want = {(c, len(turns)) for turns, c in whole.items() if turns not in beginnings}
+    assert {(r["conv_id"], r["n_turns"]) for r in render_conversations(chats).collect()} == want != set()
