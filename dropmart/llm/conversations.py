@@ -66,12 +66,13 @@ def render_conversations(conversations: DataFrame) -> DataFrame:
     turns = stage(_turns(conversations), "turn-prefixes")
     kept = stage(_maximal(turns), "maximal-conversations").withColumnRenamed("conv_id", "c")
     same = F.col("conv_id").eqNullSafe(F.col("c"))
-    said = conversations.select("conv_id", "turn", _said(), chat_turn(F.col("role"), F.col("text")).alias("text"))
-    short = said.join(kept.filter(F.col("n_turns") <= PART_TURNS), same).withColumn("part", F.lit(0).cast("bigint"))
+    said = conversations.select("conv_id", "turn", _said(), chat_turn(F.col("role"), F.col("text")).alias("text")).join(kept, same).drop("c")
+    short, long = said.filter(F.col("n_turns") <= PART_TURNS), said.filter(F.col("n_turns") > PART_TURNS)
     # Turn numbers can have gaps, so the parts of long conversations follow the places of their turns.
     places = turns.join(kept.filter(F.col("n_turns") > PART_TURNS), same).select(
-        "c", F.col("turn").alias("t"), F.col("said").alias("s"), "n_turns", F.floor((F.col("at") - 1) / PART_TURNS).alias("part"))
-    long = said.join(places, same & F.col("turn").eqNullSafe(F.col("t")) & (F.col("said") == F.col("s")))
+        "c", F.col("turn").alias("t"), F.col("said").alias("s"), F.floor((F.col("at") - 1) / PART_TURNS).alias("part"))
+    short = short.withColumn("part", F.lit(0).cast("bigint"))
+    long = long.join(places, same & F.col("turn").eqNullSafe(F.col("t")) & (F.col("said") == F.col("s")))
     columns = ["conv_id", "part", "n_turns", F.struct("turn", "said", "text").alias("t")]
     return (short.select(*columns).union(long.select(*columns)).groupBy("conv_id", "part", "n_turns").agg(F.array_sort(F.collect_set("t")).alias("t"))
             .select("conv_id", "part", "n_turns", F.array_join("t.text", "").alias("text")))
