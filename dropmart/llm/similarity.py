@@ -39,7 +39,7 @@ SLOT_BITS = 18
 #: Size of the bit table that picks the documents whose sets are compared.
 FILTER_BITS = 22
 
-#: Bits of a set's parity map: each shingle flips one.
+#: Bits of a set's parity map, at least: each shingle flips one. Larger sets have at least half as many bits as shingles.
 PARITY_BITS = 512
 
 _SLOT_SHIFT = np.uint64(64 - SLOT_BITS)
@@ -91,8 +91,12 @@ def _identity(shingles: np.ndarray) -> np.uint64:
 
 
 def _parity(shingles: np.ndarray) -> np.ndarray:
-    """Parity map: two sets differ in at least as many shingles as their maps differ in bits."""
-    flips = np.bincount((shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS)
+    """Parity map: two sets differ in at least as many shingles as their maps differ in bits.
+
+    Its length is a power of two, so the halves of a map give the map of half the length.
+    """
+    bits = max(PARITY_BITS, 1 << (len(shingles) // 2).bit_length())
+    flips = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((flips & 1).astype(bool)).view(np.int64)
 
 
@@ -108,8 +112,9 @@ def _index_sets(ranks: np.ndarray, shingle: int, least: Fraction):
                 heads = [x[:len(x) - ceil(least * len(x)) + 1] for x in sets]
                 splits = np.concatenate([[0], np.cumsum([len(x) for x in heads])]).astype(np.int32)
                 heads = pa.ListArray.from_arrays(pa.array(splits), pa.array(np.concatenate(heads).view(np.int64)))
-                words = PARITY_BITS // 64
-                parity = pa.ListArray.from_arrays(pa.array(np.arange(0, words * len(sets) + 1, words, dtype=np.int32)), pa.array(np.concatenate([_parity(x) for x in sets])))
+                maps = [_parity(x) for x in sets]
+                splits = np.concatenate([[0], np.cumsum([len(x) for x in maps])]).astype(np.int32)
+                parity = pa.ListArray.from_arrays(pa.array(splits), pa.array(np.concatenate(maps)))
                 yield pa.RecordBatch.from_arrays([*same_rows, pa.array(sizes), pa.array(keys), heads, parity], ["doc_key", "id", "n", "set_key", "head", "parity"])
 
     return scan
@@ -147,11 +152,22 @@ def _allowed(difference: str, least: Fraction) -> str:
     return f"({q + p} * {difference} <= {q - p} * both)"
 
 
+def _flipped(a: str, b: str) -> Column:
+    """Number of bits in which two parity maps differ; 0 if one is over twice as long, which rules nothing out."""
+    differing = lambda x, y: F.aggregate(F.zip_with(x, y, lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda total, n: total + n)
+
+    def halved(x: str) -> Column:
+        half = (F.size(x) / 2).cast("int")
+        return F.zip_with(F.slice(x, 1, half), F.slice(x, half + 1, half), lambda v, w: v.bitwiseXOR(w))
+
+    return (F.when(F.size(a) == F.size(b), differing(a, b)).when(F.size(a) == 2 * F.size(b), differing(halved(a), b))
+            .when(2 * F.size(a) == F.size(b), differing(a, halved(b))).otherwise(0))
+
+
 def _compare(pairs: DataFrame, sets: DataFrame, docs: DataFrame, ranks: np.ndarray, shingle: int, least: Fraction) -> DataFrame:
     """Those pairs (a, b) of set keys whose parity maps allow a link: exact difference and ``both`` sizes."""
     side = lambda key, x: sets.select(F.col("set_key").alias(key), F.col("n").alias("n_" + x), F.col("parity").alias("parity_" + x), F.col("doc_key").alias("doc_" + x))
-    flipped = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
-    pairs = pairs.join(side("a", "a"), "a").join(side("b", "b"), "b").withColumns({"both": F.col("n_a") + F.col("n_b"), "flipped": flipped}).filter(_allowed("flipped", least))
+    pairs = pairs.join(side("a", "a"), "a").join(side("b", "b"), "b").withColumns({"both": F.col("n_a") + F.col("n_b"), "flipped": _flipped("parity_a", "parity_b")}).filter(_allowed("flipped", least))
     pairs = stage(pairs.select("a", "b", "both", "doc_a", "doc_b"), "possible-pairs")
     wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
     slots = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc")).select(F.shiftrightunsigned("doc", 64 - FILTER_BITS).cast("int").alias("slot")).distinct()  # no more than the table has entries

@@ -40,6 +40,20 @@ def test_similar_groups(spark, docs):
     assert got == plain.similar([tuple(r) for r in odd.select("doc_id", "text").collect()])
 
 
+def test_long_sets_with_parity_maps_of_different_lengths(spark):
+    # Made-up texts of about 1,024 words, where maps double in length: near copies on both sides, one just too far away, and unlike ones.
+    text = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, text("a", 1000)), (2, text("a", 1060)), (3, text("a", 1180)), (4, text("a", 900) + " " + text("b", 150)), (5, text("c", 1000)), (6, text("a", 60) + " " + text("c", 1000))]
+    sizes = {len(similarity._parity(np.arange(n, dtype=np.uint64))) for n in (998, 1058)}
+    assert len(sizes) == 2
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = similarity.similar_groups(docs).collect()
+    least = {}
+    for r in found:
+        least[r["component"]] = min(r["doc_id"], least.get(r["component"], r["doc_id"]))
+    assert sorted((r["doc_id"], r["n"], least[r["component"]]) for r in found) == plain.similar(rows)
+
+
 def test_similar_groups_by_other_limits(spark):
     odd = spark.read.parquet(f"{data_dir('odd')}/documents.parquet").select("doc_id", "text")
     # Made-up texts: each has ten words more than the one before, so similarities cross the limit.
