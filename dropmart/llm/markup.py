@@ -17,8 +17,10 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
 ASIDE = frozenset("aside button dialog footer head iframe menu nav select".split())
 #: Words in class, id or role that mark what surrounds the main text, or a wrapper of both.
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
-                        "consent disqus footer login masthead menu modal nav navbar navigation newsletter notice overlay pagination popup promo promoted related "
-                        "search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
+                        "consent discussion disqus footer login masthead menu modal nav navbar navigation newsletter notice overlay pagination popup promo promoted related "
+                        "replies responses search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
+#: Elements that mostly hold content. They are beside the main text only if a whole name says so: "search", not "search-stats".
+CONTENT = frozenset("blockquote code dl figure h1 h2 h3 h4 h5 h6 math pre table".split())
 #: An article or main element with a smaller part of the page's words is a teaser.
 LEAST_ARTICLE = 0.1
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -43,25 +45,13 @@ def tokens(page: str) -> list[Token]:
 
 
 def _named_aside(name: str, names: str) -> bool:
-    return name == "form" or bool(names) and name not in ("body", "html") and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    if name == "form" or not names or name in ("body", "html"):
+        return name == "form"
+    return not ASIDE_NAMES.isdisjoint(names.split() if name in CONTENT else re.split(r"[^a-z]+", names))
 
 
-def _text_region(page: list[Token], ends: dict[int, int], words: list[int]) -> tuple[int, int]:
-    """Tokens of the largest article, else of the largest main element, else of the page."""
-    for name in ("article", "main"):
-        spans = [(i, ends.get(i, len(page))) for i, t in enumerate(page) if t[:2] == ("open", name)]
-        a, b = max(spans, key=lambda span: words[span[1]] - words[span[0]], default=(0, 0))
-        if words[b] - words[a] > LEAST_ARTICLE * words[-1]:
-            return a, b
-    return 0, len(page)
-
-
-def without_asides(page: list[Token]) -> list[Token]:
-    """Drop whole elements beside the main text; one that is never closed only loses its tag.
-
-    Names and forms also stand on wrappers of the whole text ("has-sidebar"), so an element that has
-    them stays if it holds most words of the article. A header goes unless it is that of an article.
-    """
+def element_ends(page: list[Token]) -> dict[int, int]:
+    """Token that closes the element opened by each token; elements that are never closed have none."""
     ends: dict[int, int] = {}
     opened: dict[str, list[int]] = {}
     for i, (kind, name, _) in enumerate(page):
@@ -69,19 +59,58 @@ def without_asides(page: list[Token]) -> list[Token]:
             opened.setdefault(name, []).append(i)
         elif kind == "close" and opened.get(name):
             ends[opened[name].pop()] = i
-    words = [0, *accumulate(len(value.split()) if kind == "text" else 0 for kind, value, _ in page)]
-    first, last = _text_region(page, ends, words)
+    return ends
+
+
+def marked_text(page: list[Token], ends: dict[int, int], words: list[int]) -> tuple[int, int] | None:
+    """Tokens from the first to the last article that is no teaser, else of such main elements, if the page has any.
+
+    ``words`` holds the number of words before each token, and that of all.
+    """
+    for name in ("article", "main"):
+        spans = [(i, ends.get(i, len(page))) for i, t in enumerate(page) if t[:2] == ("open", name)]
+        spans = [(a, b) for a, b in spans if words[b] - words[a] > LEAST_ARTICLE * words[-1]]
+        if spans:
+            return spans[0][0], max(b for _, b in spans)
+    return None
+
+
+def words_before(page: list[Token]) -> list[int]:
+    """Number of words before each token, and that of all."""
+    return [0, *accumulate(len(value.split()) if kind == "text" else 0 for kind, value, _ in page)]
+
+
+def without_asides(page: list[Token], learned: frozenset[str] = frozenset()) -> list[Token]:
+    """Drop whole elements beside the main text; one that is never closed only loses its tag.
+
+    ``learned`` holds names that never stand on elements with an article; such an element goes unless
+    it has the page's main heading, or most words where there is no heading. Other names and forms also stand on wrappers of the
+    whole text ("has-sidebar"), so an element that has them stays if it holds most words of the
+    article. A header goes unless it is that of an article.
+    """
+    ends, words = element_ends(page), words_before(page)
+    first, last = marked_text(page, ends, words) or (0, len(page))
 
     def holds_text(i: int) -> bool:
         a, b = max(i, first), min(ends.get(i, i), last)
         return a < b and 2 * (words[b] - words[a]) > words[last] - words[first]
 
+    headings = [i for i, t in enumerate(page) if t[:2] == ("open", "h1")]
+
+    def is_aside(i: int, in_article: bool) -> bool:
+        _, name, names = page[i]
+        if name in ASIDE:
+            return True
+        if not learned.isdisjoint(names.split()) and name not in ("body", "html"):
+            return not (any(i < h < ends.get(i, i) for h in headings) if headings else holds_text(i))
+        return (_named_aside(name, names) or name == "header" and not in_article) and not holds_text(i)
+
     kept, i, articles = [], 0, 0
     while i < len(page):
-        kind, name, names = page[i]
+        kind, name, _ = page[i]
         if name in ("article", "main") and kind != "text":
             articles += 1 if kind == "open" else -1
-        if kind == "open" and (name in ASIDE or (_named_aside(name, names) or name == "header" and articles <= 0) and not holds_text(i)):
+        if kind == "open" and is_aside(i, articles > 0):
             if name in ("article", "main") and i in ends:
                 articles -= 1
             i = ends.get(i, i) + 1

@@ -38,6 +38,31 @@ def test_wrappers_named_like_asides_keep_the_article():
         assert extraction.main_text(f"<body><nav>Home</nav>{page}</body>", weights) == text
 
 
+def test_scoring_finds_the_text():
+    # Made-up pages: the site's name and imprint are plain elements, and readers write under a name that no list has.
+    text = "word " * 30 + "end"
+    page = "<body><div>Name of the site</div>{}<section class=letterbox><p>" + "So nice to read. " * 20 + "</p></section><div>Imprint of the site</div></body>"
+    labelled = [page.format(f"<div class=page><article><h1>Title {i}</h1><p>{text}</p><p>{text}</p></article></div>") for i in range(5)]
+    weights, names = extraction.learn_weights(labelled), extraction.learn_outside_names(labelled)
+    assert names == {"letterbox"}
+    stats = "<table class=search-stats><tr><td>Found</td></tr></table>"
+    for body in (f"<article><h1>Title</h1><p>{text}</p>{stats}<p>{text}</p></article>", f"<h1>Title</h1><p>{text}</p>{stats}<p>{text}</p>"):
+        assert extraction.main_text(page.format(body), weights, names) == f"Title\n{text}\nFound\n{text}"
+    everything = extraction.text_blocks(extraction.without_asides(extraction.tokens(page.format(f"<h1>Title</h1><p>{text}</p>")), names))
+    assert everything == ["Name of the site", "Title", text, "Imprint of the site"]  # without scores
+    parts = f"<article><p>{text}</p></article><article><p>{text}</p></article>"
+    assert extraction.main_text(f"<div>Site</div>{parts}<section class=responses>Nice</section>", weights, names) == f"{text}\n{text}"
+
+
+def test_articles_are_found_without_their_marks(spark):
+    pages = [r["html"] for r in spark.read.parquet(f"{data_dir('sf0.01')}/pages.parquet").select("html").filter("html LIKE '%<article>%'").collect()]
+    learned_from, held_out = pages[::2], pages[1::2]
+    weights, names = extraction.learn_weights(learned_from), extraction.learn_outside_names(learned_from)
+    unmarked = [page.replace("<article>", "").replace("</article>", "") for page in held_out]
+    right = sum(extraction.main_text(a, weights, names) == extraction.main_text(b, weights, names) for a, b in zip(unmarked, held_out))
+    assert right >= 0.95 * len(held_out)
+
+
 def test_archive_records(spark):
     response = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=iso-8859-1\r\n\r\n<p>caf\xe9</p><script>x</script>"
     image = b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n\x89PNG"
