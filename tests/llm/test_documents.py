@@ -179,6 +179,16 @@ def test_licences(spark):
         assert got[r["doc_id"]] == sorted(family for notice, family in named.items() if notice in (r["text"] or ""))
 
 
+def test_licences_that_only_sound_like_known_ones(spark):
+    # Made-up notices beside delivered documents: one family worded like another, and two licences that don't exist.
+    notices = [(-1, "Licensed under the Eclipse Public License 2.0."), (-2, "Licensed under the Mozilla Public License 2.0."),
+               (-3, "Licensed under the Teapot Public License 2.0."), (-4, "Released under the Teapot License."), (-5, "Released under the MIT License.")]
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").select("doc_id", "text")
+    docs = docs.union(spark.createDataFrame(notices, docs.schema))
+    got = {r["doc_id"]: r["licences"] for r in licences.find_licences(docs).filter("doc_id < 0").collect()}
+    assert got == {-1: ["eclipse"], -2: ["mozilla"], -3: [], -4: [], -5: ["mit"]}
+
+
 def test_wrapped_licences(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
     wrapped = ["Some code.\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\nMore.",
