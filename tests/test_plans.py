@@ -25,3 +25,9 @@ def test_history_scan_reads_only_needed_columns(spark):
     plan = _plan(jobs.volume_by_origin_brand(spark, d))
     scan = [ln for ln in plan.splitlines() if "FileScan parquet" in ln][0]
     assert "BRAND_NM" not in scan and "src_file" not in scan and "PKG_CAT," not in scan
+
+
+def test_repeated_rows_are_counted_by_digests(spark):
+    plan = _plan(jobs.duplicate_rows_by_drop(spark, data_dir("sf0.001")))
+    moved = [ln for ln in plan.splitlines() if "Exchange hashpartitioning" in ln]
+    assert moved and not any("Volume" in ln for ln in moved)
