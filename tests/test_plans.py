@@ -31,3 +31,9 @@ def test_repeated_rows_are_counted_by_digests(spark):
     plan = _plan(jobs.duplicate_rows_by_drop(spark, data_dir("sf0.001")))
     moved = [ln for ln in plan.splitlines() if "Exchange hashpartitioning" in ln]
     assert moved and not any("Volume" in ln for ln in moved)
+
+
+def test_fact_history_moves_rows_once_and_never_sorts(spark):
+    plan = _plan(jobs.history_state(spark, data_dir("sf0.001")))
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("Exchange") == 1 and "SortAggregate" not in final
