@@ -44,7 +44,7 @@ def monthly_volume_vintages(rows: DataFrame) -> DataFrame:
 def trace_volume_to_files(rows: DataFrame) -> DataFrame:
     """For each delivered file and sale month: rows and volume in force, and what later drops replaced."""
     typed = rows.select("src_file", drop_date().alias("drop_date"), *sales.grain_columns(), parse_volume("Volume").alias("volume"))
-    parts = typed.groupBy("src_file", "drop_date", *sales.GRAIN).agg(F.count("*").alias("rows"), F.sum("volume").alias("volume"))
+    parts = typed.repartition(*sales.GRAIN).groupBy("src_file", "drop_date", *sales.GRAIN).agg(F.count("*").alias("rows"), F.sum("volume").alias("volume"))
     newest = F.max("drop_date").over(Window.partitionBy(*sales.GRAIN))
     parts = parts.withColumn("in_force", F.col("drop_date").eqNullSafe(newest))
     month = F.when(in_calendar_range(F.col("sale_date")), F.date_format("sale_date", "yyyyMM"))
