@@ -39,7 +39,7 @@ def test_fact_history_moves_rows_once_and_never_sorts(spark):
     assert final.count("Exchange") == 1 and "SortAggregate" not in final
 
 
-def def test_newest_drop_is_chosen_by_folder_names_in_the_scan(spark):
+def test_newest_drop_is_chosen_by_folder_names_in_the_scan(spark):
     scan = [ln for ln in _plan(jobs.scan_latest_drop(spark, data_dir("sf0.001"))).splitlines() if "PushedFilters" in ln or "FileScan parquet" in ln]
     pushed = " ".join(scan).split("PushedFilters: ")[1]
     assert all(f"drop_{part}" in pushed for part in ("year", "month", "day"))
