@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from dropmart.functions import drop_date
-from dropmart.plans import jobs, sales, warehouse_jobs
+from dropmart.plans import jobs, sales, star, warehouse_jobs
 from tests.conftest import data_dir
 
 SALES_KEYS = {"bottler_origin": sales.ORIGIN_KEY, "brand": sales.BRAND_KEY, "package": sales.PACKAGE_KEY, "channel_group": sales.CHANNEL_GROUP_KEY}
@@ -86,6 +86,14 @@ def test_spellings_of_an_origin_share_a_key(spark):
     assert merges.count() > 0 and all(r["replaced_by"] in kept and r["bottler_origin_id"] not in kept for r in merges.collect())
 
 
+def test_sales_rows_are_moved_once_to_be_summed_by_key(spark):
+    folder, since = data_dir("sf0.001"), F.to_date(F.lit("2000-01-01"))
+    dims = {name: spark.range(1).select(F.lit("x").alias(key), F.col("id").alias(ident), since.alias("first_drop_date")) for name, (_, key, ident) in sales.LOOKUPS.items()}
+    totals = star.keyed_totals(jobs.sales_drops(spark, folder), {name: F.broadcast(dim) for name, dim in dims.items()})
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_dimension_dictionary(spark):
     found = {(r["table_name"], r["column_name"]): tuple(r)[2:] for r in warehouse_jobs.dimension_dictionary(spark, data_dir("sf0.001")).collect()}
     assert len(found) == 15
