@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dropmart.functions.parsing import parse_volume
-from dropmart.plans import jobs, monitoring
+from dropmart.plans import jobs, monitoring, sales, warehouse_jobs
 from dropmart.sources import landing
 from tests.conftest import data_dir
 from tests.test_history import _drops
@@ -49,6 +49,16 @@ def test_fact_takes_later_drops_and_damage_is_found(spark, scratch_dir):
         jobs.reconcile_daily_monthly(spark, folder)
 
 
+@pytest.mark.parametrize("job", [jobs.load_fact_sales, warehouse_jobs.promote_to_gold, warehouse_jobs.warehouse_refresh])
+def test_newest_drop_is_read_once_from_the_feed(spark, scratch_dir, monkeypatch, job):
+    for name in ("beverage_sales_drop", "channel_lookup_drop", "brand_members", "source_registry", "landing_files"):
+        jobs.read_table(spark, data_dir("sf0.001"), name).write.parquet(f"{scratch_dir}/{name}.parquet")
+    members, given = sales.package_members, []
+    monkeypatch.setattr(sales, "package_members", lambda drop: given.append(drop) or members(drop))
+    job(spark, scratch_dir)
+    assert given and not any(drop.inputFiles() for drop in given)
+
+
 def test_volume_with_a_line_break_is_no_number(spark):
     df = spark.createDataFrame([("1.5",), ("1.5\n",)], "v string")
     assert [r[0] is None for r in df.select(parse_volume("v")).collect()] == [False, True]
