@@ -1,6 +1,7 @@
 """Rows are dealt out so that no task is left with most of them."""
 
-from dropmart.plans import jobs
+from dropmart.operators import parts
+from dropmart.plans import jobs, sales
 from tests.test_operators import _sales_rows
 
 
@@ -18,3 +19,9 @@ def test_all_tasks_share_the_newest_drop(spark, scratch_dir):
     _made_up_rows(spark, 2, 400).coalesce(1).write.parquet(f"{scratch_dir}/beverage_sales_drop.parquet")
     staged = _rows_by_part(jobs.staged_latest_sales(spark, scratch_dir))
     assert len(staged) == spark.sparkContext.defaultParallelism > 1 and sum(staged) == 400 and staged[-1] <= 2 * staged[0]
+
+
+def test_fact_history_is_summed_in_more_places_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 50)
+    summed = _rows_by_part(sales.history_state(_made_up_rows(spark, 2, 400)))
+    assert len(summed) == 16 and sum(summed) == 400 and summed[-1] <= 50
