@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropmart.functions import drop_date, in_calendar_range, parse_volume
+from dropmart.operators.parts import parts_for
 from dropmart.plans import sales
 from dropmart.plans.history import TRADE_CHANNEL, drop_members
 
@@ -19,7 +20,7 @@ def monthly_volume_vintages(rows: DataFrame) -> DataFrame:
     Every total is turned into its difference to the one that it replaces, so differences can be
     summed by month first and then added up over the drops; no past state is built.
     """
-    totals = sales.drop_totals(rows).filter(in_calendar_range(F.col("sale_date")))
+    totals = sales.drop_totals_by_grain(rows).filter(in_calendar_range(F.col("sale_date")))
     versions = Window.partitionBy(*sales.GRAIN).orderBy("drop_date")
     known, zero = F.col("volume").isNotNull().cast("int"), F.lit(0)
     steps = totals.select(
@@ -44,7 +45,7 @@ def monthly_volume_vintages(rows: DataFrame) -> DataFrame:
 def trace_volume_to_files(rows: DataFrame) -> DataFrame:
     """For each delivered file and sale month: rows and volume in force, and what later drops replaced."""
     typed = rows.select("src_file", drop_date().alias("drop_date"), *sales.grain_columns(), parse_volume("Volume").alias("volume"))
-    parts = typed.repartition(*sales.GRAIN).groupBy("src_file", "drop_date", *sales.GRAIN).agg(F.count("*").alias("rows"), F.sum("volume").alias("volume"))
+    parts = typed.repartition(parts_for(rows), *sales.GRAIN).groupBy("src_file", "drop_date", *sales.GRAIN).agg(F.count("*").alias("rows"), F.sum("volume").alias("volume"))
     newest = F.max("drop_date").over(Window.partitionBy(*sales.GRAIN))
     parts = parts.withColumn("in_force", F.col("drop_date").eqNullSafe(newest))
     month = F.when(in_calendar_range(F.col("sale_date")), F.date_format("sale_date", "yyyyMM"))

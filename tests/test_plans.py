@@ -39,6 +39,11 @@ def test_fact_history_moves_rows_once_and_never_sorts(spark):
     assert final.count("Exchange") == 1 and "SortAggregate" not in final
 
 
+def test_month_vintages_move_sales_rows_once(spark):
+    plan = _plan(jobs.monthly_volume_vintages(spark, data_dir("sf0.001"))).split("== Initial Plan ==")[0]
+    assert len([ln for ln in plan.splitlines() if "Exchange hashpartitioning" in ln and "brand_code" in ln]) == 1
+
+
 def test_newest_drop_is_chosen_by_folder_names_in_the_scan(spark):
     scan = [ln for ln in _plan(jobs.scan_latest_drop(spark, data_dir("sf0.001"))).splitlines() if "PushedFilters" in ln or "FileScan parquet" in ln]
     pushed = " ".join(scan).split("PushedFilters: ")[1]
