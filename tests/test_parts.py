@@ -1,5 +1,8 @@
 """Rows are dealt out so that no task is left with most of them."""
 
+import datetime as dt
+
+from dropmart.functions import drop_date
 from dropmart.operators import parts
 from dropmart.plans import jobs, sales
 from tests.test_operators import _sales_rows
@@ -25,3 +28,10 @@ def test_fact_history_is_summed_in_more_places_as_rows_grow(spark, monkeypatch):
     monkeypatch.setattr(parts, "ROWS_PER_PART", 50)
     summed = _rows_by_part(sales.history_state(_made_up_rows(spark, 2, 400)))
     assert len(summed) == 16 and sum(summed) == 400 and summed[-1] <= 50
+
+
+def test_drop_dates_are_days_of_the_calendar(spark):
+    # Made-up folder names, some of which are no date.
+    names = [("2024", "02", "29"), ("2023", "2", "29"), ("2023", "4", "31"), ("2023", "13", "1"), ("2023", "0", "1"), ("2023", "1", "0"), ("1", "1", "1"), ("12345", "1", "1"), (None, "1", "1"), ("x", "1", "1"), ("2023", "-1", "1")]
+    rows = spark.createDataFrame(names, "drop_year string, drop_month string, drop_day string").select(drop_date().alias("d")).collect()
+    assert [r["d"] for r in rows] == [dt.date(2024, 2, 29), *[None] * 5, dt.date(1, 1, 1), *[None] * 4]
