@@ -51,6 +51,17 @@ def test_fact_resumes_reloads_and_rolls_back(spark, scratch_dir):
     assert _sorted(fact.load(rows)) == want
 
 
+def test_drops_loaded_together_share_their_files(spark, scratch_dir):
+    rows = _drops(spark)
+    fact = history.sales_history(Warehouse(spark, f"{scratch_dir}/files", "files_"))
+    fact.load(rows)
+    (folder,) = {drop["at"] for drop in fact.loaded().values()}  # so their number doesn't grow with that of the drops
+    assert len(spark.read.parquet(folder).inputFiles()) <= spark.sparkContext.defaultParallelism
+    fact.roll_back("2006-03-01")
+    assert _sorted(fact.load(rows)) == _sorted(sales.history_state(rows))
+    assert len({drop["at"] for drop in fact.loaded().values()}) == 2
+
+
 def test_late_drops_and_files_enter_the_history(spark, scratch_dir):
     rows = _drops(spark)
     wh = Warehouse(spark, f"{scratch_dir}/late", "late_")
